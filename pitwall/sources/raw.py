@@ -53,6 +53,9 @@ RAW_SCHEMAS = {
     "milliseconds bigint",
     "pit_stops": "raceid bigint, driverid bigint, stop bigint, lap bigint, time string, "
     "duration string, milliseconds bigint",
+    # Optional: per-race constructor results, staged but read by no core table.
+    "constructor_results": "constructorresultsid bigint, raceid bigint, constructorid bigint, points double, "
+    "status string",
 }
 
 

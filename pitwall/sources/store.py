@@ -143,14 +143,12 @@ class TableStore:
         return self.write_table(new, schema, table, meta.get("partition_by") or None)
 
     def _register_table(self, schema: str, table: str, path: str) -> None:
+        """Point the catalog entry ``schema.table`` at ``path`` (an external table: dropping it keeps the data)."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(schema)}")
         name = f"{_q(schema)}.{_q(table)}"
-        if self.spark.catalog.tableExists(f"{schema}.{table}"):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-            self.spark.sql(f"REFRESH TABLE {name}")
-        else:
-            self.spark.catalog.createTable(f"{schema}.{table}", path=path, source="parquet")
-        if self.spark.catalog.getTable(f"{schema}.{table}") and self._partitioned(schema, table):
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.catalog.createTable(f"{schema}.{table}", path=path, source="parquet")
+        if any(c.isPartition for c in self.spark.catalog.listColumns(f"{schema}.{table}")):
             self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
     def _partitioned(self, schema: str, table: str) -> bool:
