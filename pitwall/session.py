@@ -30,7 +30,8 @@ DEFAULT_CONF = {
 def build_session(master: str = "local[*]", app_name: str = "pitwall", **conf: str) -> SparkSession:
     """Get or create a session with the warehouse's default settings."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in {**DEFAULT_CONF, **conf}.items():
+    local = {"spark.driver.memory": "8g"} if master.startswith("local") else {}
+    for key, value in {**DEFAULT_CONF, **local, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
@@ -66,4 +67,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     executor re-reads the checkpoint instead of recomputing the whole lineage.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first so writing the checkpoint does not compute the plan twice.
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
