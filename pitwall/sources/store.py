@@ -23,7 +23,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,18 +78,16 @@ class TableStore:
                     record_load: bool = True) -> int:
         """Write ``df`` as the new contents (data and schema) of ``schema.table``; returns its row count.
 
-        The row count is observed during the write itself, so no second pass
-        over the data is needed.
+        The row count is read back from the Parquet footers of the written
+        files, which costs no second pass over the data.
         """
         version = max(self._versions_seen(schema, table), default=0) + 1
         path = f"{self.table_dir(schema, table)}/v{version:0{_WIDTH}d}"
-        obs = Observation(f"load_{schema}_{table}_{version}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        writer = observed.write.mode("errorifexists").format("parquet")
+        writer = df.write.mode("errorifexists").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        rows = int(obs.get["rows"])
+        rows = self.spark.read.parquet(path).count()
         fs.write_text(self.spark, f"{self._commits(schema, table)}/{version:0{_WIDTH}d}",
                       json.dumps({"version": version, "rows": rows, "partition_by": partition_by or []}))
         self._register_table(schema, table, path)
