@@ -100,26 +100,33 @@ RAW_NATURAL_KEYS = {
 def raw_orphan_report(raw) -> DataFrame:
     """Per id reference: child rows (repeats counted) whose non-NULL id has no parent row.
 
-    Each child is pre-aggregated to (id, rows) before the anti join, so a hot
-    id such as a driver entered in every race is one row in the shuffle.
+    References to the same parent id column share one anti join: each child
+    is pre-aggregated to (reference, id, rows) before the shuffle, so a hot
+    id such as a driver entered in every race is one row per task, and the
+    parent's keys are scanned once per parent rather than once per child.
     """
+    spark = raw["races"].sparkSession
+    parents = list(dict.fromkeys((p, f) for _, _, p, f in RAW_REFERENCES))
     parts = []
-    for child, column, parent, field in RAW_REFERENCES:
-        per_id = (
-            raw[child].where(F.col(column).isNotNull())
-            .groupBy(F.col(column).alias("_id"))
+    for parent, field in parents:
+        refs = [(c, col) for c, col, p, f in RAW_REFERENCES if (p, f) == (parent, field)]
+        ids = reduce(DataFrame.unionByName, [
+            raw[c].where(F.col(col).isNotNull())
+            .groupBy(F.col(col).alias("_id"))
             .agg(F.count(F.lit(1)).alias("_rows"))
-        )
-        orphans = checks.check_relationships(per_id, "_id", raw[parent], field)
-        parts.append(
-            orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("orphan_rows")).select(
-                F.lit(child).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.lit(parent).alias("parent_table"),
-                "orphan_rows",
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+            .select(F.lit(c).alias("table_name"), F.lit(col).alias("column_name"), "_id", "_rows")
+            for c, col in refs
+        ])
+        orphans = checks.check_relationships(ids, "_id", raw[parent], field)
+        parts.append(orphans.groupBy("table_name", "column_name").agg(F.sum("_rows").alias("orphan_rows")))
+    found = reduce(DataFrame.unionByName, parts)
+    every = spark.createDataFrame(
+        [(c, col, p) for c, col, p, _ in RAW_REFERENCES], "table_name string, column_name string, parent_table string"
+    )
+    return every.join(found, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", "parent_table",
+        F.coalesce(F.col("orphan_rows"), F.lit(0)).cast("bigint").alias("orphan_rows"),
+    )
 
 
 def raw_duplicate_report(raw, tables=RAW_TABLES) -> DataFrame:
