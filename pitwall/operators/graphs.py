@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.session import cut_lineage
+from pitwall.session import checkpoint_state
 
 
 def connected_components(memberships: DataFrame, node: str, groups: list[str], max_rounds: int = 1000) -> DataFrame:
@@ -26,19 +26,19 @@ def connected_components(memberships: DataFrame, node: str, groups: list[str], m
     which halves long chains. A round is one small job over distinct
     (node, group) memberships; the loop stops when no label changes.
     """
-    m = cut_lineage(
+    m = checkpoint_state(
         memberships.select(F.col(node).alias("_n"), *[F.col(g) for g in groups])
         .where(F.col("_n").isNotNull())
         .dropDuplicates()
     )
-    labels = cut_lineage(m.select("_n").distinct().withColumn("_l", F.col("_n")))
+    labels = checkpoint_state(m.select("_n").distinct().withColumn("_l", F.col("_n")))
     for _ in range(max_rounds):
         group_min = m.join(labels, "_n").groupBy(*groups).agg(F.min("_l").alias("_gl"))
         node_min = m.join(group_min, groups).groupBy("_n").agg(F.min("_gl").alias("_nl"))
         step = labels.join(node_min, "_n", "left").select("_n", F.least("_l", F.coalesce("_nl", "_l")).alias("_l"))
         hop = step.select(F.col("_n").alias("_p"), F.col("_l").alias("_pl"))
         jumped = step.join(hop, step._l == hop._p, "left").select("_n", F.least("_l", F.coalesce("_pl", "_l")).alias("_l"))
-        jumped = cut_lineage(jumped)
+        jumped = checkpoint_state(jumped)
         changed = jumped.join(labels.withColumnRenamed("_l", "_old"), "_n").where(F.col("_l") != F.col("_old")).limit(1).count()
         labels = jumped
         if changed == 0:
@@ -72,7 +72,7 @@ def finishing_order_pagerank(entries: DataFrame, damping: float = 0.85, toleranc
     are normalised to sum to 1 at the end.
     """
     spark = entries.sparkSession
-    per_race = cut_lineage(
+    per_race = checkpoint_state(
         entries.where(F.col("position").isNotNull() & F.col("driverid").isNotNull())
         .groupBy("raceid", "driverid")
         .agg(F.min("position").alias("minp"), F.max("position").alias("maxp"))
@@ -96,7 +96,7 @@ def finishing_order_pagerank(entries: DataFrame, damping: float = 0.85, toleranc
     # Entries stay hash-partitioned by race, so the per-race window of every
     # iteration needs no shuffle; the rank vector (one row per driver) is
     # joined to them by broadcast when small and carries each out-weight.
-    entries_by_race = cut_lineage(per_race.repartition("raceid"))
+    entries_by_race = checkpoint_state(per_race.repartition("raceid"))
     teleport = 1.0 / n_nodes
 
     def step(y: DataFrame) -> DataFrame:
@@ -123,11 +123,11 @@ def finishing_order_pagerank(entries: DataFrame, damping: float = 0.85, toleranc
         total = y.agg(F.sum("y")).first()[0]
         return y.select("driverid", (F.col("y") / F.lit(total)).alias("score"))
 
-    y = cut_lineage(out_weight.withColumn("y", F.lit(teleport)))
+    y = checkpoint_state(out_weight.withColumn("y", F.lit(teleport)))
     for rounds in range(1, max_rounds + 1):
         # Every step is checkpointed: chained steps make plans that cost more
         # to optimise than the checkpoint costs to write.
-        prev, y = y, cut_lineage(step(y))
+        prev, y = y, checkpoint_state(step(y))
         if rounds % check_every:
             continue
         # One job bounds the L1 change of the normalised ranks from above:

@@ -60,11 +60,14 @@ def run_check_relationships(spark: SparkSession, folder: str) -> DataFrame:
 def run_check_report(spark: SparkSession, folder: str) -> DataFrame:
     """All declared checks over core tables built from a folder of raw tables.
 
-    The core tables are checkpointed once, so the 33 checks read them instead
-    of rebuilding every fact per check.
+    The facts are written once to the shared checkpoint folder, so the checks
+    read them instead of rebuilding each fact per check; the small dimensions
+    stay lazy.
     """
     star = StarSchema.from_folder(spark, folder)
-    tables = {name: cut_lineage(star.table(name)) for name in CORE_TABLES}
+    tables = {name: star.table(name) for name in CORE_TABLES}
+    for name in ("f_lap", "f_pitstop", "f_result"):
+        tables[name] = cut_lineage(tables[name], name)
     return checks.check_report(tables)
 
 

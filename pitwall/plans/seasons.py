@@ -94,8 +94,13 @@ def teammate_head_to_head(results: DataFrame, races: DataFrame) -> DataFrame:
     constructor), whose size is the handful of cars a team enters, and are
     then summed per season.
     """
-    entries = results_in_seasons(results, races).groupBy("raceid", "constructorid", "driverid", "season").agg(
-        F.min("positionorder").alias("po")
+    # One hash partitioning on (race, constructor) serves the per-entry
+    # aggregation and both sides of the pairing join.
+    entries = (
+        results_in_seasons(results, races)
+        .repartition("raceid", "constructorid")
+        .groupBy("raceid", "constructorid", "driverid", "season")
+        .agg(F.min("positionorder").alias("po"))
     )
     a = entries.select(
         F.col("raceid").alias("a_raceid"), F.col("constructorid").alias("a_constructorid"),

@@ -60,14 +60,29 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/pitwall-work/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a plan that reads it.
+def cut_lineage(df: DataFrame, label: str = "lineage") -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and return a plan that reads it.
 
     Used where a result feeds many later steps or an iterative loop, so a lost
-    executor re-reads the checkpoint instead of recomputing the whole lineage.
+    executor re-reads the written table instead of recomputing the whole
+    lineage. Parquet is written once, columnar and compressed, which is
+    cheaper than an RDD checkpoint (rows serialised one by one, computed twice
+    unless cached).
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def checkpoint_state(df: DataFrame) -> DataFrame:
+    """Reliably checkpoint small iterative state (rank vectors, labels) in the shared checkpoint folder.
+
+    For state that is rewritten every iteration, Spark's RDD checkpoint costs
+    less than a Parquet round trip (no file listing or footer reads on the
+    way back). The frame is cached first so it is computed once.
     """
     checkpoint_root(df.sparkSession)
-    # Persist first so writing the checkpoint does not compute the plan twice.
     cached = df.persist()
     out = cached.checkpoint(eager=True)
     cached.unpersist()
