@@ -15,3 +15,22 @@ def distinct_by_key(df: DataFrame, key: list[str] | tuple[str, ...], cluster: li
     if cluster:
         df = df.repartition(*cluster)
     return df.dropDuplicates(list(key))
+
+
+def project_rename(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Pick, order and rename columns (output name -> input name); everything else is dropped."""
+    from pyspark.sql import functions as F
+
+    return df.select(*[F.col(src).alias(out) for out, src in columns.items()])
+
+
+def scope_filter(df: DataFrame, predicate) -> DataFrame:
+    """Rows where ``predicate`` is TRUE (NULL counts as false)."""
+    return df.where(predicate)
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """One row with the number of rows of ``df``."""
+    from pyspark.sql import functions as F
+
+    return df.agg(F.count(F.lit(1)).alias("row_count"))

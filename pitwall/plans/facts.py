@@ -5,8 +5,8 @@ the dimensions with left joins; an unmatched lookup leaves NULLs and a
 repeated lookup key multiplies rows. Keys are surrogate hashes of refs, so
 two facts rows of unknown drivers in one race and lap share a key.
 
-Join strategy is left to Spark: the fixed-size lookups (status, circuits,
-constructors) fall under the broadcast threshold, while standings and
+Dimension lookups (status, races, circuits, constructors, drivers) are broadcast after a
+row count shows they fit (see ``lookup_join``), while standings and
 qualifying grow with the data and are joined by sort-merge on their
 composite keys. The two (race, driver) lookups are adjacent so they share
 one shuffle of the results.
@@ -18,26 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions import date_plus_time, millis_to_seconds, null_safe_flag, surrogate_key
+from pitwall.operators.joins import LOOKUP_BROADCAST_ROWS, lookup_join
 
-
-def _race_lookup(d_race: DataFrame) -> DataFrame:
-    return d_race.select(
-        F.col("race_id").alias("_race_id"), "race_ref", "race_date", F.col("circuit_ref").alias("_race_circuit_ref")
-    )
-
-
-def _driver_lookup(d_driver: DataFrame) -> DataFrame:
-    return d_driver.select(F.col("driver_id").alias("_driver_id"), "driver_ref")
+DIM = {"max_broadcast_rows": LOOKUP_BROADCAST_ROWS}
 
 
 def f_lap(stg_lap_times: DataFrame, d_race: DataFrame, d_driver: DataFrame) -> DataFrame:
     """Each lap with race and driver refs, keyed by hash of (race_ref, driver_ref, lap_number)."""
-    laps = stg_lap_times
-    races = _race_lookup(d_race).drop("_race_circuit_ref")
-    drivers = _driver_lookup(d_driver)
-    j = laps.join(races, laps.raceid == races._race_id, "left").join(
-        drivers, laps.driverid == drivers._driver_id, "left"
-    )
+    j = lookup_join(stg_lap_times, d_race, {"raceid": "race_id"}, {"race_ref": "race_ref", "race_date": "race_date"}, **DIM)
+    j = lookup_join(j, d_driver, {"driverid": "driver_id"}, {"driver_ref": "driver_ref"}, **DIM)
     return j.select(
         surrogate_key("race_ref", "driver_ref", "lap").alias("lap_ref"),
         "race_ref",
@@ -52,12 +41,8 @@ def f_lap(stg_lap_times: DataFrame, d_race: DataFrame, d_driver: DataFrame) -> D
 
 def f_pitstop(stg_pit_stops: DataFrame, d_race: DataFrame, d_driver: DataFrame) -> DataFrame:
     """Each pit stop with a zoneless timestamp (race date plus clock, no rollover) and seconds."""
-    stops = stg_pit_stops
-    races = _race_lookup(d_race).drop("_race_circuit_ref")
-    drivers = _driver_lookup(d_driver)
-    j = stops.join(races, stops.raceid == races._race_id, "left").join(
-        drivers, stops.driverid == drivers._driver_id, "left"
-    )
+    j = lookup_join(stg_pit_stops, d_race, {"raceid": "race_id"}, {"race_ref": "race_ref", "race_date": "race_date"}, **DIM)
+    j = lookup_join(j, d_driver, {"driverid": "driver_id"}, {"driver_ref": "driver_ref"}, **DIM)
     return j.select(
         surrogate_key("race_ref", "driver_ref", "pitstop_number").alias("pitstop_ref"),
         "race_ref",
@@ -88,64 +73,33 @@ def f_result(
     share a name across inputs (points, positiontext, driver_number, ...)
     never clash. ``driver_number`` is the result's car number.
     """
-    r = stg_results.select(
-        F.col("raceid").alias("r_raceid"),
-        F.col("driverid").alias("r_driverid"),
-        F.col("constructorid").alias("r_constructorid"),
-        F.col("statusid").alias("r_statusid"),
-        "driver_number", "grid", "result_position", "positiontext", "positionorder", "points",
-        "laps", "time", "milliseconds", "fastestlap", "fastestlap_rank", "fastestlaptime",
-        "fastestlapspeed",
-    )
-    ds = stg_driver_standings.select(
-        F.col("raceid").alias("ds_raceid"),
-        F.col("driverid").alias("ds_driverid"),
-        F.col("points").alias("driver_season_points"),
-        F.col("driver_position").alias("driver_season_position"),
-        F.col("positiontext").alias("driver_season_position_text"),
-        F.col("wins").alias("driver_season_wins"),
-    )
-    q = stg_qualifying.select(
-        F.col("raceid").alias("q_raceid"),
-        F.col("driverid").alias("q_driverid"),
-        "qualifying_position",
-        F.col("q1").alias("qualifying1_lap_time"),
-        F.col("q2").alias("qualifying2_lap_time"),
-        F.col("q3").alias("qualifying3_lap_time"),
-    )
-    cs = stg_constructor_standings.select(
-        F.col("raceid").alias("cs_raceid"),
-        F.col("constructorid").alias("cs_constructorid"),
-        F.col("points").alias("constructor_season_points"),
-        F.col("constructor_position").alias("constructor_season_position"),
-        F.col("positiontext").alias("constructor_season_position_text"),
-        F.col("wins").alias("constructor_season_wins"),
-    )
-    st = stg_status.select(F.col("statusid").alias("st_statusid"), F.col("status").alias("result_status"))
-    races = _race_lookup(d_race)
-    circuits = d_circuit.select(F.col("circuit_ref").alias("circuit_ref"))
-    teams = d_constructor.select(F.col("constructor_id").alias("_constructor_id"), "constructor_ref")
-    drivers = _driver_lookup(d_driver)
-
-    j = (
-        r.join(ds, (r.r_raceid == ds.ds_raceid) & (r.r_driverid == ds.ds_driverid), "left")
-        .join(q, (F.col("r_raceid") == q.q_raceid) & (F.col("r_driverid") == q.q_driverid), "left")
-        .join(
-            cs,
-            (F.col("r_raceid") == cs.cs_raceid) & (F.col("r_constructorid") == cs.cs_constructorid),
-            "left",
-        )
-        .join(st, F.col("r_statusid") == st.st_statusid, "left")
-        .join(races, F.col("r_raceid") == races._race_id, "left")
-        .join(circuits, F.col("_race_circuit_ref") == circuits.circuit_ref, "left")
-        .join(teams, F.col("r_constructorid") == teams._constructor_id, "left")
-        .join(drivers, F.col("r_driverid") == drivers._driver_id, "left")
-    )
+    r = stg_results
+    # The two (race, driver) lookups are adjacent, so they share one shuffle of the results.
+    j = lookup_join(r, stg_driver_standings, ["raceid", "driverid"], {
+        "driver_season_points": "points", "driver_season_position": "driver_position",
+        "driver_season_position_text": "positiontext", "driver_season_wins": "wins",
+    })
+    j = lookup_join(j, stg_qualifying, ["raceid", "driverid"], {
+        "qualifying_position": "qualifying_position", "qualifying1_lap_time": "q1",
+        "qualifying2_lap_time": "q2", "qualifying3_lap_time": "q3",
+    })
+    j = lookup_join(j, stg_constructor_standings, ["raceid", "constructorid"], {
+        "constructor_season_points": "points", "constructor_season_position": "constructor_position",
+        "constructor_season_position_text": "positiontext", "constructor_season_wins": "wins",
+    })
+    j = lookup_join(j, stg_status, "statusid", {"result_status": "status"}, **DIM)
+    # Snowflake: the circuit is reached through the race, on its text ref.
+    j = lookup_join(j, d_race, {"raceid": "race_id"}, {
+        "race_ref": "race_ref", "race_date": "race_date", "_race_circuit_ref": "circuit_ref",
+    }, **DIM)
+    j = lookup_join(j, d_circuit, {"_race_circuit_ref": "circuit_ref"}, {"circuit_ref": "circuit_ref"}, **DIM)
+    j = lookup_join(j, d_constructor, {"constructorid": "constructor_id"}, {"constructor_ref": "constructor_ref"}, **DIM)
+    j = lookup_join(j, d_driver, {"driverid": "driver_id"}, {"driver_ref": "driver_ref"}, **DIM)
     return j.select(
         surrogate_key("race_ref", "driver_ref").alias("result_ref"),
         "race_date",
         "race_ref",
-        circuits.circuit_ref.alias("circuit_ref"),
+        "circuit_ref",
         "constructor_ref",
         "driver_ref",
         "driver_number",

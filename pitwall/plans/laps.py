@@ -246,3 +246,32 @@ def run_approx_lap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate lap-time quantiles per circuit over a folder of raw tables."""
     raw = read_raw(spark, folder)
     return approx_lap_quantiles(raw["lap_times"], raw["races"])
+
+
+def pit_stop_time_loss(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Time lost to each pit stop: in-lap plus out-lap minus twice the driver's median lap of that race.
+
+    The median is exact per (race, driver), a group bounded by the laps of
+    one race; laps and stops meet in one join on (race, driver, lap).
+    NULL when the in-lap or the out-lap is missing.
+    """
+    laps = distinct_laps(lap_times.select(*LAP_KEY, "milliseconds"))
+    typical = laps.groupBy("raceid", "driverid").agg(F.median("milliseconds").alias("median_lap_ms"))
+    stops = pit_stops.dropDuplicates(["raceid", "driverid", "stop"]).select("raceid", "driverid", "stop", "lap")
+    in_lap = laps.select("raceid", "driverid", "lap", F.col("milliseconds").alias("in_lap_ms"))
+    out_lap = laps.select("raceid", "driverid", (F.col("lap") - 1).alias("lap"), F.col("milliseconds").alias("out_lap_ms"))
+    j = (
+        stops.join(in_lap, ["raceid", "driverid", "lap"], "left")
+        .join(out_lap, ["raceid", "driverid", "lap"], "left")
+        .join(typical, ["raceid", "driverid"], "left")
+    )
+    return j.select(
+        "raceid", "driverid", "stop", "lap", "in_lap_ms", "out_lap_ms", "median_lap_ms",
+        (F.col("in_lap_ms") + F.col("out_lap_ms") - 2 * F.col("median_lap_ms")).alias("time_loss_ms"),
+    )
+
+
+def run_pit_stop_time_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Pit-stop time loss over a folder of raw tables."""
+    raw = read_raw(spark, folder)
+    return pit_stop_time_loss(raw["lap_times"], raw["pit_stops"])

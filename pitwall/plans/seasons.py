@@ -257,3 +257,61 @@ def run_approx_distinct_drivers_per_season(spark: SparkSession, folder: str) ->
     """Approximate distinct drivers per season over a folder of raw tables."""
     raw = read_raw(spark, folder)
     return approx_distinct_drivers_per_season(raw["results"], raw["races"])
+
+
+def driver_points_progression(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Per driver, season and round raced: points scored in that round and the season total so far.
+
+    The running total is a window per (driver, season), whose size is the
+    rounds of one season, so the hot driver never forms one large group.
+    """
+    r = races.select(F.col("raceid").alias("_raceid"), F.col("year").alias("season"), "round")
+    per_round = (
+        results.join(r, results.raceid == r._raceid, "inner")
+        .groupBy("driverid", "season", "round")
+        .agg(F.coalesce(F.sum("points"), F.lit(0.0)).alias("round_points"))
+    )
+    upto = Window.partitionBy("driverid", "season").orderBy("round").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_round.withColumn("season_points", F.sum("round_points").over(upto))
+
+
+def constructor_reliability(results: DataFrame, races: DataFrame, finish_status: DataFrame) -> DataFrame:
+    """Per constructor and season: entries, retirements, retirement share and the most frequent retirement status.
+
+    An entry retired when its position text is ``R``. The most frequent
+    status among retirements is found from (constructor, season, status)
+    counts, ties going to the smallest status id.
+    """
+    rs = results_in_seasons(results, races)
+    retired = F.col("positiontext") == "R"
+    totals = rs.groupBy("constructorid", "season").agg(
+        F.count(F.lit(1)).alias("entries"), F.count_if(retired).alias("retirements")
+    )
+    status = finish_status.select(F.col("statusid").alias("_statusid"), "status")
+    by_status = (
+        rs.where(retired)
+        .groupBy("constructorid", "season", "statusid")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(F.col("constructorid").alias("_c"), F.col("season").alias("_s"))
+        .agg(F.max(F.struct(F.col("_n"), F.negative("statusid").alias("_neg"))).alias("_top"))
+        .select("_c", "_s", (-F.col("_top._neg")).alias("top_statusid"))
+    )
+    out = totals.join(by_status, (totals.constructorid == by_status._c) & (totals.season == by_status._s), "left")
+    out = out.join(status, out.top_statusid == status._statusid, "left")
+    return out.select(
+        "constructorid", "season", "entries", "retirements",
+        (F.col("retirements") / F.col("entries")).alias("retirement_share"),
+        F.col("status").alias("top_retirement_status"),
+    )
+
+
+def run_driver_points_progression(spark: SparkSession, folder: str) -> DataFrame:
+    """Points progression per driver and round over a folder of raw tables."""
+    raw = read_raw(spark, folder)
+    return driver_points_progression(raw["results"], raw["races"])
+
+
+def run_constructor_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """Constructor reliability per season over a folder of raw tables."""
+    raw = read_raw(spark, folder)
+    return constructor_reliability(raw["results"], raw["races"], raw["finish_status"])

@@ -21,11 +21,13 @@ QUERIES = {
     **{name: getattr(laps, f"run_{name}") for name in [
         "fastest_lap_per_race", "circuit_lap_record", "lap_delta_previous", "lap_gap_to_leader",
         "lap_time_trend", "pit_stints", "pitstop_summary_per_race", "qualifying_gap_to_pole",
+        "pit_stop_time_loss",
     ]},
     **{name: getattr(seasons, f"run_{name}") for name in [
         "driver_season_summary", "season_driver_ranking", "constructor_season_summary",
         "top_winners_per_season", "grid_to_finish_gain", "teammate_head_to_head",
         "standings_reconciliation", "driver_age_at_debut", "race_calendar_rollup",
+        "driver_points_progression", "constructor_reliability",
     ]},
 }
 
