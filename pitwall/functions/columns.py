@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text that stands for a NULL part inside a surrogate key. It must stay equal
-# to the value used by the warehouse's published keys (the dbt_utils
-# generate_surrogate_key convention), or keys stop matching across versions.
+# Text that stands for a NULL part inside a surrogate key. Published keys were
+# built with exactly this sentinel, so it must not change or keys stop matching.
 NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
 
 # Separator between the parts of a surrogate key before hashing.

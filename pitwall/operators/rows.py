@@ -1,26 +1,34 @@
-"""Row-level relational helpers: keyed deduplication and co-partitioning."""
+"""Row-level relational helpers: deduplication, projection, scoping and counting."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def distinct_by_key(df: DataFrame, key: list[str] | tuple[str, ...], cluster: list[str] | tuple[str, ...] | None = None) -> DataFrame:
-    """Keep one row per ``key`` where rows equal in ``key`` are known to be copies.
+def distinct_by_key(df: DataFrame, key, cluster=None) -> DataFrame:
+    """Drop exact repeated rows; rows equal in ``key`` are known to be copies.
 
-    With ``cluster`` (a prefix of the key, e.g. race and driver) the rows are
-    first hash-partitioned on it; the deduplication and any later window or
-    aggregation partitioned by ``cluster`` then share that single shuffle.
+    Without ``cluster`` this is a keyed ``dropDuplicates``, which Spark
+    pre-aggregates in each task before the shuffle. With ``cluster`` (a
+    prefix of the key, such as race and driver) the distinct rows of each
+    cluster are gathered as a set: partial sets merge copies inside each
+    task, so even a group of copies holding a large share of all rows costs
+    one row per task in the shuffle, and a cluster's set is bounded by its
+    distinct rows (the laps of one driver's race). The exploded result stays
+    hash-partitioned on ``cluster``, so windows over it need no further
+    shuffle.
     """
-    if cluster:
-        df = df.repartition(*cluster)
-    return df.dropDuplicates(list(key))
+    if not cluster:
+        return df.dropDuplicates(list(key))
+    cluster = list(cluster)
+    rest = [c for c in df.columns if c not in cluster]
+    packed = df.groupBy(*cluster).agg(F.collect_set(F.struct(*rest)).alias("_rows"))
+    return packed.select(*cluster, F.explode("_rows").alias("_r")).select(*cluster, *[F.col(f"_r.{c}").alias(c) for c in rest])
 
 
 def project_rename(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Pick, order and rename columns (output name -> input name); everything else is dropped."""
-    from pyspark.sql import functions as F
-
     return df.select(*[F.col(src).alias(out) for out, src in columns.items()])
 
 
@@ -31,6 +39,4 @@ def scope_filter(df: DataFrame, predicate) -> DataFrame:
 
 def row_count(df: DataFrame) -> DataFrame:
     """One row with the number of rows of ``df``."""
-    from pyspark.sql import functions as F
-
     return df.agg(F.count(F.lit(1)).alias("row_count"))

@@ -2,9 +2,9 @@
 
 Lap rows repeated exactly count once: a lap row is identified by (raceid,
 driverid, lap), and rows equal on that key are copies. Rows of unknown races
-or drivers take part as they are. Each query hash-partitions the laps once,
-on the widest key its windows share (race, or race and driver), so
-deduplication and every window reuse one shuffle. A race or a driver's race
+or drivers take part as they are. Each query shuffles the laps once, on the
+widest key its windows share (race, or race and driver); copies are merged
+inside each task before that shuffle, and every window reuses it. A race or a driver's race
 is a bounded group; the hot driver entered in every race is spread over all
 races and never forms one large group.
 """
@@ -22,7 +22,7 @@ LAP_KEY = ("raceid", "driverid", "lap")
 
 
 def distinct_laps(lap_times: DataFrame, cluster=("raceid", "driverid")) -> DataFrame:
-    """Lap rows with exact repeats removed, hash-partitioned on ``cluster``."""
+    """Lap rows with exact repeats removed, hash-partitioned on ``cluster`` (see ``distinct_by_key``)."""
     return distinct_by_key(lap_times, LAP_KEY, cluster)
 
 
@@ -131,9 +131,9 @@ def pit_stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     stops = pit_stops.where(F.col("lap").isNotNull()).select(
         "raceid", "driverid", "lap", F.lit(None).cast("bigint").alias("milliseconds"), F.lit(1).alias("kind")
     )
-    # One shuffle on (race, driver); repeated lap rows and repeated stop laps
-    # are then dropped inside each partition.
-    events = laps.unionByName(stops).repartition(*cluster).dropDuplicates(["raceid", "driverid", "lap", "kind"])
+    # One shuffle on (race, driver), with repeated lap rows and repeated stop
+    # laps merged inside each task first.
+    events = distinct_by_key(laps.unionByName(stops), ["raceid", "driverid", "lap", "kind"], cluster)
     per_race = Window.partitionBy(*cluster)
     events = events.withColumn("last", F.max(F.when(F.col("kind") == 0, F.col("lap"))).over(per_race))
     events = events.where(F.col("last").isNotNull() & ((F.col("kind") == 0) | (F.col("lap") < F.col("last"))))
@@ -161,7 +161,7 @@ def pit_stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
 
 def pitstop_summary_per_race(pit_stops: DataFrame) -> DataFrame:
     """Per race: distinct stops, drivers who stopped, shortest, longest and mean stop."""
-    stops = pit_stops.repartition("raceid").dropDuplicates()
+    stops = distinct_by_key(pit_stops, pit_stops.columns, ("raceid",))
     return stops.groupBy("raceid").agg(
         F.count(F.lit(1)).alias("stops"),
         F.count_distinct("driverid").alias("drivers"),
@@ -173,7 +173,7 @@ def pitstop_summary_per_race(pit_stops: DataFrame) -> DataFrame:
 
 def qualifying_gap_to_pole(qualifying: DataFrame) -> DataFrame:
     """Each qualifier's best session time and gap to the race's fastest qualifier."""
-    q = qualifying.repartition("raceid").dropDuplicates()
+    q = distinct_by_key(qualifying, qualifying.columns, ("raceid",))
     best = F.least(lap_time_to_ms("q1"), lap_time_to_ms("q2"), lap_time_to_ms("q3"))
     q = q.select("qualifyid", "raceid", "driverid", best.alias("best_ms"))
     pole = F.min("best_ms").over(Window.partitionBy("raceid"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitwall.operators.rows import distinct_by_key
 from pitwall.sources.raw import read_raw
 
 
@@ -94,11 +95,15 @@ def teammate_head_to_head(results: DataFrame, races: DataFrame) -> DataFrame:
     constructor), whose size is the handful of cars a team enters, and are
     then summed per season.
     """
-    # One hash partitioning on (race, constructor) serves the per-entry
-    # aggregation and both sides of the pairing join.
+    # One shuffle on (race, constructor) serves the per-entry aggregation and
+    # both sides of the pairing join; repeated entries merge inside each task
+    # first, as partial sets.
     entries = (
-        results_in_seasons(results, races)
-        .repartition("raceid", "constructorid")
+        distinct_by_key(
+            results_in_seasons(results, races).select("raceid", "constructorid", "driverid", "season", "positionorder"),
+            ["raceid", "constructorid", "driverid", "season", "positionorder"],
+            ("raceid", "constructorid"),
+        )
         .groupBy("raceid", "constructorid", "driverid", "season")
         .agg(F.min("positionorder").alias("po"))
     )

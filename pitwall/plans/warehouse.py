@@ -184,12 +184,14 @@ def load_raw_tables(store: TableStore, tables: dict[str, DataFrame], raw_schema:
 
 
 def ingest_snapshot(store: TableStore, archives, landing: str, tables=None, raw_schema: str = RAW_SCHEMA,
-                    members: dict[str, str] | None = None, threads: int = 4) -> dict[str, int]:
+                    members: dict[str, str] | None = None, threads: int = 4, multiline: bool = True) -> dict[str, int]:
     """Load the selected raw tables (default all) from the CSV members of snapshot archives.
 
     All selected members of all archives are landed in one distributed job;
     a selected member missing from any archive fails the load before any
-    table is replaced. Unselected tables are not touched.
+    table is replaced. Unselected tables are not touched. ``multiline=False``
+    lets Spark split large landed files across tasks when no field holds a
+    line break.
     """
     spark = store.spark
     members = {**SNAPSHOT_MEMBERS, **(members or {})}
@@ -201,12 +203,12 @@ def ingest_snapshot(store: TableStore, archives, landing: str, tables=None, raw_
     landed = zipped.land_members(spark, archives, wanted, landing).collect()
     zipped.require_members(landed, wanted)
     files = {m: sorted(r.landed for r in landed if r.member == m) for m in wanted}
-    frames = {t: csv_scan(spark, files[members[t]], RAW_SCHEMAS[t]) for t in selected}
+    frames = {t: csv_scan(spark, files[members[t]], RAW_SCHEMAS[t], multiline) for t in selected}
     return load_raw_tables(store, frames, raw_schema, threads)
 
 
 def refresh_warehouse(store: TableStore, archives, landing: str, tables=None, run_checks: bool = True,
-                      threads: int = 4) -> list[ModelRun]:
+                      threads: int = 4, multiline: bool = True) -> list[ModelRun]:
     """Daily full refresh: load the snapshot's raw tables, then rebuild and check everything downstream."""
-    ingest_snapshot(store, archives, landing, tables, threads=threads)
+    ingest_snapshot(store, archives, landing, tables, threads=threads, multiline=multiline)
     return build_warehouse(store, run_checks, threads=threads)
