@@ -45,5 +45,5 @@ def test_staging_validation_counts_bad_values(spark):
     report = quality.validate_staging_casts({"races": races}, ["stg_races"])
     bad = {r.column_name: r.bad_values for r in report.collect()}
     assert bad["year"] == 1 and bad["round"] == 1 and bad["time"] == 1 and bad["fp1_time"] == 0
-    with pytest.raises(Exception, match="races.year"):
+    with pytest.raises(Exception, match="cannot convert races"):
         staging.stg_races(races).collect()
