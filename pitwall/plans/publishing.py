@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pitwall.plans.star import StarSchema
 from pitwall.plans.warehouse import load_raw_tables
-from pitwall.session import work_dir
+from pitwall.session import fresh_store
 from pitwall.sources.raw import RAW_TABLES, read_raw
 from pitwall.sources.store import TableStore, schema_name
 
@@ -44,26 +44,26 @@ def loaded_table_metadata(store: TableStore) -> DataFrame:
 
 def run_create_table(spark: SparkSession, folder: str) -> DataFrame:
     """Create the raw results table in a new store and read it back."""
-    store = TableStore(spark, work_dir(spark, "create_table"))
+    store = fresh_store(spark, "create_table")
     return create_table(store, read_raw(spark, folder)["results"], "raw", "results")
 
 
 def run_read_table(spark: SparkSession, folder: str, years=None) -> DataFrame:
     """Store races partitioned by year, then read a slice of years (all by default)."""
-    store = TableStore(spark, work_dir(spark, "read_table"))
+    store = fresh_store(spark, "read_table")
     store.write_table(read_raw(spark, folder)["races"], "raw", "races", partition_by=["year"])
     return read_races_by_year(store, years)
 
 
 def run_materialize_table(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
     """Publish the driver dimension as a stored table."""
-    store = TableStore(spark, work_dir(spark, "materialize_table"))
+    store = fresh_store(spark, "materialize_table")
     return materialize_table(store, StarSchema.from_folder(spark, folder).d_driver, "d_driver", schema)
 
 
 def run_load_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Load every raw table into a new store and report what each load recorded."""
-    store = TableStore(spark, work_dir(spark, "load_metadata"))
+    store = fresh_store(spark, "load_metadata")
     load_raw_tables(store, read_raw(spark, folder).as_dict(RAW_TABLES))
     return loaded_table_metadata(store)
 

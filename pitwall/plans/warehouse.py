@@ -69,11 +69,11 @@ def publish_staging_views(store: TableStore, raw_schema: str = RAW_SCHEMA, stage
 
     def one(model: str) -> ModelRun:
         table, _ = staging.STAGING[model]
-        relation = (sources or {}).get(table, f"`{raw_schema}`.`{table}`")
+        relation = (sources or {}).get(table, store.catalog_name(raw_schema, table))
         try:
             schema = spark.sql(f"SELECT * FROM {relation}").schema
             store.create_view(stage_schema, model, staging.staging_sql(model, schema, relation))
-            rows = spark.table(f"`{stage_schema}`.`{model}`").count()
+            rows = spark.table(store.catalog_name(stage_schema, model)).count()
             return ModelRun(model, "view", "pass", rows)
         except Exception as exc:
             return ModelRun(model, "view", "error", None, str(exc)[:500])
@@ -85,7 +85,7 @@ def _core_frame(name: str, store: TableStore, stage_schema: str, core_schema: st
     spark = store.spark
 
     def stg(model: str) -> DataFrame:
-        return spark.table(f"`{stage_schema}`.`{model}`")
+        return spark.table(store.catalog_name(stage_schema, model))
 
     def core(table: str) -> DataFrame:
         return store.read_table(core_schema, table)

@@ -60,6 +60,14 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/pitwall-work/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def fresh_store(spark: SparkSession, label: str):
+    """A new, empty table store under the shared work root, with its own catalog namespace."""
+    from pitwall.sources.store import TableStore
+
+    root = work_dir(spark, label)
+    return TableStore(spark, f"{root}/store", namespace=f"w{uuid.uuid4().hex[:10]}")
+
+
 def cut_lineage(df: DataFrame, label: str = "lineage") -> DataFrame:
     """Write ``df`` as a Parquet table under the shared checkpoint folder and return a plan that reads it.
 

@@ -14,8 +14,10 @@ partial table; a failed or stopped write leaves an uncommitted folder that
 nobody reads. Commit markers are created, never overwritten, so commit
 needs no atomic rename. One writer per table is assumed.
 
-Tables and views are registered in the session catalog as ``schema.name``;
-``attach`` registers everything again in a new session.
+Tables and views are registered in the session catalog as ``schema.name``
+(or ``<namespace>_schema.name`` when the store has a namespace, which keeps
+stores used side by side in one session apart); ``attach`` registers
+everything again in a new session.
 """
 
 from __future__ import annotations
@@ -45,9 +47,18 @@ def _q(name: str) -> str:
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.namespace = namespace
+
+    def catalog_schema(self, schema: str) -> str:
+        """The session-catalog database that holds this store's ``schema``."""
+        return f"{self.namespace}_{schema}" if self.namespace else schema
+
+    def catalog_name(self, schema: str, name: str) -> str:
+        """Quoted ``database.name`` of a stored table or view in the session catalog."""
+        return f"{_q(self.catalog_schema(schema))}.{_q(name)}"
 
     # ----- layout -------------------------------------------------------------------------
     def table_dir(self, schema: str, table: str) -> str:
@@ -142,11 +153,12 @@ class TableStore:
 
     def _register_table(self, schema: str, table: str, path: str) -> None:
         """Point the catalog entry ``schema.table`` at ``path`` (an external table: dropping it keeps the data)."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(schema)}")
-        name = f"{_q(schema)}.{_q(table)}"
+        db = self.catalog_schema(schema)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(db)}")
+        name = self.catalog_name(schema, table)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.catalog.createTable(f"{schema}.{table}", path=path, source="parquet")
-        if any(c.isPartition for c in self.spark.catalog.listColumns(f"{schema}.{table}")):
+        self.spark.catalog.createTable(f"{db}.{table}", path=path, source="parquet")
+        if any(c.isPartition for c in self.spark.catalog.listColumns(f"{db}.{table}")):
             self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
     def _partitioned(self, schema: str, table: str) -> bool:
@@ -161,8 +173,8 @@ class TableStore:
         self._register_view(schema, view, select_sql)
 
     def _register_view(self, schema: str, view: str, select_sql: str) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(schema)}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {_q(schema)}.{_q(view)} AS {select_sql}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(self.catalog_schema(schema))}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(schema, view)} AS {select_sql}")
 
     def attach(self) -> list[str]:
         """Register every committed table, then every view, in this session's catalog."""

@@ -96,3 +96,20 @@ def test_ingest_leaves_unselected_tables_untouched(spark, scratch):
     warehouse.ingest_snapshot(store, archive, os.path.join(scratch, "l2"), tables=["drivers"])
     assert store.current_version("raw", "seasons") == v_seasons
     assert store.current_version("raw", "drivers") == 2
+
+
+def test_stores_side_by_side_stay_apart(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    dup = add_rows("drivers", '4,"ada",\\N,\\N,"Ann","Other","1991-01-01","Lemurian","u/d4"')
+    stores = []
+    for name, overrides in (("clean", None), ("dirty", dup)):
+        store = TableStore(spark, os.path.join(scratch, name, "store"), namespace=f"ns_{name}")
+        warehouse.load_raw_tables(store, golden_raw(spark, os.path.join(scratch, name, "csv"), overrides))
+        stores.append(store)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        clean, dirty = pool.map(lambda s: statuses(warehouse.build_warehouse(s)), stores)
+    assert clean["d_driver"] == "pass" and clean["f_result"] == "pass"
+    assert dirty["d_driver"] == "fail" and dirty["f_result"] == "skip"
+    assert stores[0].read_table("core", "d_driver").count() == 3
+    assert stores[1].read_table("core", "d_driver").count() == 4
