@@ -23,7 +23,7 @@ from pitwall.operators import checks as chk
 from pitwall.plans import dimensions, facts, staging
 from pitwall.plans.star import CORE_DEPENDENCIES, CORE_TABLES
 from pitwall.sources import zipped
-from pitwall.sources.csv import csv_scan
+from pitwall.sources.csv import csv_scan, read_inferred
 from pitwall.sources.raw import RAW_SCHEMAS, RAW_TABLES
 from pitwall.sources.store import TableStore
 
@@ -189,21 +189,24 @@ def ingest_snapshot(store: TableStore, archives, landing: str, tables=None, raw_
 
     All selected members of all archives are landed in one distributed job;
     a selected member missing from any archive fails the load before any
-    table is replaced. Unselected tables are not touched. ``multiline=False``
+    table is replaced. Unselected tables are not touched; a table without a
+    declared schema is loaded with detected column types. ``multiline=False``
     lets Spark split large landed files across tasks when no field holds a
     line break.
     """
     spark = store.spark
-    members = {**SNAPSHOT_MEMBERS, **(members or {})}
     selected = list(tables) if tables else list(RAW_TABLES)
-    unknown = [t for t in selected if t not in RAW_SCHEMAS]
-    if unknown:
-        raise ValueError(f"unknown raw tables {unknown}")
+    members = {**SNAPSHOT_MEMBERS, **{t: f"{t}.csv" for t in selected if t not in SNAPSHOT_MEMBERS}, **(members or {})}
     wanted = [members[t] for t in selected]
     landed = zipped.land_members(spark, archives, wanted, landing).collect()
     zipped.require_members(landed, wanted)
     files = {m: sorted(r.landed for r in landed if r.member == m) for m in wanted}
-    frames = {t: csv_scan(spark, files[members[t]], RAW_SCHEMAS[t], multiline) for t in selected}
+    # Tables without a declared schema (such as sprint results) get detected types.
+    frames = {
+        t: csv_scan(spark, files[members[t]], RAW_SCHEMAS[t], multiline)
+        if t in RAW_SCHEMAS else read_inferred(spark, files[members[t]], multiline)
+        for t in selected
+    }
     return load_raw_tables(store, frames, raw_schema, threads)
 
 

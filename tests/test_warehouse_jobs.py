@@ -113,3 +113,19 @@ def test_stores_side_by_side_stay_apart(spark, scratch):
     assert dirty["d_driver"] == "fail" and dirty["f_result"] == "skip"
     assert stores[0].read_table("core", "d_driver").count() == 3
     assert stores[1].read_table("core", "d_driver").count() == 4
+
+
+def test_undeclared_table_loads_with_detected_types(spark, scratch):
+    # Made-up sprint results with arbitrary columns.
+    folder = os.path.join(scratch, "sprint")
+    os.makedirs(folder)
+    local = os.path.join(folder, "sprint_results.csv")
+    with open(local, "w", encoding="utf-8") as fh:
+        fh.write("resultId,raceId,driverId,points,time\n1,2,1,3,\\N\n2,2,2,1.5,\"00:31:00\"\n")
+    archive = os.path.join(scratch, "sprint.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        zf.write(local, "sprint_results.csv")
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    assert warehouse.ingest_snapshot(store, archive, os.path.join(scratch, "landing"), tables=["sprint_results"]) == {"sprint_results": 2}
+    types = dict(store.read_table("raw", "sprint_results").dtypes)
+    assert types["resultId"] == "bigint" and types["points"] == "double" and types["time"].startswith("interval")
