@@ -129,3 +129,16 @@ def test_undeclared_table_loads_with_detected_types(spark, scratch):
     assert warehouse.ingest_snapshot(store, archive, os.path.join(scratch, "landing"), tables=["sprint_results"]) == {"sprint_results": 2}
     types = dict(store.read_table("raw", "sprint_results").dtypes)
     assert types["resultId"] == "bigint" and types["points"] == "double" and types["time"].startswith("interval")
+
+
+def test_command_line_refresh(spark, scratch, capsys):
+    from pitwall.__main__ import main
+
+    archive = _archive(scratch, "cli")
+    store = os.path.join(scratch, "store")
+    tables = list(warehouse.RAW_TABLES) + ["constructor_results"]
+    code = main(["refresh", "--store", store, "--archives", archive, "--landing", os.path.join(scratch, "l"), "--tables", *tables])
+    out = capsys.readouterr().out.strip().splitlines()
+    assert code == 0 and len(out) == 21 and all("\tpass\t" in line for line in out)
+    assert main(["attach", "--store", store]) == 0
+    assert spark.table("core.f_result").count() == 3
