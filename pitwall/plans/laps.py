@@ -275,3 +275,30 @@ def run_pit_stop_time_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Pit-stop time loss over a folder of raw tables."""
     raw = read_raw(spark, folder)
     return pit_stop_time_loss(raw["lap_times"], raw["pit_stops"])
+
+
+def circuit_overtaking_index(lap_times: DataFrame, races: DataFrame) -> DataFrame:
+    """Per circuit id: how much running positions change from one lap to the next.
+
+    For every distinct lap row whose previous lap (lap - 1) of the same
+    driver's race exists, the absolute change of running position is taken;
+    ``position_changes`` counts those pairs and ``mean_abs_change`` averages
+    them over all races held at the circuit. The lap window is per driver's
+    race and the per-circuit average is a partial aggregate, so a circuit's
+    growing group never gathers in one task.
+    """
+    laps = distinct_laps(lap_times.select(*LAP_KEY, "position"))
+    prev = Window.partitionBy("raceid", "driverid").orderBy("lap").rangeBetween(-1, -1)
+    moves = laps.select("raceid", (F.col("position") - F.max("position").over(prev)).alias("_d")).where(F.col("_d").isNotNull())
+    r = races.select(F.col("raceid").alias("_raceid"), "circuitid")
+    j = moves.join(r, moves.raceid == r._raceid, "inner")
+    return j.groupBy("circuitid").agg(
+        F.count(F.lit(1)).alias("position_changes"),
+        F.avg(F.abs("_d")).alias("mean_abs_change"),
+    )
+
+
+def run_circuit_overtaking_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Overtaking index per circuit over a folder of raw tables."""
+    raw = read_raw(spark, folder)
+    return circuit_overtaking_index(raw["lap_times"], raw["races"])
