@@ -94,3 +94,35 @@ def test_dedup_sink_and_pit_windows(spark, scratch):
     log = live_timing.pit_windows_job(spark, psrc, os.path.join(scratch, "pout"), os.path.join(scratch, "c2"))
     got = {(r.raceid, r.window_start_lap): (r.stops, r.drivers) for r in log.current().collect()}
     assert got == {(1, 1): (1, 1), (1, 11): (2, 2)}
+
+
+def test_teammate_components_match_union_find(spark, odd_folder):
+    from pitwall.plans import driver_graphs
+    from tests.compare import duckdb_rows
+
+    _, rows = duckdb_rows(odd_folder, """
+        SELECT r.driverid, r.constructorid, ra.year FROM results r JOIN races ra ON ra.raceid = r.raceid
+        WHERE r.driverid IS NOT NULL""")
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    first_in_group = {}
+    for driver, team, season in rows:
+        find(driver)
+        if team is None:
+            continue
+        other = first_in_group.setdefault((team, season), driver)
+        a, b = find(other), find(driver)
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+    members = {}
+    for d in parent:
+        members.setdefault(find(d), []).append(d)
+    want = {d: min(group) for group in members.values() for d in group}
+    got = {r.driverid: r.component for r in driver_graphs.run_teammate_components(spark, odd_folder).collect()}
+    assert got == want

@@ -4,10 +4,12 @@ import os
 
 import pytest
 
-from pitwall.plans import laps, quality, reference_sql, seasons, star
+from pitwall.plans import laps, publishing, quality, reference_sql, seasons, star
 from tests.compare import diff_with_sql
 
 QUERIES = {
+    "load_metadata": publishing.run_load_metadata,
+    "materialize_table": publishing.run_materialize_table,
     **{name: getattr(star, f"run_{name}") for name in [
         "stg_circuits", "stg_constructor_standings", "stg_constructors", "stg_driver_standings",
         "stg_drivers", "stg_lap_times", "stg_pit_stops", "stg_qualifying", "stg_races", "stg_results",
@@ -15,7 +17,7 @@ QUERIES = {
         "f_lap", "f_pitstop", "f_result",
     ]},
     **{name: getattr(quality, f"run_{name}") for name in [
-        "check_not_null", "check_unique", "check_unique_where", "check_relationships",
+        "check_not_null", "check_unique", "check_unique_where", "check_relationships", "check_report",
         "raw_orphan_report", "raw_duplicate_report", "validate_staging_casts",
     ]},
     **{name: getattr(laps, f"run_{name}") for name in [
