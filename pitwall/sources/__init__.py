@@ -1,0 +1 @@
+"""Sources and sinks: raw Parquet folders, CSV and ZIP snapshots, and the versioned table store."""

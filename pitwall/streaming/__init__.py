@@ -1,0 +1 @@
+"""Structured Streaming live timing with exactly-once sinks."""
