@@ -8,7 +8,6 @@ The ``run_*`` functions build one model from a folder of raw tables.
 
 from __future__ import annotations
 
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -4,7 +4,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from pitwall.operators.graphs import connected_components, finishing_order_pagerank
 from pitwall.streaming import live_timing

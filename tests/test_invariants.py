@@ -1,9 +1,6 @@
 """Invariants: results do not depend on partition counts; facts keep their sources' rows; casts are validated."""
 
-import os
-
 import pytest
-from pyspark.sql import functions as F
 
 from pitwall.plans import laps, quality, seasons, staging, star
 from pitwall.sources.raw import read_raw
