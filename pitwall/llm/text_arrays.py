@@ -42,13 +42,13 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def pieces(column: pa.Array, limit: int = PIECE_BYTES) -> Iterator[pa.Array]:
-    """The column in runs of rows of about ``limit`` bytes; a longer text is a run of its own. Null becomes empty."""
+def pieces(column: pa.Array, limit: int = PIECE_BYTES, rows: int = 1 << 30) -> Iterator[pa.Array]:
+    """The column in runs of at most ``rows`` rows and ``limit`` bytes; a longer text is a run of its own. Null becomes empty."""
     column = column.cast(pa.large_string()).fill_null("")
     ends = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False))
     row, done = 0, 0
     while row < len(column):
-        stop = max(row + 1, int(np.searchsorted(ends, done + limit, side="right")))
+        stop = min(row + rows, max(row + 1, int(np.searchsorted(ends, done + limit, side="right"))))
         yield column.slice(row, stop - row)
         row, done = stop, int(ends[stop - 1])
 
