@@ -89,14 +89,19 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def hash_words(words: Words) -> np.ndarray:
-    """A 64-bit hash of each word's bytes, the same in every process."""
-    if not len(words.starts):
+def hash_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of ``values`` (uint64), in order, the same in every process."""
+    if not len(starts):
         return np.zeros(0, np.uint64)
-    powers, inverse = _powers(1 << max(22, int(len(words.data)).bit_length()))
-    sums = np.zeros(len(words.data) + 1, np.uint64)
-    np.cumsum((words.data.astype(np.uint64) + np.uint64(1)) * powers[: len(words.data)], out=sums[1:])
-    return mix((sums[words.ends] - sums[words.starts]) * inverse[words.starts])
+    powers, inverse = _powers(1 << max(22, int(len(values)).bit_length()))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum((values + np.uint64(1)) * powers[: len(values)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
+def hash_words(words: Words) -> np.ndarray:
+    """:func:`hash_runs` of each word's bytes."""
+    return hash_runs(words.data.astype(np.uint64), words.starts, words.ends)
 
 
 def hash_shingles(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
