@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -93,7 +93,7 @@ def hash_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     """A 64-bit hash of each run of ``values`` (uint64), in order, the same in every process."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    powers, inverse = _powers(1 << max(22, int(len(values)).bit_length()))
+    powers, inverse = _powers(1 << max(21, int(len(values)).bit_length()))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum((values + np.uint64(1)) * powers[: len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts])

@@ -118,7 +118,7 @@ def _fit(sample: DataFrame, weights: dict[str, float], times: dict[int, float])
             x = totals(batch.column(0).to_pylist(), automaton)
             yield pa.RecordBatch.from_arrays([pa.array(x[:, 0]), pa.array(x[:, 1]), batch.column(1)], ["total", "density", "label"])
 
-    rows = np.array(sample.mapInArrow(measure, "total double, density double, label int").orderBy("total", "density", "label").collect(), float)
+    rows = np.array(sorted(map(tuple, sample.mapInArrow(measure, "total double, density double, label int").collect())), float)
     x, y = np.column_stack([rows[:, :2], np.ones(len(rows))]), rows[:, 2]
     w, beta = np.where(y == 1, times[1], times[0]), np.zeros(3)
     for _ in range(30):
