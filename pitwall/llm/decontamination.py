@@ -166,8 +166,8 @@ def _covered(spans: Column) -> Column:
     )
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """``docs`` with a struct column ``leaks``: ``n_words``, ``n_hit``, ``spans``, ``items``.
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS, into: str = "leaks") -> DataFrame:
+    """``docs`` with a struct column ``into``, which replaces one of that name: ``n_words``, ``n_hit``, ``spans``, ``items``.
 
     ``spans`` are the ranges of words (from 0, last included) that repeat ``size`` consecutive words of an item of
     ``benchmark`` (item_id, text), ``n_hit`` the words in them and ``items`` the sorted ids of those items. An item
@@ -185,7 +185,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = W
     spans = F.concat(*[F.col(f"{n}.spans") for n in names])
     items = F.array_sort(F.array_distinct(F.concat(*[F.col(f"{n}.items") for n in names])))
     leaks = F.struct(F.col(f"{names[0]}.n_words").alias("n_words"), _covered(spans).alias("n_hit"), spans.alias("spans"), items.alias("items"))
-    return found.withColumn("leaks", leaks).drop(*names)
+    return found.withColumn(into, leaks).drop(*names)
 
 
 def _no_windows(size: int) -> Windows:

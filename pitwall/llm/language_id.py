@@ -162,9 +162,12 @@ def language_of(spark: SparkSession, samples: dict[str, str]) -> Callable[[str],
     return lambda text: F.when(F.col(text).rlike(r"\p{L}"), parse(text)).otherwise(unknown)
 
 
-def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``docs`` with a struct column ``language`` (lang, score), learned from ``labelled`` (text, lang)."""
-    return docs.withColumn("language", language_of(docs.sparkSession, sample_texts(labelled))("text"))
+def identify_languages(docs: DataFrame, labelled: DataFrame, into: str = "language") -> DataFrame:
+    """``docs`` with a struct column ``into`` (lang, score), learned from ``labelled`` (text, lang).
+
+    See :func:`language_of` for texts that have no language. A column of that name is replaced.
+    """
+    return docs.withColumn(into, language_of(docs.sparkSession, sample_texts(labelled))("text"))
 
 
 def run_language_id(spark: SparkSession, folder: str) -> DataFrame:

@@ -160,11 +160,9 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(ends, "node", ["a", "b"])
 
 
-def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with these ids; few ids are broadcast, so that texts need no shuffle."""
-    ids = ids.distinct()
-    few = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
-    return cut_lineage(docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi"), "texts")
+def _few(ids: DataFrame) -> DataFrame:
+    """``ids``, marked to be sent to all executors if they are few, so that the texts they select need no shuffle."""
+    return F.broadcast(ids) if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else ids
 
 
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -189,7 +187,8 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     place = F.col("node").bitwiseXOR(F.col("key"))
     buckets = members.groupBy("key").agg(F.min(place).alias("pivot"), F.max(place).alias("last")).where("pivot < last").drop("last")
     shared = cut_lineage(members.join(buckets, "key").withColumn("pivot", F.col("pivot").bitwiseXOR(F.col("key"))), "buckets")
-    texts = _texts_of(docs, shared.select(F.col("node").alias("doc_id")))
+    alike = shared.select(F.col("node").alias("doc_id")).distinct()
+    texts = cut_lineage(docs.join(_few(alike), "doc_id", "left_semi"), "texts")
 
     stars = shared.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
     best = Window.partitionBy("a").orderBy(F.desc("estimate"), "b")
@@ -212,6 +211,14 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group, the one with the smallest id; repeated rows are dropped as well."""
+    found = cut_lineage(find_near_duplicates(docs).select("doc_id", "kept"), "groups")
+    unique = found.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where("count > 1").isEmpty()
+    left = docs.join(_few(found.where(~F.col("kept")).select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+    return left if unique else left.dropDuplicates(["doc_id", "text"])
+
+
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`find_near_duplicates` of all documents."""
     return find_near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
