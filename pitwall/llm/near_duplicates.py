@@ -10,19 +10,22 @@ registers agree. Steps:
    others are paired with it alone, so the pairs grow with the bucket and not with its square.
 3. The likelihood of how two sketches' registers compare gives the similarity of a pair. The likeliest pairs of each
    node are confirmed on their full sets and joined into components.
-4. Pairs of a bucket that are in different components then are compared in the same way. In a large group of near
-   copies hardly any is left.
+4. What is left are links between components, among the nodes of buckets that hold several. Of two similar sets, one
+   of the few rarest shingles of each must be shared (prefix filtering), if the ones found in a single component count
+   as rarest. That rules out texts that share a passage but not the rest, and those of a large group of near copies
+   that are edited too much. Other pairs are estimated and confirmed as before.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, LongType, StructField, StructType
 
-from pitwall.llm.text_arrays import NOT_BLANK, hash_shingles, hash_words, mix, pieces, split_words
+from pitwall.llm.text_arrays import NOT_BLANK, hash_shingles, hash_words, mix, pieces, runs, split_words
 from pitwall.operators.graphs import connected_components
 from pitwall.session import cut_lineage
 
@@ -38,8 +41,6 @@ BASE, RATE = 1.1, 20.0
 LEAST_ESTIMATE = 0.6
 #: Pairs of each node that are confirmed first.
 FIRST_PAIRS = 3
-#: Of 128 registers' lowest bits, similar pairs differ in 16 and practically never in more than this.
-MOST_BITS = 36
 #: Up to so many ids of documents are sent to all executors; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 #: A shingle is known by 52 bits of its hash, so that the number of its text fits beside it in 64.
@@ -47,7 +48,7 @@ _TEXT_BITS = np.uint64(12)
 _SHINGLE_BITS = np.uint64(52)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
-_SKETCH = StructType([StructField(name, BinaryType() if name == "registers" else LongType()) for name in ("n", "low", "high", "registers", "bits_a", "bits_b")])
+_SKETCH = StructType([StructField(name, BinaryType() if name == "registers" else LongType()) for name in ("n", "low", "high", "registers")])
 
 
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -87,16 +88,15 @@ def draw_registers(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 @F.arrow_udf(_SKETCH)
 def sketch(texts: pa.Array) -> pa.Array:
-    """The size of a text's set, a 128-bit digest of it, its registers, and the lowest bits of 128 of them."""
+    """The size of a text's set, a 128-bit digest of it, and its registers."""
     names = _SKETCH.names
     found = []
     for piece in pieces(texts, rows=4096):
         shingles, first = shingle_sets(piece)
         sums = [np.append(np.uint64(0), np.cumsum(mix(shingles ^ np.uint64(salt))))for salt in (1 << 60, 1 << 61)]
         registers = draw_registers(shingles, first)
-        bits = np.packbits(registers[:, :128] & 1, axis=1).view(np.int64)
         blob = pa.FixedSizeBinaryArray.from_buffers(pa.binary(REGISTERS), len(registers), [None, pa.py_buffer(registers.tobytes())])
-        columns = [np.diff(first), *((s[first[1:]] - s[first[:-1]]).view(np.int64) for s in sums), blob.cast(pa.binary()), bits[:, 0], bits[:, 1]]
+        columns = [np.diff(first), *((s[first[1:]] - s[first[:-1]]).view(np.int64) for s in sums), blob.cast(pa.binary())]
         found.append(pa.StructArray.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, pa.int64()) for c in columns], names))
     return pa.concat_arrays(found) if found else pa.array([], pa.struct([(n, pa.binary() if n == "registers" else pa.int64()) for n in names]))
 
@@ -128,12 +128,23 @@ def estimate(ours: pa.Array, theirs: pa.Array, n: pa.Array, m: pa.Array) -> pa.A
     return pa.array(likeliest_similarity(a, b, n.to_numpy().astype(float), m.to_numpy().astype(float)))
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def shingles(texts: pa.Array) -> pa.Array:
+    """The set of each text."""
+    found = []
+    for piece in pieces(texts, rows=4096):
+        values, first = shingle_sets(piece)
+        found.append(pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values.astype(np.int64))))
+    return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int64()))
+
+
 @F.arrow_udf(BooleanType())
 def similar(ours: pa.Array, theirs: pa.Array) -> pa.Array:
     """Whether the full sets of two texts share enough, in whole numbers."""
     found = []
-    for at in range(0, len(ours), 256):
-        (a, a_first), (b, b_first) = (shingle_sets(x.slice(at, 256).cast(pa.large_string()).fill_null("")) for x in (ours, theirs))
+    ours, theirs = (x.cast(pa.large_string()).fill_null("") for x in (ours, theirs))
+    for start, stop in runs(pc.add(pc.binary_length(ours), pc.binary_length(theirs)).to_numpy(zero_copy_only=False), rows=4096):
+        (a, a_first), (b, b_first) = (shingle_sets(x.slice(start, stop - start)) for x in (ours, theirs))
         for i in range(len(a_first) - 1):
             one, other = a[a_first[i] : a_first[i + 1]], b[b_first[i] : b_first[i + 1]]
             both = len(np.intersect1d(one, other, assume_unique=True))
@@ -160,6 +171,28 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(ends, "node", ["a", "b"])
 
 
+def _across(texts: DataFrame, parts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of the nodes in ``parts`` (node, part) that are in different parts and may be similar.
+
+    Shingles are ordered by rarity, those of a single part before all others. If the rarest shingle that two sets
+    share is the i-th of one and the j-th of the other, they share no more than what comes after it. For each shingle
+    one part is the main one, and its nodes are compared with those of other parts only.
+    """
+    rows = texts.join(_few(parts.select(F.col("node").alias("doc_id"))), "doc_id").select(F.col("doc_id").alias("node"), shingles("text").alias("set"))
+    rows = rows.join(parts, "node").select("node", "part", F.size("set").alias("n"), F.explode("set").alias("shingle"))
+    common = rows.groupBy("shingle").agg(F.min("part").alias("main"), F.max("part").alias("last"), F.count("*").alias("df")).where("main < last").drop("last")
+    rows = rows.join(common, "shingle")
+    rarest = Window.partitionBy("node").orderBy("df", "shingle")
+    rows = rows.withColumn("place", F.col("n") - F.count("*").over(Window.partitionBy("node")) + F.row_number().over(rarest))
+    rows = cut_lineage(rows.where(100 * (F.col("n") - F.col("place") + 1) >= LEAST_PERCENT * F.col("n")).drop("df"), "prefixes")
+    a, b = (rows.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "part", "main", "n", "place"))) for x in "ab")
+    most = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")) + 1
+    enough = 100 * most >= LEAST_PERCENT * (F.col("n_a") + F.col("n_b") - most)
+    apart = (F.col("part_b") == F.col("main_b")) | (F.col("part_a") < F.col("part_b"))
+    found = a.where("part_a <> main_a").join(b, (a["shingle"] == b["shingle"]) & (F.col("part_a") != F.col("part_b")) & apart & enough)
+    return found.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
 def _few(ids: DataFrame) -> DataFrame:
     """``ids``, marked to be sent to all executors if they are few, so that the texts they select need no shuffle."""
     return F.broadcast(ids) if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else ids
@@ -177,12 +210,12 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     digest = ["n", "low", "high"]
     nodes = cut_lineage(
         sketched.where((F.col("n") > 0) & F.col("doc_id").isNotNull()).groupBy(*digest)
-        .agg(F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("registers", "bits_a", "bits_b"))),
+        .agg(F.min("doc_id").alias("node"), F.first("registers").alias("registers")),
         "sets",
     )
     # Different sets of fewer than four shingles share at most two thirds, unless one has four.
-    members = nodes.where(F.col("n") >= 3).select("node", "bits_a", "bits_b", "registers", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
-    members = members.select("node", "bits_a", "bits_b", F.xxhash64("band", F.substring("registers", F.col("band") * BAND_REGISTERS + 1, F.lit(BAND_REGISTERS))).alias("key"))
+    members = nodes.where(F.col("n") >= 3).select("node", "registers", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
+    members = members.select("node", F.xxhash64("band", F.substring("registers", F.col("band") * BAND_REGISTERS + 1, F.lit(BAND_REGISTERS))).alias("key"))
     # A node's id, mixed with the key, gives every bucket an order of its own.
     place = F.col("node").bitwiseXOR(F.col("key"))
     buckets = members.groupBy("key").agg(F.min(place).alias("pivot"), F.max(place).alias("last")).where("pivot < last").drop("last")
@@ -197,12 +230,8 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     part = F.coalesce("component", "node")
     placed = shared.drop("pivot").join(_components(links), "node", "left").withColumn("part", part).drop("component")
     mixed = placed.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("key")
-    placed = cut_lineage(placed.join(mixed, "key"), "mixed")
-    ours, theirs = (placed.select("key", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "part", "bits_a", "bits_b"))) for x in "ab")
-    bits = F.bit_count(F.col("bits_a_a").bitwiseXOR(F.col("bits_a_b"))) + F.bit_count(F.col("bits_b_a").bitwiseXOR(F.col("bits_b_b")))
-    across = ours.join(theirs, (ours["key"] == theirs["key"]) & (F.col("part_a") < F.col("part_b")) & (bits <= MOST_BITS))
-    rest = across.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    links = links.union(_confirmed(_pairs(rest, nodes), texts))
+    parts = cut_lineage(placed.join(mixed, "key").select("node", "part").distinct(), "parts")
+    links = links.union(_confirmed(_pairs(_across(texts, parts), nodes), texts))
 
     found = sketched.join(nodes.select(*digest, "node"), digest, "left").join(_components(links), "node", "left")
     component = F.coalesce("component", "node", "doc_id")

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -42,17 +42,23 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def pieces(column: pa.Array, limit: int = PIECE_BYTES, rows: int = 1 << 30) -> Iterator[pa.Array]:
-    """The column in runs of at most ``rows`` rows and ``limit`` bytes; a longer text is a run of its own. Null becomes empty."""
-    column = column.cast(pa.large_string()).fill_null("")
-    ends = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False))
+def runs(lengths: np.ndarray, limit: int = PIECE_BYTES, rows: int = 1 << 30) -> Iterator[tuple[int, int]]:
+    """First and last row (excluded) of runs of at most ``rows`` rows and ``limit`` bytes; a longer row is a run of its own."""
+    ends = np.cumsum(lengths)
     row, done = 0, 0
-    while row < len(column):
+    while row < len(ends):
         stop = min(row + rows, max(row + 1, int(np.searchsorted(ends, done + limit, side="right"))))
-        yield column.slice(row, stop - row)
+        yield row, stop
         row, done = stop, int(ends[stop - 1])
 
 
+def pieces(column: pa.Array, limit: int = PIECE_BYTES, rows: int = 1 << 30) -> Iterator[pa.Array]:
+    """The column in :func:`runs` of rows. Null becomes empty."""
+    column = column.cast(pa.large_string()).fill_null("")
+    for start, stop in runs(pc.binary_length(column).to_numpy(zero_copy_only=False), limit, rows):
+        yield column.slice(start, stop - start)
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a column without nulls, and where each text starts in them, with the end of the last."""
     _, offsets, data = column.buffers()
@@ -93,7 +99,7 @@ def hash_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     """A 64-bit hash of each run of ``values`` (uint64), in order, the same in every process."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    powers, inverse = _powers(1 << max(21, int(len(values)).bit_length()))
+    powers, inverse = _powers(1 << max(20, int(len(values)).bit_length()))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum((values + np.uint64(1)) * powers[: len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts])
