@@ -90,9 +90,10 @@ def _forward(net: Network, column: pa.Array) -> _Pass:
 
 
 def _gradients(net: Network, run: _Pass, error: np.ndarray) -> Network:
-    """Gradients for ``error``, the loss by each text's output. Only chunks that won a unit count."""
+    """Gradients for ``error``, the loss by each text's output. Only chunks that won a unit count, in equal parts where several did."""
     text = np.repeat(np.arange(len(run.first)), np.diff(np.append(run.first, len(run.units))))
     won = run.units == run.pooled[text]
+    won = won / np.add.reduceat(won, run.first, axis=0, dtype=np.float32)[text]
     units = won * (error[text][:, None] * net.out) * (1 - run.units**2)
     chunk = np.flatnonzero(won.any(axis=1))
     means = (units[chunk] @ net.hidden.T) / run.lengths[chunk][:, None]
