@@ -18,7 +18,7 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import repeat
 
 import numpy as np
@@ -36,7 +36,7 @@ WORDS = regex.compile(r" ?\p{L}++|'(?:[stmd]|re|ve|ll)| ?\p{N}++| ?[^\s\p{L}\p{N
 CUT = regex.compile(r"(?<=\S)\s")
 SEGMENT_CHARS = 1 << 18
 #: Encodings of words that a process keeps; beyond these it starts afresh.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 350_000
 #: Longer words (in bytes) are read with bounded lookahead.
 LONG_WORD = 64
 VOCABULARY = "byte_bpe_50k.json"
@@ -66,17 +66,33 @@ class BytePairs(dict):
         pairs = (m if isinstance(m, list) else m.split(" ") for m in parts["model"]["merges"])
         #: For each pair of tokens its place in the merge list and, in the lower bits, the token it becomes.
         self.merges = {(vocabulary[a], vocabulary[b]): rank << _TOKEN_BITS | vocabulary[a + b] for rank, (a, b) in enumerate(pairs)}
-        made = {found & _TOKEN_MASK for found in self.merges.values()}
-        self.tokens = {data: i for data, i in id_of.items() if len(data) == 1 or i in made}
-        self.beginnings = {data[:n] for data in self.tokens for n in range(len(data))}
-        #: No token is longer, so none that starts further back than this can reach a byte not yet read.
-        self.lookahead = max(map(len, self.tokens))
+        #: The bytes of all tokens, one after the other; ids that the vocabulary lacks are taken as the empty one at the end.
+        known = [self.bytes_of.get(i, b"") for i in range(max(self.bytes_of) + 1)] + [b""]
+        self.token_data = np.frombuffer(b"".join(known), np.uint8)
+        self.token_sizes = np.array(list(map(len, known)))
+        self.token_starts = np.cumsum(self.token_sizes) - self.token_sizes
         self.stands = lru_cache(maxsize=1 << 16)(self._stands)
         self.splitter = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def __reduce__(self):
         return BytePairs, (self.definition,)
 
+    @cached_property
+    def tokens(self) -> dict[bytes, int]:
+        """The tokens that merging can make."""
+        made = {found & _TOKEN_MASK for found in self.merges.values()}
+        return {data: i for i, data in self.bytes_of.items() if i in made or i in self.byte_ids}
+
+    @cached_property
+    def beginnings(self) -> set[bytes]:
+        """What tokens begin with, short of the whole."""
+        return {data[:n] for data in self.tokens for n in range(len(data))}
+
+    @cached_property
+    def lookahead(self) -> int:
+        """No token is longer, so none that starts further back than this can reach a byte not yet read."""
+        return max(map(len, self.tokens))
+
     def _merged(self, data: bytes) -> list[int]:
         """The encoding of a few bytes by the definition: always the pair that comes first in the merge list."""
         merge, none = self.merges.get, _NO_MERGE
@@ -150,9 +166,12 @@ class BytePairs(dict):
         """The text of a sequence of tokens; ids that the vocabulary lacks are left out."""
         decoder = codecs.getincrementaldecoder("utf-8")("replace")
         parts = []
+        ids = np.where((ids >= 0) & (ids < len(self.token_sizes)), ids, len(self.token_sizes) - 1)
         for at in range(0, len(ids), SEGMENT_CHARS):
-            data = b"".join(map(self.bytes_of.get, ids[at : at + SEGMENT_CHARS].tolist(), repeat(b"")))
-            parts.append(decoder.decode(data))
+            segment = ids[at : at + SEGMENT_CHARS]
+            sizes = self.token_sizes[segment]
+            shift = self.token_starts[segment] - np.cumsum(sizes) + sizes
+            parts.append(decoder.decode(self.token_data[np.repeat(shift, sizes) + np.arange(sizes.sum())].tobytes()))
         return "".join(parts) + decoder.decode(b"", final=True)
 
 
