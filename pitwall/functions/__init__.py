@@ -2,28 +2,30 @@
 
 from pitwall.functions.columns import (
     NULL_KEY_PART,
+    TEXT_FORMS,
     coalesce_default,
     concat_skip_nulls,
+    conversion_sql,
     date_plus_time,
     lap_time_to_ms,
     millis_to_seconds,
     null_safe_flag,
-    strict_cast,
+    quoted,
+    strict_sql,
     surrogate_key,
-    time_of_day,
-    try_convert,
 )
 
 __all__ = [
     "NULL_KEY_PART",
+    "TEXT_FORMS",
     "coalesce_default",
     "concat_skip_nulls",
+    "conversion_sql",
     "date_plus_time",
     "lap_time_to_ms",
     "millis_to_seconds",
     "null_safe_flag",
-    "strict_cast",
+    "quoted",
+    "strict_sql",
     "surrogate_key",
-    "time_of_day",
-    "try_convert",
 ]

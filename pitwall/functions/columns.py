@@ -16,50 +16,58 @@ NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
 # Separator between the parts of a surrogate key before hashing.
 KEY_SEPARATOR = "-"
 
-_EPOCH = "1970-01-01 00:00:00"
-
-# Target names accepted by strict_cast / try_convert besides Spark type names.
+#: Name of the conversion target that Spark has no type name for: a clock time, as the interval since midnight.
 TIME_OF_DAY = "time"
 
+#: The only text that converts to each type. Spark's own casts also take padded, shortened and suffixed forms.
+TEXT_FORMS = {
+    "boolean": "^(?i)(true|false)$",
+    "int": "^[+-]?[0-9]+$",
+    "bigint": "^[+-]?[0-9]+$",
+    "double": "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$",
+    TIME_OF_DAY: "^[0-9]{2}:[0-9]{2}:[0-9]{2}$",
+    "date": "^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "timestamp_ntz": "^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$",
+}
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def time_of_day(c: Column | str) -> Column:
-    """Clock text such as ``14:05:00`` as the interval since midnight.
-
-    Returns NULL for NULL and for text that is not a valid clock time (hours
-    above 23, minutes or seconds above 59, free text). The value is a
-    day-time interval, so it round-trips through Parquet and adds to a
-    ``timestamp_ntz`` without any session time zone involved.
-    """
-    ts = F.concat(F.lit("1970-01-01 "), _col(c)).try_cast("timestamp_ntz")
-    return ts - F.lit(_EPOCH).cast("timestamp_ntz")
-
-
-def try_convert(c: Column | str, target: str) -> Column:
-    """Convert to ``target`` (a Spark SQL type name or ``"time"``), NULL if it does not convert."""
-    if target == TIME_OF_DAY:
-        return time_of_day(c)
-    return _col(c).try_cast(target)
+def quoted(name: str) -> str:
+    """A column or table name as SQL."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def strict_cast(c: Column | str, target: str, label: str | None = None) -> Column:
-    """Cast that keeps NULL as NULL and fails the job on a value that does not convert.
+def conversion_sql(src: str, source_type: str, target: str) -> str:
+    """SQL that converts ``src`` exactly, and gives NULL for NULL and for what does not convert.
 
-    The check does not depend on the session's ANSI setting: a non-NULL input
-    whose conversion is NULL raises ``USER_RAISED_EXCEPTION`` naming ``label``.
+    Text must have the form that ``TEXT_FORMS`` states for the target. A number converts only to an equal one, so
+    3.7 is no int. Clock times become day-time intervals, which add to a zoneless timestamp whatever the session's
+    time zone.
     """
-    src = _col(c)
-    converted = try_convert(src, target)
-    name = label or (c if isinstance(c, str) else "value")
-    message = F.concat(
-        F.lit(f"cannot convert {name} to {target}: '"),
-        src.cast("string"),
-        F.lit("'"),
+    if source_type == target:
+        return src
+    converted = f"try_cast({src} AS {target.upper()})"
+    if target == TIME_OF_DAY:
+        converted = f"(try_cast(concat('1970-01-01 ', {src}) AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ'1970-01-01 00:00:00')"
+    if target == "string":
+        return converted
+    exact = f"{src} RLIKE '{TEXT_FORMS[target]}'" if source_type == "string" else f"{converted} = {src}"
+    return f"CASE WHEN {exact} THEN {converted} END"
+
+
+def strict_sql(src: str, source_type: str, target: str, label: str) -> str:
+    """:func:`conversion_sql` that fails the job, naming ``label``, on a value that does not convert."""
+    if source_type == target:
+        return src
+    converted = conversion_sql(src, source_type, target)
+    message = f"cannot convert {label} to {target}: ".replace("\\", "\\\\").replace("'", "\\'")
+    return (
+        f"CASE WHEN {src} IS NULL OR {converted} IS NOT NULL THEN {converted} "
+        f"ELSE raise_error(concat('{message}', CAST({src} AS STRING))) END"
     )
-    return F.when(src.isNull() | converted.isNotNull(), converted).otherwise(F.raise_error(message))
 
 
 def null_safe_flag(c: Column | str, value) -> Column:

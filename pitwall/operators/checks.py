@@ -109,6 +109,11 @@ def checks_of(table: str) -> list[Check]:
     return [c for c in DECLARED_CHECKS if c.table == table]
 
 
+def columns_checked(table: str) -> list[str]:
+    """The columns that the checks of a table read."""
+    return list(dict.fromkeys(c.column for c in checks_of(table)))
+
+
 def _failures(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
     """One row (table_name, column_name, check_name, failures) for a unique or relationship check."""
     df = tables[check.table]

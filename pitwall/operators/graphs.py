@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.session import checkpoint_state
+from pitwall.session import bucketed, checkpoint_state
 
 
-def connected_components(memberships: DataFrame, node: str, groups: list[str], max_rounds: int = 1000) -> DataFrame:
+def connected_components(memberships: DataFrame, node: str, groups: list[str]) -> DataFrame:
     """Component of every node, labelled by the smallest node id in it: ``node``, ``component``.
 
     Two nodes are linked when they share a group. Each round gives every
@@ -32,17 +32,15 @@ def connected_components(memberships: DataFrame, node: str, groups: list[str], m
         .dropDuplicates()
     )
     labels = checkpoint_state(m.select("_n").distinct().withColumn("_l", F.col("_n")))
-    for _ in range(max_rounds):
+    while True:
         group_min = m.join(labels, "_n").groupBy(*groups).agg(F.min("_l").alias("_gl"))
         node_min = m.join(group_min, groups).groupBy("_n").agg(F.min("_gl").alias("_nl"))
-        step = labels.join(node_min, "_n", "left").select("_n", F.least("_l", F.coalesce("_nl", "_l")).alias("_l"))
+        step = labels.join(node_min, "_n").select("_n", F.col("_l").alias("_old"), F.least("_l", "_nl").alias("_l"))
         hop = step.select(F.col("_n").alias("_p"), F.col("_l").alias("_pl"))
-        jumped = step.join(hop, step._l == hop._p, "left").select("_n", F.least("_l", F.coalesce("_pl", "_l")).alias("_l"))
-        jumped = checkpoint_state(jumped)
-        changed = jumped.join(labels.withColumnRenamed("_l", "_old"), "_n").where(F.col("_l") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        labels = checkpoint_state(step.join(hop, step._l == hop._p).select("_n", "_old", F.least("_l", "_pl").alias("_l")))
+        if labels.where(F.col("_l") != F.col("_old")).isEmpty():
             break
+        labels = labels.drop("_old")
     return labels.select(F.col("_n").alias(node), F.col("_l").alias("component"))
 
 
@@ -93,10 +91,10 @@ def finishing_order_pagerank(entries: DataFrame, damping: float = 0.85, toleranc
         "driverid", (F.col("running") - F.when(F.col("minp") < F.col("maxp"), 1).otherwise(0)).alias("w")
     )
     out_weight = ahead_counts.groupBy("driverid").agg(F.sum("w").cast("double").alias("w"))
-    # Entries stay hash-partitioned by race, so the per-race window of every
-    # iteration needs no shuffle; the rank vector (one row per driver) is
-    # joined to them by broadcast when small and carries each out-weight.
-    entries_by_race = checkpoint_state(per_race.repartition("raceid"))
+    # Entries lie in buckets by race, so the per-race window of an iteration
+    # needs no shuffle; the rank vector (one row per driver) is joined to
+    # them by broadcast when small and carries each out-weight.
+    entries_by_race = bucketed(per_race, "raceid")
     teleport = 1.0 / n_nodes
 
     def step(y: DataFrame) -> DataFrame:
@@ -135,5 +133,5 @@ def finishing_order_pagerank(entries: DataFrame, damping: float = 0.85, toleranc
         pair = prev.select("driverid", F.col("y").alias("p")).join(y.select("driverid", "y"), "driverid")
         moved, p_total, y_total = pair.agg(F.sum(F.abs(F.col("p") - F.col("y"))), F.sum("p"), F.sum("y")).first()
         if (moved + abs(p_total - y_total)) / y_total < tolerance:
-            break
-    return normalised(y)
+            return normalised(y)
+    raise RuntimeError(f"ranks still change after {max_rounds} rounds")

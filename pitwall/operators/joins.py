@@ -22,43 +22,16 @@ def _pairs(on) -> list[tuple[str, str]]:
     return [(k, k) if isinstance(k, str) else tuple(k) for k in on]
 
 
-# Largest lookup side, in rows, that a dimension lookup broadcasts after counting it.
-LOOKUP_BROADCAST_ROWS = 2_000_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The count runs on the projected lookup side only, so it reads just the
-    key and value columns; beyond the bound Spark's own choice (usually a
-    sort-merge join) applies.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def lookup_join(fact: DataFrame, dim: DataFrame, on, columns: dict[str, str], how: str = "left",
-                max_broadcast_rows: int | None = None) -> DataFrame:
+def lookup_join(fact: DataFrame, dim: DataFrame, on, columns: dict[str, str], how: str = "left") -> DataFrame:
     """Add ``columns`` (output name -> dim column) from ``dim`` where the keys match.
 
     ``on`` is a column name, a list of names, or a mapping of fact key to
     dim key (several keys make a composite-key lookup). The dim side is
     projected to its keys and wanted columns and renamed before joining, so
     names shared with the fact never clash. Unmatched fact rows keep NULLs.
-    With ``max_broadcast_rows`` the projected side is broadcast when its
-    counted size is within the bound, so the fact is not shuffled for it.
     """
     pairs = _pairs(on)
     keys = [F.col(d).alias(f"_lk{i}") for i, (_, d) in enumerate(pairs)]
     right = dim.select(*keys, *[F.col(src).alias(out) for out, src in columns.items()])
-    if max_broadcast_rows is not None:
-        right = sized_broadcast(right, max_broadcast_rows)
     cond = reduce(lambda a, b: a & b, [fact[f] == right[f"_lk{i}"] for i, (f, _) in enumerate(pairs)])
     return fact.join(right, cond, how).drop(*[f"_lk{i}" for i in range(len(pairs))])
-
-
-def aggregate_join(entity: DataFrame, totals: DataFrame, key: str, entity_key: str | None = None) -> DataFrame:
-    """Attach per-entity totals, keeping entities without any (their totals are NULL)."""
-    ek = entity_key or key
-    renamed = totals.withColumnRenamed(key, "_agg_key")
-    return entity.join(renamed, entity[ek] == renamed["_agg_key"], "left").drop("_agg_key")

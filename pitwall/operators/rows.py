@@ -25,18 +25,3 @@ def distinct_by_key(df: DataFrame, key, cluster=None) -> DataFrame:
     rest = [c for c in df.columns if c not in cluster]
     packed = df.groupBy(*cluster).agg(F.collect_set(F.struct(*rest)).alias("_rows"))
     return packed.select(*cluster, F.explode("_rows").alias("_r")).select(*cluster, *[F.col(f"_r.{c}").alias(c) for c in rest])
-
-
-def project_rename(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Pick, order and rename columns (output name -> input name); everything else is dropped."""
-    return df.select(*[F.col(src).alias(out) for out, src in columns.items()])
-
-
-def scope_filter(df: DataFrame, predicate) -> DataFrame:
-    """Rows where ``predicate`` is TRUE (NULL counts as false)."""
-    return df.where(predicate)
-
-
-def row_count(df: DataFrame) -> DataFrame:
-    """One row with the number of rows of ``df``."""
-    return df.agg(F.count(F.lit(1)).alias("row_count"))

@@ -5,10 +5,10 @@ the dimensions with left joins; an unmatched lookup leaves NULLs and a
 repeated lookup key multiplies rows. Keys are surrogate hashes of refs, so
 two facts rows of unknown drivers in one race and lap share a key.
 
-Dimension lookups (status, races, circuits, constructors, drivers) are broadcast after a
-row count shows they fit (see ``lookup_join``), while standings and
-qualifying grow with the data and are joined by sort-merge on their
-composite keys. The two (race, driver) lookups are adjacent so they share
+Spark broadcasts a lookup whose size in bytes is within
+``spark.sql.autoBroadcastJoinThreshold`` and joins the others by sort-merge;
+adaptive execution then splits the partition of a driver who is entered in
+every race. The two (race, driver) lookups are adjacent so they share
 one shuffle of the results.
 """
 
@@ -18,15 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions import date_plus_time, millis_to_seconds, null_safe_flag, surrogate_key
-from pitwall.operators.joins import LOOKUP_BROADCAST_ROWS, lookup_join
-
-DIM = {"max_broadcast_rows": LOOKUP_BROADCAST_ROWS}
+from pitwall.operators.joins import lookup_join
 
 
 def f_lap(stg_lap_times: DataFrame, d_race: DataFrame, d_driver: DataFrame) -> DataFrame:
     """Each lap with race and driver refs, keyed by hash of (race_ref, driver_ref, lap_number)."""
-    j = lookup_join(stg_lap_times, d_race, {"raceid": "race_id"}, {"race_ref": "race_ref", "race_date": "race_date"}, **DIM)
-    j = lookup_join(j, d_driver, {"driverid": "driver_id"}, {"driver_ref": "driver_ref"}, **DIM)
+    j = lookup_join(stg_lap_times, d_race, {"raceid": "race_id"}, {"race_ref": "race_ref", "race_date": "race_date"})
+    j = lookup_join(j, d_driver, {"driverid": "driver_id"}, {"driver_ref": "driver_ref"})
     return j.select(
         surrogate_key("race_ref", "driver_ref", "lap").alias("lap_ref"),
         "race_ref",
@@ -41,8 +39,8 @@ def f_lap(stg_lap_times: DataFrame, d_race: DataFrame, d_driver: DataFrame) -> D
 
 def f_pitstop(stg_pit_stops: DataFrame, d_race: DataFrame, d_driver: DataFrame) -> DataFrame:
     """Each pit stop with a zoneless timestamp (race date plus clock, no rollover) and seconds."""
-    j = lookup_join(stg_pit_stops, d_race, {"raceid": "race_id"}, {"race_ref": "race_ref", "race_date": "race_date"}, **DIM)
-    j = lookup_join(j, d_driver, {"driverid": "driver_id"}, {"driver_ref": "driver_ref"}, **DIM)
+    j = lookup_join(stg_pit_stops, d_race, {"raceid": "race_id"}, {"race_ref": "race_ref", "race_date": "race_date"})
+    j = lookup_join(j, d_driver, {"driverid": "driver_id"}, {"driver_ref": "driver_ref"})
     return j.select(
         surrogate_key("race_ref", "driver_ref", "pitstop_number").alias("pitstop_ref"),
         "race_ref",
@@ -87,14 +85,14 @@ def f_result(
         "constructor_season_points": "points", "constructor_season_position": "constructor_position",
         "constructor_season_position_text": "positiontext", "constructor_season_wins": "wins",
     })
-    j = lookup_join(j, stg_status, "statusid", {"result_status": "status"}, **DIM)
+    j = lookup_join(j, stg_status, "statusid", {"result_status": "status"})
     # Snowflake: the circuit is reached through the race, on its text ref.
     j = lookup_join(j, d_race, {"raceid": "race_id"}, {
         "race_ref": "race_ref", "race_date": "race_date", "_race_circuit_ref": "circuit_ref",
-    }, **DIM)
-    j = lookup_join(j, d_circuit, {"_race_circuit_ref": "circuit_ref"}, {"circuit_ref": "circuit_ref"}, **DIM)
-    j = lookup_join(j, d_constructor, {"constructorid": "constructor_id"}, {"constructor_ref": "constructor_ref"}, **DIM)
-    j = lookup_join(j, d_driver, {"driverid": "driver_id"}, {"driver_ref": "driver_ref"}, **DIM)
+    })
+    j = lookup_join(j, d_circuit, {"_race_circuit_ref": "circuit_ref"}, {"circuit_ref": "circuit_ref"})
+    j = lookup_join(j, d_constructor, {"constructorid": "constructor_id"}, {"constructor_ref": "constructor_ref"})
+    j = lookup_join(j, d_driver, {"driverid": "driver_id"}, {"driver_ref": "driver_ref"})
     return j.select(
         surrogate_key("race_ref", "driver_ref").alias("result_ref"),
         "race_date",

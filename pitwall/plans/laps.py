@@ -101,16 +101,17 @@ def lap_time_trend(lap_times: DataFrame) -> DataFrame:
 
     The slope is covariance over variance of the lap number, both computed
     by Spark's numerically stable aggregates; it is NULL with fewer than two
-    distinct laps.
+    distinct laps. A driver with lap 1 only has a row as well, with no laps.
     """
-    laps = distinct_laps(lap_times.where(F.col("lap") != 1).select(*LAP_KEY, "milliseconds"))
-    x = F.col("lap").cast("double")
+    laps = distinct_laps(lap_times.select(*LAP_KEY, "milliseconds"))
+    counted = F.when(F.col("lap") != 1, F.col("lap"))
+    x = counted.cast("double")
     y = F.col("milliseconds").cast("double")
     return laps.groupBy("raceid", "driverid").agg(
-        F.count(F.lit(1)).alias("laps"),
-        F.count_distinct("lap").alias("_distinct_laps"),
+        F.count(counted).alias("laps"),
+        F.count_distinct(counted).alias("_distinct_laps"),
         F.covar_pop(x, y).alias("_cov"),
-        F.var_pop(x).alias("_var"),
+        F.var_pop(F.when(y.isNotNull(), x)).alias("_var"),
     ).select(
         "raceid", "driverid", "laps",
         F.when(F.col("_distinct_laps") >= 2, F.col("_cov") / F.col("_var")).alias("slope_ms_per_lap"),

@@ -8,7 +8,6 @@ afterwards, read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitwall.plans.star import StarSchema
 from pitwall.plans.warehouse import load_raw_tables
@@ -37,9 +36,7 @@ def materialize_table(store: TableStore, df: DataFrame, table: str, schema: str
 
 def loaded_table_metadata(store: TableStore) -> DataFrame:
     """Row count and column names and types recorded with each table's current load."""
-    return store.latest_loads().select(
-        "table_name", "column_name", F.col("position").cast("int"), "data_type", "row_count"
-    )
+    return store.load_metadata().select("table_name", "column_name", "position", "data_type", "row_count")
 
 
 def run_create_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,5 +87,6 @@ def merge_by_key(store: TableStore, schema: str, table: str, batch: DataFrame, k
     """Merge a batch of corrected and new rows into a stored table by key; rerunning changes nothing."""
     from pitwall.operators.changes import upsert_by_key
 
-    store.write_table(upsert_by_key(store.read_table(schema, table), batch, key), schema, table)
+    store.write_table(upsert_by_key(store.read_table(schema, table), batch, key), schema, table,
+                      store.partitioning(schema, table))
     return store.read_table(schema, table)

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.functions import conversion_sql, quoted
 from pitwall.operators import checks
 from pitwall.plans import staging
 from pitwall.plans.star import CORE_TABLES, StarSchema
@@ -46,10 +47,14 @@ def run_check_unique_where(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_check_relationships(spark: SparkSession, folder: str) -> DataFrame:
-    """Result-fact rows whose circuit, driver or constructor ref has no dimension row."""
+    """Result-fact rows whose circuit, driver or constructor ref has no dimension row.
+
+    The fact is built once, with the three refs only, and written; each ref is then compared with its dimension.
+    """
     star = StarSchema.from_folder(spark, folder)
+    refs = cut_lineage(star.f_result.select(*[col for col, _, _ in RESULT_RELATIONSHIPS]), "result-refs")
     parts = [
-        checks.check_relationships(star.f_result.select(col), col, star.table(parent), field)
+        checks.check_relationships(refs.select(col), col, star.table(parent), field)
         .agg(F.count(F.lit(1)).alias("failures"))
         .select(F.lit(col).alias("column_name"), F.lit(parent).alias("parent"), "failures")
         for col, parent, field in RESULT_RELATIONSHIPS
@@ -60,14 +65,13 @@ def run_check_relationships(spark: SparkSession, folder: str) -> DataFrame:
 def run_check_report(spark: SparkSession, folder: str) -> DataFrame:
     """All declared checks over core tables built from a folder of raw tables.
 
-    The facts are written once to the shared checkpoint folder, so the checks
-    read them instead of rebuilding each fact per check; the small dimensions
-    stay lazy.
+    Each fact is built once and written with the columns that its checks
+    read; the small dimensions stay lazy.
     """
     star = StarSchema.from_folder(spark, folder)
     tables = {name: star.table(name) for name in CORE_TABLES}
     for name in ("f_lap", "f_pitstop", "f_result"):
-        tables[name] = cut_lineage(tables[name], name)
+        tables[name] = cut_lineage(tables[name].select(*checks.columns_checked(name)), name)
     return checks.check_report(tables)
 
 
@@ -183,14 +187,14 @@ def validate_staging_casts(raw, models=STAGED_RAW_MODELS) -> DataFrame:
             continue
         aggs = [
             F.count_if(
-                F.col(src).isNotNull() & F.expr(staging.conversion_sql(f"`{src}`", target)).isNull()
+                F.col(quoted(src)).isNotNull() & F.expr(conversion_sql(quoted(src), raw_type, target)).isNull()
             ).alias(f"bad_{i}")
-            for i, (src, target) in enumerate(pairs)
+            for i, (src, raw_type, target) in enumerate(pairs)
         ]
         counts = df.agg(*aggs)
         stack = ", ".join(
             f"'{src}', '{'interval day to second' if target == 'time' else target}', bad_{i}"
-            for i, (src, target) in enumerate(pairs)
+            for i, (src, _, target) in enumerate(pairs)
         )
         parts.append(
             counts.selectExpr(f"stack({len(pairs)}, {stack}) AS (column_name, target_type, bad_values)")

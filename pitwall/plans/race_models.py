@@ -14,9 +14,10 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.operators.windows import previous_value
 from pitwall.plans.seasons import results_in_seasons
 from pitwall.sources.raw import read_raw
 
@@ -25,8 +26,7 @@ TEST_FROM_SEASON = 2015
 
 def previous_round(races: DataFrame) -> DataFrame:
     """Each race with the race id of the previous round in its season (NULL for the first)."""
-    w = Window.partitionBy("year").orderBy("round", "raceid")
-    return races.select("raceid", "year", "round", F.lag("raceid").over(w).alias("prev_raceid"))
+    return previous_value(races.select("raceid", "year", "round"), ["year"], "round", "raceid", "prev_raceid")
 
 
 def _season_history(rs: DataFrame, key: str, value: F.Column, name: str) -> DataFrame:
@@ -83,13 +83,14 @@ def finish_position_model(results: DataFrame, qualifying: DataFrame, races: Data
     )
 
 
-def retirement_features(results: DataFrame, races: DataFrame, finish_status: DataFrame) -> DataFrame:
-    """One row per result of an existing race: retired flag and season, team, circuit, grid and driver history."""
-    status = finish_status.select(F.col("statusid").alias("_statusid"), "status")
+def retirement_features(results: DataFrame, races: DataFrame, test_from: int = TEST_FROM_SEASON) -> DataFrame:
+    """One row per result of an existing race: retired flag and season, team, circuit, grid and driver history.
+
+    Without history the rate over all seasons before ``test_from`` stands in, so no later outcome leaks in.
+    """
     r = races.select(F.col("raceid").alias("_raceid"), "circuitid")
     rs = (
         results_in_seasons(results, races)
-        .join(status, F.col("statusid") == F.col("_statusid"), "left")
         .join(r, F.col("raceid") == F.col("_raceid"), "left")
     )
     retired = (F.col("positiontext") == "R").cast("double")
@@ -100,7 +101,7 @@ def retirement_features(results: DataFrame, races: DataFrame, finish_status: Dat
     f = rs.join(team, ["constructorid", "season"], "left").join(track, ["circuitid", "season"], "left").join(
         driver, ["driverid", "season"], "left"
     )
-    base = f.agg(F.avg("label")).first()[0] or 0.0
+    base = rs.where(F.col("season") < test_from).agg(F.avg("label")).first()[0] or 0.0
     return f.select(
         "resultid", "raceid", "driverid", "constructorid", "circuitid", "season", "label",
         F.col("season").cast("double").alias("season_f"),
@@ -114,10 +115,9 @@ def retirement_features(results: DataFrame, races: DataFrame, finish_status: Dat
 RETIREMENT_FEATURES = ["season_f", "grid", "team_prev_rate", "circuit_prev_rate", "driver_prev_rate"]
 
 
-def retirement_risk_model(results: DataFrame, races: DataFrame, finish_status: DataFrame,
-                          test_from: int = TEST_FROM_SEASON) -> DataFrame:
+def retirement_risk_model(results: DataFrame, races: DataFrame, test_from: int = TEST_FROM_SEASON) -> DataFrame:
     """Logistic model of the probability that an entry retires; held-out probabilities and outcomes."""
-    data = retirement_features(results, races, finish_status)
+    data = retirement_features(results, races, test_from)
     train = data.where(F.col("season") < test_from)
     test = data.where(F.col("season") >= test_from)
     pipeline = Pipeline(stages=[
@@ -143,4 +143,4 @@ def run_finish_position_model(spark: SparkSession, folder: str) -> DataFrame:
 def run_retirement_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out retirement probabilities over a folder of raw tables."""
     raw = read_raw(spark, folder)
-    return retirement_risk_model(raw["results"], raw["races"], raw["finish_status"])
+    return retirement_risk_model(raw["results"], raw["races"])

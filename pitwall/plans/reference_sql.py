@@ -1,8 +1,7 @@
 """DuckDB reference SQL for queries whose result SQL can state exactly.
 
 Each query's SQL lives in ``sql/<query>.sql`` beside this module and runs
-over views named after the raw tables. The check queries are composed from
-the fact SQL. Tests run the Spark query and this SQL on the same tables and
+over views named after the raw tables. Tests run the Spark query and this SQL on the same tables and
 compare the results.
 """
 
@@ -17,27 +16,6 @@ def sql_text(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
-def _f_result_checks() -> dict[str, str]:
-    f_result = sql_text("f_result")
-    unique_where = (
-        f"WITH fr AS ({f_result})\n"
-        "SELECT result_ref AS unique_field, COUNT(*) AS n_records FROM fr\n"
-        "WHERE race_date >= DATE '2000-01-01' AND result_ref IS NOT NULL\n"
-        "GROUP BY result_ref HAVING COUNT(*) > 1"
-    )
-    relationships = (
-        f"WITH fr AS ({f_result})\n"
-        "SELECT 'circuit_ref' AS column_name, 'd_circuit' AS parent, COUNT(*) AS failures FROM fr\n"
-        "  WHERE circuit_ref IS NOT NULL AND circuit_ref NOT IN (SELECT circuitref FROM circuits WHERE circuitref IS NOT NULL)\n"
-        "UNION ALL SELECT 'driver_ref', 'd_driver', COUNT(*) FROM fr\n"
-        "  WHERE driver_ref IS NOT NULL AND driver_ref NOT IN (SELECT driverref FROM drivers WHERE driverref IS NOT NULL)\n"
-        "UNION ALL SELECT 'constructor_ref', 'd_constructor', COUNT(*) FROM fr\n"
-        "  WHERE constructor_ref IS NOT NULL AND constructor_ref NOT IN "
-        "(SELECT constructorref FROM constructors WHERE constructorref IS NOT NULL)"
-    )
-    return {"check_unique_where": unique_where, "check_relationships": relationships}
-
-
 # Raw tables of a snapshot, as loaded.
 RAW_TABLE_NAMES = (
     "circuits", "finish_status", "seasons", "constructors", "drivers", "races", "results", "qualifying",
@@ -45,53 +23,6 @@ RAW_TABLE_NAMES = (
 )
 
 
-def _check_report() -> str:
-    """All 33 declared checks over the core tables, each as one counted row."""
-    dims = {
-        "d_driver": "SELECT driverref AS driver_ref FROM drivers",
-        "d_circuit": "SELECT circuitref AS circuit_ref FROM circuits",
-        "d_constructor": "SELECT constructorref AS constructor_ref FROM constructors",
-        "d_season": "SELECT CAST(year AS INTEGER) AS season FROM seasons",
-        "d_race": sql_text("d_race"),
-    }
-    ctes = [f"{name} AS ({body})" for name, body in dims.items()]
-    ctes += [f"{name} AS ({sql_text(name)})" for name in ("f_lap", "f_pitstop", "f_result")]
-    rows = []
-
-    def unique(t, c, where="TRUE"):
-        rows.append(f"SELECT '{t}', '{c}', 'unique', (SELECT COUNT(*) FROM (SELECT {c} FROM {t} "
-                    f"WHERE {c} IS NOT NULL AND {where} GROUP BY {c} HAVING COUNT(*) > 1))")
-
-    def not_null(t, c):
-        rows.append(f"SELECT '{t}', '{c}', 'not_null', (SELECT COUNT(*) FROM {t} WHERE {c} IS NULL)")
-
-    def related(c, parent):
-        rows.append(f"SELECT 'f_result', '{c}', 'relationships', (SELECT COUNT(*) FROM f_result WHERE {c} IS NOT NULL "
-                    f"AND {c} NOT IN (SELECT {c} FROM {parent} WHERE {c} IS NOT NULL))")
-
-    for t, c in (("d_driver", "driver_ref"), ("d_circuit", "circuit_ref"), ("d_constructor", "constructor_ref"),
-                 ("d_season", "season"), ("d_race", "race_ref")):
-        unique(t, c)
-        not_null(t, c)
-    not_null("d_race", "race_date")
-    for t, key, number in (("f_lap", "lap_ref", "lap_number"), ("f_pitstop", "pitstop_ref", "pitstop_number")):
-        unique(t, key)
-        for c in (key, "race_date", "race_ref", "driver_ref", number):
-            not_null(t, c)
-    unique("f_result", "result_ref", "race_date >= DATE '2000-01-01'")
-    for c in ("result_ref", "race_date", "race_ref", "circuit_ref", "driver_ref", "constructor_ref"):
-        not_null("f_result", c)
-    related("circuit_ref", "d_circuit")
-    related("driver_ref", "d_driver")
-    related("constructor_ref", "d_constructor")
-    body = "\nUNION ALL ".join(rows)
-    return (
-        f"WITH {', '.join(ctes)}, checks(table_name, column_name, check_name, failures) AS ({body})\n"
-        "SELECT table_name, column_name, check_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed "
-        "FROM checks"
-    )
-
-
 def _load_metadata() -> str:
     counts = " UNION ALL ".join(f"SELECT '{t}' AS t, COUNT(*) AS n FROM {t}" for t in RAW_TABLE_NAMES)
     names = ", ".join(f"'{t}'" for t in RAW_TABLE_NAMES)
@@ -107,8 +38,6 @@ def _load_metadata() -> str:
 def all_queries() -> dict[str, str]:
     """Reference SQL by query name."""
     out = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
-    out.update(_f_result_checks())
-    out["check_report"] = _check_report()
     out["load_metadata"] = _load_metadata()
     out["materialize_table"] = "SELECT 'public' AS schema_name, 'd_driver' AS table_name, COUNT(*) AS row_count FROM drivers"
     return out

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.rows import distinct_by_key
+from pitwall.operators.windows import add_rank, running_sum
 from pitwall.sources.raw import read_raw
 
 
@@ -50,8 +51,7 @@ def driver_season_summary(results: DataFrame, races: DataFrame) -> DataFrame:
 def season_driver_ranking(results: DataFrame, races: DataFrame) -> DataFrame:
     """Championship table from race results: season points, wins and rank (ties share, next skips)."""
     per_driver = results_in_seasons(results, races).groupBy("season", "driverid").agg(_points_sum(), _wins())
-    order = Window.partitionBy("season").orderBy(F.desc("points"), F.desc("wins"))
-    return per_driver.withColumn("season_rank", F.rank().over(order).cast("int"))
+    return add_rank(per_driver, ["season"], ["points", "wins"], "season_rank")
 
 
 def constructor_season_summary(results: DataFrame, races: DataFrame) -> DataFrame:
@@ -133,7 +133,8 @@ def standings_reconciliation(driver_standings: DataFrame, results: DataFrame, ra
     Race points are summed per (driver, season, round) and merged with the
     standings into one stream per (driver, season) ordered by round; a
     running sum gives each standing the points of every round up to its own
-    (an as-of lookup without a range join).
+    (an as-of lookup without a range join). It runs in blocks of rounds, as
+    the driver entered in every race has ever more of them.
     """
     r = races.select(F.col("raceid").alias("_raceid"), F.col("year").alias("season"), "round")
     points = (
@@ -153,11 +154,8 @@ def standings_reconciliation(driver_standings: DataFrame, results: DataFrame, ra
         "driverid", "season", "round", F.lit(0.0).alias("_pts"), F.lit(1).alias("kind"),
         "driverstandingsid", "raceid", F.col("points").alias("standing_points"),
     )
-    merged = points.unionByName(standings)
-    upto = Window.partitionBy("driverid", "season").orderBy("round", "kind").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    computed = merged.withColumn("computed_points", F.sum("_pts").over(upto)).where(F.col("kind") == 1)
+    merged = running_sum(points.unionByName(standings), ["driverid", "season"], "round", "_pts", "computed_points")
+    computed = merged.where(F.col("kind") == 1)
     diff = F.abs(F.col("standing_points") - F.col("computed_points"))
     return computed.where(F.col("standing_points").isNull() | (diff > tolerance)).select(
         "driverstandingsid", "raceid", "driverid", "standing_points", "computed_points"
@@ -267,8 +265,8 @@ def run_approx_distinct_drivers_per_season(spark: SparkSession, folder: str) ->
 def driver_points_progression(results: DataFrame, races: DataFrame) -> DataFrame:
     """Per driver, season and round raced: points scored in that round and the season total so far.
 
-    The running total is a window per (driver, season), whose size is the
-    rounds of one season, so the hot driver never forms one large group.
+    The running total is summed in blocks of rounds, so a driver entered in
+    every race of a long season never forms one large group.
     """
     r = races.select(F.col("raceid").alias("_raceid"), F.col("year").alias("season"), "round")
     per_round = (
@@ -276,8 +274,7 @@ def driver_points_progression(results: DataFrame, races: DataFrame) -> DataFrame
         .groupBy("driverid", "season", "round")
         .agg(F.coalesce(F.sum("points"), F.lit(0.0)).alias("round_points"))
     )
-    upto = Window.partitionBy("driverid", "season").orderBy("round").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_round.withColumn("season_points", F.sum("round_points").over(upto))
+    return running_sum(per_round, ["driverid", "season"], "round", "round_points", "season_points")
 
 
 def constructor_reliability(results: DataFrame, races: DataFrame, finish_status: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from pitwall.functions import quoted, strict_sql
+
 
 @dataclass(frozen=True)
 class StagedColumn:
@@ -96,26 +98,6 @@ STAGING = {
 
 STAGING_MODELS = tuple(STAGING)
 
-_EPOCH_SQL = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
-def _q(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def conversion_sql(src_sql: str, target: str) -> str:
-    """SQL that converts ``src_sql`` to ``target``, NULL when it does not convert."""
-    if target == "time":
-        return f"(try_cast(concat('1970-01-01 ', {src_sql}) AS TIMESTAMP_NTZ) - {_EPOCH_SQL})"
-    return f"try_cast({src_sql} AS {target.upper()})"
-
-
-def _needs_conversion(raw_type: str | None, target: str | None) -> bool:
-    if target is None:
-        return False
-    return raw_type != target
-
-
 def _raw_types(schema: StructType) -> dict[str, str]:
     return {f.name.lower(): f.dataType.simpleString() for f in schema.fields}
 
@@ -126,20 +108,11 @@ def select_list(model: str, raw_schema: StructType) -> list[str]:
     types = _raw_types(raw_schema)
     items = []
     for col in columns:
-        src = _q(col.src)
         raw_type = types.get(col.src.lower())
         if raw_type is None:
             raise ValueError(f"{table} has no column {col.src!r} needed by {model}")
-        if _needs_conversion(raw_type, col.target):
-            conv = conversion_sql(src, col.target)
-            label = f"{table}.{col.src} to {col.target}"
-            expr = (
-                f"CASE WHEN {src} IS NULL OR {conv} IS NOT NULL THEN {conv} "
-                f"ELSE raise_error(concat('cannot convert {label}: ', CAST({src} AS STRING))) END"
-            )
-        else:
-            expr = src
-        items.append(f"{expr} AS {_q(col.out)}")
+        expr = strict_sql(quoted(col.src), raw_type, col.target or raw_type, f"{table}.{col.src}")
+        items.append(f"{expr} AS {quoted(col.out)}")
     return items
 
 
@@ -153,15 +126,12 @@ def staging_sql(model: str, raw_schema: StructType, source: str) -> str:
     return f"SELECT {', '.join(select_list(model, raw_schema))} FROM {source}"
 
 
-def converted_columns(model: str, raw_schema: StructType) -> list[tuple[str, str]]:
-    """(raw column, target type) pairs that the model converts to another type."""
+def converted_columns(model: str, raw_schema: StructType) -> list[tuple[str, str, str]]:
+    """(raw column, its type, target type) of each column that the model converts to another type."""
     _, columns = STAGING[model]
     types = _raw_types(raw_schema)
-    return [
-        (c.src, c.target)
-        for c in columns
-        if _needs_conversion(types.get(c.src.lower()), c.target)
-    ]
+    found = [(c.src, types.get(c.src.lower()), c.target) for c in columns]
+    return [c for c in found if c[2] is not None and c[1] != c[2]]
 
 
 def stg_circuits(circuits: DataFrame) -> DataFrame:

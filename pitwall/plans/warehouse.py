@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pitwall.operators import checks as chk
 from pitwall.plans import dimensions, facts, staging
 from pitwall.plans.star import CORE_DEPENDENCIES, CORE_TABLES
-from pitwall.sources import zipped
+from pitwall.sources import fs, zipped
 from pitwall.sources.csv import csv_scan, read_inferred
-from pitwall.sources.raw import RAW_SCHEMAS, RAW_TABLES
+from pitwall.sources.raw import RAW_SCHEMAS, SNAPSHOT_TABLES
 from pitwall.sources.store import TableStore
 
 RAW_SCHEMA = "raw"
@@ -177,9 +177,9 @@ def report(spark: SparkSession, runs: list[ModelRun], with_status: bool = True)
 
 def load_raw_tables(store: TableStore, tables: dict[str, DataFrame], raw_schema: str = RAW_SCHEMA,
                     threads: int = 4) -> dict[str, int]:
-    """Create or fully reload raw tables from DataFrames; returns row counts."""
+    """Write raw tables from DataFrames in place of earlier loads; returns row counts."""
     names = list(tables)
-    counts = _parallel(lambda n: store.create_table(tables[n], raw_schema, n), names, threads)
+    counts = _parallel(lambda n: store.write_table(tables[n], raw_schema, n), names, threads)
     return dict(zip(names, counts))
 
 
@@ -190,24 +190,26 @@ def ingest_snapshot(store: TableStore, archives, landing: str, tables=None, raw_
     All selected members of all archives are landed in one distributed job;
     a selected member missing from any archive fails the load before any
     table is replaced. Unselected tables are not touched; a table without a
-    declared schema is loaded with detected column types. ``multiline=False``
-    lets Spark split large landed files across tasks when no field holds a
-    line break.
+    declared schema is loaded with detected column types. Landed files are
+    removed once their tables are loaded. ``multiline=False`` lets Spark
+    split landed files further when no field holds a line break.
     """
     spark = store.spark
-    selected = list(tables) if tables else list(RAW_TABLES)
+    selected = list(tables) if tables else list(SNAPSHOT_TABLES)
     members = {**SNAPSHOT_MEMBERS, **{t: f"{t}.csv" for t in selected if t not in SNAPSHOT_MEMBERS}, **(members or {})}
     wanted = [members[t] for t in selected]
     landed = zipped.land_members(spark, archives, wanted, landing).collect()
     zipped.require_members(landed, wanted)
     files = {m: sorted(r.landed for r in landed if r.member == m) for m in wanted}
-    # Tables without a declared schema (such as sprint results) get detected types.
     frames = {
         t: csv_scan(spark, files[members[t]], RAW_SCHEMAS[t], multiline)
         if t in RAW_SCHEMAS else read_inferred(spark, files[members[t]], multiline)
         for t in selected
     }
-    return load_raw_tables(store, frames, raw_schema, threads)
+    counts = load_raw_tables(store, frames, raw_schema, threads)
+    for row in landed:
+        fs.delete(spark, row.landed)
+    return counts
 
 
 def refresh_warehouse(store: TableStore, archives, landing: str, tables=None, run_checks: bool = True,

@@ -83,6 +83,15 @@ def cut_lineage(df: DataFrame, label: str = "lineage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def bucketed(df: DataFrame, key: str) -> DataFrame:
+    """Write ``df`` under the shared checkpoint folder in buckets of ``key``, which later plans use in place of a shuffle."""
+    spark = df.sparkSession
+    name = f"pitwall_buckets_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(buckets, key).write.bucketBy(buckets, key).option("path", work_dir(spark, "buckets")).saveAsTable(name)
+    return spark.table(name)
+
+
 def checkpoint_state(df: DataFrame) -> DataFrame:
     """Reliably checkpoint small iterative state (rank vectors, labels) in the shared checkpoint folder.
 

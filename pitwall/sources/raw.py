@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Raw tables the warehouse reads, in load order.
+# Raw tables that the star schema is built from, in load order.
 RAW_TABLES = (
     "circuits",
     "finish_status",
@@ -24,6 +24,9 @@ RAW_TABLES = (
     "pit_stops",
 )
 
+# All tables of a snapshot. Constructor results are staged but read by no core table, sprint results by no model.
+SNAPSHOT_TABLES = (*RAW_TABLES, "constructor_results", "sprint_results")
+
 # Declared raw schemas, in file column order. Clock and lap times stay text;
 # staging converts them. ``circuits.alt`` is an extra column staging drops.
 RAW_SCHEMAS = {
@@ -53,9 +56,11 @@ RAW_SCHEMAS = {
     "milliseconds bigint",
     "pit_stops": "raceid bigint, driverid bigint, stop bigint, lap bigint, time string, "
     "duration string, milliseconds bigint",
-    # Optional: per-race constructor results, staged but read by no core table.
     "constructor_results": "constructorresultsid bigint, raceid bigint, constructorid bigint, points double, "
     "status string",
+    "sprint_results": "resultid bigint, raceid bigint, driverid bigint, constructorid bigint, number bigint, "
+    "grid bigint, position bigint, positiontext string, positionorder bigint, points double, laps bigint, "
+    "time string, milliseconds bigint, fastestlap bigint, fastestlaptime string, statusid bigint",
 }
 
 

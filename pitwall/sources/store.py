@@ -5,17 +5,18 @@ Layout under a root folder shared by the cluster::
     <root>/<schema>/<table>/v00000000000000000001/   Parquet data of version 1
     <root>/<schema>/<table>/_commits/00000000000000000001   written after version 1 is complete
     <root>/<schema>/_views/<view>.sql                 view definitions
-    <root>/_loads/                                    load metadata, one JSON file per load
 
-A table's current version is its highest committed one. A write goes to a
+A commit marker holds the version's schema, partition columns, row count
+and time, so data and metadata become current together, and partition
+values are read back with the types they had. A table's current version is its highest committed one. A write goes to a
 new version folder and commits only after Spark's job commit succeeded, so
 readers see either the old or the new complete contents, never an empty or
 partial table; a failed or stopped write leaves an uncommitted folder that
 nobody reads. Commit markers are created, never overwritten, so commit
 needs no atomic rename. One writer per table is assumed.
 
-Tables and views are registered in the session catalog as ``schema.name``
-(or ``<namespace>_schema.name`` when the store has a namespace, which keeps
+Tables and views are registered in the session catalog as ``schema.name``,
+for a table a view of its current version that is replaced in one step (or ``<namespace>_schema.name`` when the store has a namespace, which keeps
 stores used side by side in one session apart); ``attach`` registers
 everything again in a new session.
 """
@@ -23,12 +24,14 @@ everything again in a new session.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.functions import quoted
 from pitwall.sources import fs
 
 DEFAULT_SCHEMA = "public"
@@ -42,15 +45,13 @@ def schema_name(custom: str | None) -> str:
     return custom.strip()
 
 
-def _q(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
+        #: Version folders that this object has begun to write, by table.
+        self._written: dict[tuple[str, str], list[str]] = {}
 
     def catalog_schema(self, schema: str) -> str:
         """The session-catalog database that holds this store's ``schema``."""
@@ -58,7 +59,7 @@ class TableStore:
 
     def catalog_name(self, schema: str, name: str) -> str:
         """Quoted ``database.name`` of a stored table or view in the session catalog."""
-        return f"{_q(self.catalog_schema(schema))}.{_q(name)}"
+        return f"{quoted(self.catalog_schema(schema))}.{quoted(name)}"
 
     # ----- layout -------------------------------------------------------------------------
     def table_dir(self, schema: str, table: str) -> str:
@@ -77,6 +78,17 @@ class TableStore:
         committed = [int(n) for n in fs.list_names(self.spark, self._commits(schema, table)) if n.isdigit()]
         return max(committed) if committed else None
 
+    def _commit(self, schema: str, table: str, version: int | None = None) -> dict:
+        """The marker of a committed version, by default the current one."""
+        version = version or self.current_version(schema, table)
+        if version is None:
+            raise FileNotFoundError(f"table {schema}.{table} does not exist")
+        return json.loads(fs.read_text(self.spark, f"{self._commits(schema, table)}/{version:0{_WIDTH}d}"))
+
+    def partitioning(self, schema: str, table: str) -> list[str]:
+        """The columns that a stored table is partitioned by."""
+        return self._commit(schema, table)["partition_by"]
+
     def current_path(self, schema: str, table: str) -> str | None:
         v = self.current_version(schema, table)
         return None if v is None else f"{self.table_dir(schema, table)}/v{v:0{_WIDTH}d}"
@@ -85,8 +97,7 @@ class TableStore:
         return self.current_version(schema, table) is not None
 
     # ----- tables -------------------------------------------------------------------------
-    def write_table(self, df: DataFrame, schema: str, table: str, partition_by: list[str] | None = None,
-                    record_load: bool = True) -> int:
+    def write_table(self, df: DataFrame, schema: str, table: str, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the new contents (data and schema) of ``schema.table``; returns its row count.
 
         The row count is read back from the Parquet footers of the written
@@ -94,16 +105,16 @@ class TableStore:
         """
         version = max(self._versions_seen(schema, table), default=0) + 1
         path = f"{self.table_dir(schema, table)}/v{version:0{_WIDTH}d}"
+        self._written.setdefault((schema, table), []).append(path)
         writer = df.write.mode("errorifexists").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        rows = self.spark.read.parquet(path).count()
-        fs.write_text(self.spark, f"{self._commits(schema, table)}/{version:0{_WIDTH}d}",
-                      json.dumps({"version": version, "rows": rows, "partition_by": partition_by or []}))
-        self._register_table(schema, table, path)
-        if record_load:
-            self._record_load(schema, table, version, rows, df.schema)
+        rows = self.spark.read.schema(df.schema).parquet(path).count()
+        marker = {"version": version, "rows": rows, "partition_by": partition_by or [], "schema": df.schema.jsonValue(),
+                  "loaded_at": dt.datetime.now(dt.timezone.utc).isoformat()}
+        fs.write_text(self.spark, f"{self._commits(schema, table)}/{version:0{_WIDTH}d}", json.dumps(marker))
+        self._register_table(schema, table)
         return rows
 
     def read_table(self, schema: str, table: str, columns: list[str] | None = None,
@@ -113,10 +124,10 @@ class TableStore:
         An empty key list gives no rows. With a partitioned table the key
         filter prunes partitions at the scan.
         """
-        path = self.current_path(schema, table)
-        if path is None:
-            raise FileNotFoundError(f"table {schema}.{table} does not exist")
-        df = self.spark.read.parquet(path)
+        commit = self._commit(schema, table)
+        stored = T.StructType.fromJson(commit["schema"])
+        path = f"{self.table_dir(schema, table)}/v{commit['version']:0{_WIDTH}d}"
+        df = self.spark.read.schema(stored).parquet(path).select([quoted(c) for c in stored.names])
         if keys is not None:
             df = df.where(F.col(key_column).isin(list(keys))) if keys else df.where(F.lit(False))
         if columns:
@@ -136,35 +147,56 @@ class TableStore:
         New columns are matched to the stored ones by name and cast to the
         stored types. The new version keeps the stored rows outside the slice
         (read with partition pruning) and adds every new row, so running the
-        same reload again gives the same table.
+        same reload again gives the same table. A new row outside the slice
+        would be added again by each run, so it fails the reload.
         """
-        path = self.current_path(schema, table)
-        if path is None:
-            raise FileNotFoundError(f"table {schema}.{table} does not exist")
-        stored = self.spark.read.parquet(path)
-        meta = json.loads(fs.read_text(self.spark, f"{self._commits(schema, table)}/{self.current_version(schema, table):0{_WIDTH}d}"))
-        aligned = align_to(df, stored.schema)
+        stored = self.read_table(schema, table)
+        new = align_to(df, stored.schema)
         if slice_column is not None:
-            kept = stored.where(~F.col(slice_column).isin(list(slice_keys or [])) | F.col(slice_column).isNull())
-            new = kept.unionByName(aligned)
-        else:
-            new = aligned
-        return self.write_table(new, schema, table, meta.get("partition_by") or None)
-
-    def _register_table(self, schema: str, table: str, path: str) -> None:
-        """Point the catalog entry ``schema.table`` at ``path`` (an external table: dropping it keeps the data)."""
-        db = self.catalog_schema(schema)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(db)}")
-        name = self.catalog_name(schema, table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.catalog.createTable(f"{db}.{table}", path=path, source="parquet")
-        if any(c.isPartition for c in self.spark.catalog.listColumns(f"{db}.{table}")):
+            key = F.col(quoted(slice_column))
+            inside = F.coalesce(key.isin(list(slice_keys or [])), F.lit(False))
+            outside = F.raise_error(F.concat(F.lit(f"new row outside the slice: {slice_column} "), F.coalesce(key.cast("string"), F.lit("NULL"))))
+            checked = new.withColumn(slice_column, F.when(inside, key).otherwise(outside.cast(stored.schema[slice_column].dataType)))
+            new = stored.where(~inside).unionByName(checked)
+        return self.write_table(new, schema, table, self.partitioning(schema, table))
+
+    def _register_table(self, schema: str, table: str) -> None:
+        """Make the view ``schema.table`` show the current version.
+
+        The version itself is an external table with the saved schema, and
+        the view is replaced in one step, so a stop never leaves the name
+        missing. Entries of earlier versions are dropped afterwards; that
+        keeps their files.
+        """
+        commit = self._commit(schema, table)
+        stored, partitions = T.StructType.fromJson(commit["schema"]), commit["partition_by"]
+        path = f"{self.table_dir(schema, table)}/v{commit['version']:0{_WIDTH}d}"
+        db, versioned = self.catalog_schema(schema), f"{table}__{hashlib.md5(path.encode()).hexdigest()}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(db)}")
+        columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in stored.fields)
+        by = f"PARTITIONED BY ({', '.join(map(quoted, partitions))})" if partitions else ""
+        name = self.catalog_name(schema, versioned)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {by} LOCATION '{path}'")
+        if partitions:
             self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        self._register_view(schema, table, f"SELECT {', '.join(map(quoted, stored.names))} FROM {name}")
+        for entry in self.spark.sql(f"SHOW TABLES IN {quoted(db)} LIKE '{table.lower()}__*'").collect():
+            if entry.tableName != versioned.lower() and len(entry.tableName) == len(versioned):
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(schema, entry.tableName)}")
 
-    def _partitioned(self, schema: str, table: str) -> bool:
-        v = self.current_version(schema, table)
-        meta = json.loads(fs.read_text(self.spark, f"{self._commits(schema, table)}/{v:0{_WIDTH}d}"))
-        return bool(meta.get("partition_by"))
+    def remove_replaced(self) -> int:
+        """Delete what this object has written and no reader gets any more; returns the number of folders.
+
+        These are versions that later loads replaced and those of stopped
+        loads. Versions from other runs stay. Safe to stop and run again.
+        """
+        removed = 0
+        for (schema, table), paths in self._written.items():
+            current = self.current_path(schema, table)
+            for path in [p for p in paths if p != current]:
+                removed += fs.delete(self.spark, path)
+                paths.remove(path)
+        return removed
 
     # ----- views --------------------------------------------------------------------------
     def create_view(self, schema: str, view: str, select_sql: str) -> None:
@@ -173,7 +205,7 @@ class TableStore:
         self._register_view(schema, view, select_sql)
 
     def _register_view(self, schema: str, view: str, select_sql: str) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(self.catalog_schema(schema))}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.catalog_schema(schema))}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(schema, view)} AS {select_sql}")
 
     def attach(self) -> list[str]:
@@ -185,9 +217,8 @@ class TableStore:
             for table in fs.list_names(self.spark, f"{self.root}/{schema}"):
                 if table.startswith("_"):
                     continue
-                path = self.current_path(schema, table)
-                if path:
-                    self._register_table(schema, table, path)
+                if self.exists(schema, table):
+                    self._register_table(schema, table)
                     registered.append(f"{schema}.{table}")
         for schema in fs.list_names(self.spark, self.root):
             for view_file in fs.list_names(self.spark, f"{self.root}/{schema}/_views"):
@@ -198,36 +229,22 @@ class TableStore:
         return registered
 
     # ----- load metadata ------------------------------------------------------------------
-    def _record_load(self, schema: str, table: str, version: int, rows: int, df_schema: T.StructType) -> None:
-        record = {
-            "schema_name": schema,
-            "table_name": table,
-            "version": version,
-            "row_count": rows,
-            "loaded_at": dt.datetime.now(dt.timezone.utc).isoformat(),
-            "columns": [
-                {"column_name": f.name, "position": i + 1, "data_type": f.dataType.simpleString()}
-                for i, f in enumerate(df_schema.fields)
-            ],
-        }
-        fs.write_text(self.spark, f"{self.root}/_loads/{schema}.{table}.{version:0{_WIDTH}d}.json", json.dumps(record))
-
     def load_metadata(self) -> DataFrame:
-        """Every recorded load: schema, table, version, row count, and one row per column with its type."""
-        schema = (
-            "schema_name string, table_name string, version bigint, row_count bigint, loaded_at string, "
-            "columns array<struct<column_name:string, position:int, data_type:string>>"
+        """The current load of each table: its row count and time, and one row per column with its type."""
+        rows = []
+        for schema in fs.list_names(self.spark, self.root):
+            for table in fs.list_names(self.spark, f"{self.root}/{schema}"):
+                if table.startswith("_") or not self.exists(schema, table):
+                    continue
+                commit = self._commit(schema, table)
+                rows += [
+                    (schema, table, commit["version"], f.name, i + 1, f.dataType.simpleString(), commit["rows"], commit["loaded_at"])
+                    for i, f in enumerate(T.StructType.fromJson(commit["schema"]).fields)
+                ]
+        return self.spark.createDataFrame(
+            rows, "schema_name string, table_name string, version bigint, column_name string, position int, data_type string, "
+            "row_count bigint, loaded_at string",
         )
-        loads = self.spark.read.schema(schema).json(f"{self.root}/_loads")
-        return loads.select(
-            "schema_name", "table_name", "version", "row_count", "loaded_at", F.explode("columns").alias("c")
-        ).select("schema_name", "table_name", "version", "c.column_name", "c.position", "c.data_type", "row_count", "loaded_at")
-
-    def latest_loads(self) -> DataFrame:
-        """Metadata of the current load of each table."""
-        meta = self.load_metadata()
-        latest = meta.groupBy("schema_name", "table_name").agg(F.max("version").alias("_v"))
-        return meta.join(latest, ["schema_name", "table_name"]).where(F.col("version") == F.col("_v")).drop("_v")
 
 
 def align_to(df: DataFrame, stored: T.StructType) -> DataFrame:

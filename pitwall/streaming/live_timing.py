@@ -23,7 +23,7 @@ WINDOW_LAPS = 10
 
 
 def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of raw rows from Parquet files arriving in ``source``."""
+    """A stream of raw rows from Parquet files arriving in ``source``; a micro-batch takes all new files by default."""
     reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -67,21 +67,21 @@ def run_update_stream(result: DataFrame, sink: UpdateLog, checkpoint: str) -> No
     query.awaitTermination()
 
 
-def race_state_job(spark: SparkSession, source: str, sink_path: str, checkpoint: str, files_per_batch: int = 1) -> UpdateLog:
+def race_state_job(spark: SparkSession, source: str, sink_path: str, checkpoint: str, files_per_batch: int | None = None) -> UpdateLog:
     """Process all lap files available in ``source`` into the race-state sink; resumable."""
     sink = UpdateLog(spark, sink_path, RACE_STATE_KEY)
     run_update_stream(race_state(read_stream(spark, source, "lap_times", files_per_batch)), sink, checkpoint)
     return sink
 
 
-def pit_windows_job(spark: SparkSession, source: str, sink_path: str, checkpoint: str, files_per_batch: int = 1) -> UpdateLog:
+def pit_windows_job(spark: SparkSession, source: str, sink_path: str, checkpoint: str, files_per_batch: int | None = None) -> UpdateLog:
     """Process all pit-stop files available in ``source`` into the lap-window sink; resumable."""
     sink = UpdateLog(spark, sink_path, PIT_WINDOW_KEY)
     run_update_stream(pit_windows(read_stream(spark, source, "pit_stops", files_per_batch)), sink, checkpoint)
     return sink
 
 
-def dedup_laps_job(spark: SparkSession, source: str, sink_path: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+def dedup_laps_job(spark: SparkSession, source: str, sink_path: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Append each distinct lap row once to a Parquet table; resumable and exactly once.
 
     The file sink's commit log makes each micro-batch's files visible once,

@@ -52,6 +52,11 @@ GOLDEN_CSV = {
         '3,2,1,2,1,2,1,"1",1,25,56,"1:30:00.000",5400000,2,1,"1:29.250","210.5",1\n'
     ),
     "seasons": 'year,url\n1955,"u/s1"\n2021,"u/s2"\n',
+    "sprint_results": (
+        "resultId,raceId,driverId,constructorId,number,grid,position,positionText,positionOrder,points,laps,time,"
+        "milliseconds,fastestLap,fastestLapTime,statusId\n"
+        '1,2,1,2,1,1,1,"1",1,8,17,"25:38.426",1538426,14,"1:30.013",1\n'
+    ),
     "finish_status": 'statusId,status\n1,"Finished"\n2,"Engine"\n',
 }
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from pitwall.functions import conversion_sql
 from pitwall.plans import laps, quality, seasons, staging, star
 from pitwall.sources.raw import read_raw
 from tests.compare import as_multiset
@@ -41,6 +42,24 @@ def test_staging_validation_counts_bad_values(spark):
     )
     report = quality.validate_staging_casts({"races": races}, ["stg_races"])
     bad = {r.column_name: r.bad_values for r in report.collect()}
-    assert bad["year"] == 1 and bad["round"] == 1 and bad["time"] == 1 and bad["fp1_time"] == 0
+    assert bad["year"] == 1 and bad["round"] == 1 and bad["time"] == 1 and bad["fp1_time"] == 1
     with pytest.raises(Exception, match="cannot convert races"):
         staging.stg_races(races).collect()
+
+
+@pytest.mark.parametrize("source, value, target, expected", [
+    ("string", "14:05:00", "time", True), ("string", "", "time", False), ("string", "9:00", "time", False), ("string", "7", "time", False),
+    ("string", "24:00:00", "time", False), ("string", "14:05:00+05:00", "time", False), ("string", "1d", "double", False),
+    ("string", "1.5e3", "double", True), ("double", 3.7, "int", False), ("double", 3.0, "int", True), ("bigint", 1 << 40, "int", False),
+])
+def test_only_exact_values_convert(spark, source, value, target, expected):
+    df = spark.createDataFrame([(value,)], f"v {source}")
+    assert df.selectExpr(f"{conversion_sql('v', source, target)} IS NOT NULL AS ok").first().ok == expected
+
+
+def test_driver_with_lap_one_only_has_a_trend_row(spark):
+    # Made-up laps: driver 1 stops after lap 1, driver 2 slows by 10 ms a lap.
+    rows = [(1, 1, 1, 90000), *[(1, 2, lap, 80000 + 10 * lap) for lap in (1, 2, 3, 4)]]
+    found = laps.lap_time_trend(spark.createDataFrame(rows, "raceid bigint, driverid bigint, lap bigint, milliseconds bigint"))
+    got = {r.driverid: (r.laps, r.slope_ms_per_lap) for r in found.collect()}
+    assert got[1] == (0, None) and got[2] == (3, pytest.approx(10.0))

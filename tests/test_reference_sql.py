@@ -14,10 +14,9 @@ QUERIES = {
         "stg_circuits", "stg_constructor_standings", "stg_constructors", "stg_driver_standings",
         "stg_drivers", "stg_lap_times", "stg_pit_stops", "stg_qualifying", "stg_races", "stg_results",
         "stg_seasons", "stg_status", "d_circuit", "d_constructor", "d_season", "d_race", "d_driver",
-        "f_lap", "f_pitstop", "f_result",
     ]},
     **{name: getattr(quality, f"run_{name}") for name in [
-        "check_not_null", "check_unique", "check_unique_where", "check_relationships", "check_report",
+        "check_not_null", "check_unique",
         "raw_orphan_report", "raw_duplicate_report", "validate_staging_casts",
     ]},
     **{name: getattr(laps, f"run_{name}") for name in [

@@ -7,18 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.operators.changes import same_rows, snapshot_diff, upsert_by_key
+from pitwall.plans.publishing import merge_by_key
 from pitwall.sources import csv as pcsv
 from pitwall.sources import zipped
 from pitwall.sources.store import TableStore, schema_name
 
 # Made-up rows covering the dialect's corner cases: a doubled quote, a quoted
-# line break, a trailing space, decomposed Unicode, quoted and bare \N, an
-# empty text field and an empty number field.
+# line break, a trailing space, decomposed Unicode, quoted and bare \N, and an
+# empty text field.
 DIALECT = (
     'ID,Name,extra,Score,Day\n'
     '1,"A ""quoted"" name",x,1.5,2020-01-02\n'
     '2,"line\nbreak ",y,\\N,"\\N"\n'
-    '3,,z,,2021-12-31\n'
+    '3,,z,-7,2021-12-31\n'
     '4,"Cafe\u0301",w,2,\\N\n'
 )
 
@@ -36,14 +37,28 @@ def test_csv_dialect(spark, scratch):
     rows = {r.id: r for r in pcsv.csv_scan(spark, path, "id bigint, name string, score double, day date").collect()}
     assert rows[1].name == 'A "quoted" name' and rows[1].score == 1.5
     assert rows[2].name == "line\nbreak " and rows[2].score is None and rows[2].day is None
-    assert rows[3].name == "" and rows[3].score is None
+    assert rows[3].name == "" and rows[3].score == -7.0
     assert rows[4].name == "Cafe\u0301"
 
 
-def test_csv_bad_value_fails(spark, scratch):
-    path = write(scratch, "bad.csv", "id,score\n1,2.5\n2,abc\n")
+@pytest.mark.parametrize("kind, value", [
+    ("double", "abc"), ("double", ""), ("double", "1d"), ("bigint", ""), ("bigint", "3.7"), ("int", "99999999999"),
+    ("date", "2020"), ("date", "2020-02-30"), ("bigint", " 5"),
+])
+def test_csv_value_that_does_not_convert_fails(spark, scratch, kind, value):
+    path = write(scratch, "bad.csv", f'id,score\n1,\\N\n2,"{value}"\n')
     with pytest.raises(Exception, match="score"):
-        pcsv.csv_scan(spark, path, "id bigint, score double").collect()
+        pcsv.csv_scan(spark, path, f"id bigint, score {kind}").collect()
+
+
+def test_csv_files_are_bound_by_their_own_header(spark, scratch):
+    paths = [write(scratch, "a.csv", "id,v\n1,a\n"), write(scratch, "b.csv", "V,extra,ID\nb,x,2\n")]
+    assert sorted(map(tuple, pcsv.csv_scan(spark, paths, "id bigint, v string").collect())) == [(1, "a"), (2, "b")]
+
+
+def test_empty_text_makes_a_column_text(spark, scratch):
+    path = write(scratch, "e.csv", 'a,b\n1,1\n"",2\n')
+    assert [r.data_type for r in pcsv.csv_infer_types(spark, path).orderBy("position").collect()] == ["VARCHAR", "BIGINT"]
 
 
 def test_csv_missing_declared_column_fails(spark, scratch):
@@ -62,25 +77,31 @@ def test_type_inference(spark, scratch):
     assert typed[0].a == 1 and typed[1].c is False and typed[0].h is None
 
 
-def test_zip_members_across_archives(spark, scratch):
-    part1 = write(scratch, "p1.csv", "id,v\n1,a\n2,b\n")
-    part2 = write(scratch, "p2.csv", "v,id\nc,3\n")
-    for i, part in enumerate((part1, part2)):
-        with zipfile.ZipFile(os.path.join(scratch, f"a{i}.zip"), "w") as zf:
-            zf.write(part, "t.csv")
-            zf.writestr("other.csv", "x\n1\n")
-    with pytest.raises(Exception):
-        # The second archive's header order differs, so binding by the first header fails.
-        zipped.zip_csv_scan(spark, os.path.join(scratch, "a*.zip"), "t.csv", "id bigint, v string",
-                            os.path.join(scratch, "landing")).collect()
-    with zipfile.ZipFile(os.path.join(scratch, "b0.zip"), "w") as zf:
-        zf.write(part1, "t.csv")
-    df = zipped.zip_csv_scan(spark, os.path.join(scratch, "b*.zip"), "t.csv", "id bigint, v string",
-                             os.path.join(scratch, "landing2"))
-    assert sorted(r.id for r in df.collect()) == [1, 2]
+def archive(path, members):
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with zipfile.ZipFile(path, "w") as zf:
+        for name, text in members.items():
+            zf.writestr(name, text)
+    return path
+
+
+def test_archives_that_share_a_file_name_both_arrive(spark, scratch):
+    archive(os.path.join(scratch, "d1", "snapshot.zip"), {"t.csv": "id,v\n1,a\n2,b\n", "other.csv": "x\n1\n"})
+    archive(os.path.join(scratch, "d2", "snapshot.zip"), {"t.csv": "v,id\nc,3\n"})
+    found = zipped.zip_csv_scan(spark, os.path.join(scratch, "d*", "*.zip"), "t.csv", "id bigint, v string", os.path.join(scratch, "landing"))
+    assert sorted(map(tuple, found.collect())) == [(1, "a"), (2, "b"), (3, "c")]
     with pytest.raises(FileNotFoundError):
-        zipped.zip_csv_scan(spark, os.path.join(scratch, "b*.zip"), "nope.csv", "id bigint",
-                            os.path.join(scratch, "landing3"))
+        zipped.zip_csv_scan(spark, os.path.join(scratch, "d*", "*.zip"), "other.csv", "x bigint", os.path.join(scratch, "landing2"))
+
+
+def test_large_member_is_cut_between_records(spark, scratch):
+    lines = [f'{i},"line {i}\nwith ""quotes"" and a break"' for i in range(500)]
+    path = archive(os.path.join(scratch, "big.zip"), {"t.csv": "id,v\n" + "\n".join(lines) + "\n", "none.csv": "id,v\n"})
+    landed = zipped.land_members(spark, path, ["t.csv", "none.csv"], os.path.join(scratch, "parts"), part_bytes=1000).collect()
+    assert len([r for r in landed if r.member == "t.csv"]) > 10
+    rows = pcsv.csv_scan(spark, [r.landed for r in landed], "id bigint, v string").collect()
+    assert sorted(r.id for r in rows) == list(range(500))
+    assert {r.v for r in rows} == {f'line {i}\nwith "quotes" and a break' for i in range(500)}
 
 
 def test_store_versions_and_reloads(spark, scratch):
@@ -97,8 +118,36 @@ def test_store_versions_and_reloads(spark, scratch):
     assert dict(twice.dtypes)["id"] == "bigint"
     assert store.read_table("raw", "t", key_column="year", keys=[]).count() == 0
     assert store.read_table("raw", "t", ["id"], "year", [2020]).collect()[0].id == 1
+    assert dict(twice.dtypes)["year"] == "bigint" and twice.columns == ["id", "year", "name"]
+    with pytest.raises(Exception, match="outside the slice"):
+        store.reload_table(new, "raw", "t", "year", [2020])
     store.reload_table(new, "raw", "t")
     assert store.read_table("raw", "t").count() == 1
+    store.reload_table(new.limit(0), "raw", "t")
+    assert store.read_table("raw", "t").count() == 0 and spark.table("raw.t").columns == ["id", "year", "name"]
+
+
+def test_text_partition_keys_and_partitioning_survive(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "wh"), namespace="keys")
+    store.write_table(spark.createDataFrame([(1, "007"), (2, "7")], "id bigint, k string"), "raw", "t", partition_by=["k"])
+    assert sorted(map(tuple, store.read_table("raw", "t").collect())) == [(1, "007"), (2, "7")]
+    assert sorted(map(tuple, spark.table("keys_raw.t").collect())) == [(1, "007"), (2, "7")]
+    merged = merge_by_key(store, "raw", "t", spark.createDataFrame([(2, "08")], "id bigint, k string"), "id")
+    assert sorted(map(tuple, merged.collect())) == [(1, "007"), (2, "08")]
+    assert store.partitioning("raw", "t") == ["k"]
+
+
+def test_replaced_versions_can_be_removed(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "wh"), namespace="old")
+    for n in (3, 5):
+        store.write_table(spark.range(n), "raw", "t")
+    with pytest.raises(Exception):
+        store.write_table(spark.range(2).select(F.raise_error(F.lit("stopped")).cast("bigint").alias("id")), "raw", "t")
+    earlier = TableStore(spark, os.path.join(scratch, "wh"), namespace="old")
+    assert earlier.remove_replaced() == 0
+    assert store.remove_replaced() == 2 and store.remove_replaced() == 0
+    assert store.read_table("raw", "t").count() == 5 and spark.table("old_raw.t").count() == 5
+    assert spark.read.option("recursiveFileLookup", True).parquet(store.table_dir("raw", "t")).count() == 5
 
 
 def test_failed_write_keeps_previous_version(spark, scratch):
@@ -118,7 +167,7 @@ def test_views_survive_a_new_catalog(spark, scratch):
     store.write_table(spark.range(4), "raw", "nums")
     store.create_view("stage", "evens", "SELECT id FROM raw.nums WHERE id % 2 = 0")
     spark.sql("DROP VIEW stage.evens")
-    spark.sql("DROP TABLE raw.nums")
+    spark.sql("DROP VIEW raw.nums")
     registered = TableStore(spark, os.path.join(scratch, "wh")).attach()
     assert {"raw.nums", "stage.evens"} <= set(registered)
     assert spark.table("stage.evens").count() == 2
@@ -129,7 +178,7 @@ def test_views_survive_a_new_catalog(spark, scratch):
 def test_load_metadata_recorded(spark, scratch):
     store = TableStore(spark, os.path.join(scratch, "wh"))
     store.write_table(spark.createDataFrame([(1, "a")], "k bigint, v string"), "raw", "kv")
-    rows = store.latest_loads().collect()
+    rows = store.load_metadata().collect()
     assert [(r.column_name, r.position, r.data_type, r.row_count) for r in sorted(rows, key=lambda r: r.position)] == [
         ("k", 1, "bigint", 1), ("v", 2, "string", 1)]
 

@@ -72,8 +72,7 @@ def _archive(scratch, name, skip=()):
 def test_refresh_from_archive(spark, scratch):
     store = TableStore(spark, os.path.join(scratch, "store"))
     archive = _archive(scratch, "snap")
-    runs = warehouse.refresh_warehouse(store, archive, os.path.join(scratch, "landing"),
-                                       tables=list(warehouse.RAW_TABLES) + ["constructor_results"])
+    runs = warehouse.refresh_warehouse(store, archive, os.path.join(scratch, "landing"))
     assert set(statuses(runs).values()) == {"pass"}
     assert store.read_table("raw", "circuits").first().name == 'Harbour "Ring", East'
 
@@ -115,29 +114,12 @@ def test_stores_side_by_side_stay_apart(spark, scratch):
     assert stores[1].read_table("core", "d_driver").count() == 4
 
 
-def test_undeclared_table_loads_with_detected_types(spark, scratch):
-    # Made-up sprint results with arbitrary columns.
-    folder = os.path.join(scratch, "sprint")
-    os.makedirs(folder)
-    local = os.path.join(folder, "sprint_results.csv")
-    with open(local, "w", encoding="utf-8") as fh:
-        fh.write("resultId,raceId,driverId,points,time\n1,2,1,3,\\N\n2,2,2,1.5,\"00:31:00\"\n")
-    archive = os.path.join(scratch, "sprint.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        zf.write(local, "sprint_results.csv")
-    store = TableStore(spark, os.path.join(scratch, "store"))
-    assert warehouse.ingest_snapshot(store, archive, os.path.join(scratch, "landing"), tables=["sprint_results"]) == {"sprint_results": 2}
-    types = dict(store.read_table("raw", "sprint_results").dtypes)
-    assert types["resultId"] == "bigint" and types["points"] == "double" and types["time"].startswith("interval")
-
-
 def test_command_line_refresh(spark, scratch, capsys):
     from pitwall.__main__ import main
 
     archive = _archive(scratch, "cli")
     store = os.path.join(scratch, "store")
-    tables = list(warehouse.RAW_TABLES) + ["constructor_results"]
-    code = main(["refresh", "--store", store, "--archives", archive, "--landing", os.path.join(scratch, "l"), "--tables", *tables])
+    code = main(["refresh", "--store", store, "--archives", archive, "--landing", os.path.join(scratch, "l")])
     out = capsys.readouterr().out.strip().splitlines()
     assert code == 0 and len(out) == 21 and all("\tpass\t" in line for line in out)
     assert main(["attach", "--store", store]) == 0
