@@ -35,7 +35,7 @@ WORDS = regex.compile(r" ?\p{L}++|'(?:[stmd]|re|ve|ll)| ?\p{N}++| ?[^\s\p{L}\p{N
 #: A white space after another character always starts a new word, so a long text can be cut there.
 CUT = regex.compile(r"(?<=\S)\s")
 SEGMENT_CHARS = 1 << 18
-#: Encodings of words that a process keeps; beyond these it starts afresh.
+#: Encodings of words that are kept within a batch of texts; beyond these it starts afresh.
 KEPT_WORDS = 350_000
 #: Longer words (in bytes) are read with bounded lookahead.
 LONG_WORD = 64
@@ -192,6 +192,7 @@ class Tokenizer:
                 ids = [b"".join(pairs.encode(text)) for text in piece.to_pylist()]
                 bounds = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids]))).astype(np.int32)
                 found.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(ids), np.int32))))
+            pairs.clear()
             return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
 
         @F.arrow_udf("string")

@@ -159,7 +159,9 @@ def language_of(spark: SparkSession, samples: dict[str, str]) -> Callable[[str],
         found = [shared.value.best(piece) for piece in pieces(texts)]
         return pa.concat_arrays(found) if found else pa.array([], pa.struct([("lang", pa.string()), ("score", pa.float64())]))
 
-    return lambda text: F.when(F.col(text).rlike(r"\p{L}"), parse(text)).otherwise(unknown)
+    # Not called deterministic, or Spark would parse texts again for each condition on the result.
+    once = parse.asNondeterministic()
+    return lambda text: F.when(F.col(text).rlike(r"\p{L}"), once(text)).otherwise(unknown)
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, into: str = "language") -> DataFrame:

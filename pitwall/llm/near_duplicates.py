@@ -156,7 +156,9 @@ def _pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) that are estimated to be similar, with the ``estimate``."""
     a, b = (nodes.select(F.col("node").alias(x), F.col("registers").alias(f"registers_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
     found = pairs.join(a, "a").join(b, "b").where("100 * least(n_a, n_b) >= 75 * greatest(n_a, n_b)")
-    return found.select("a", "b", estimate("registers_a", "registers_b", "n_a", "n_b").alias("estimate")).where(F.col("estimate") >= LEAST_ESTIMATE)
+    # Not called deterministic, or Spark would work out the estimate once for the condition and once for the column.
+    once = estimate.asNondeterministic()
+    return found.select("a", "b", once("registers_a", "registers_b", "n_a", "n_b").alias("estimate")).where(F.col("estimate") >= LEAST_ESTIMATE)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ bounded however many long texts a batch holds; a single text is never cut.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -42,14 +43,25 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system, so that a worker which waits for its next task holds little."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def runs(lengths: np.ndarray, limit: int = PIECE_BYTES, rows: int = 1 << 30) -> Iterator[tuple[int, int]]:
-    """First and last row (excluded) of runs of at most ``rows`` rows and ``limit`` bytes; a longer row is a run of its own."""
+    """First and last row (excluded) of runs of at most ``rows`` rows and ``limit`` bytes; a longer row is a run of its own.
+
+    Memory that the work on them has freed is given back after the last one.
+    """
     ends = np.cumsum(lengths)
     row, done = 0, 0
     while row < len(ends):
         stop = min(row + rows, max(row + 1, int(np.searchsorted(ends, done + limit, side="right"))))
         yield row, stop
         row, done = stop, int(ends[stop - 1])
+    give_back_memory()
 
 
 def pieces(column: pa.Array, limit: int = PIECE_BYTES, rows: int = 1 << 30) -> Iterator[pa.Array]:
