@@ -21,13 +21,13 @@ TIME_OF_DAY = "time"
 
 #: The only text that converts to each type. Spark's own casts also take padded, shortened and suffixed forms.
 TEXT_FORMS = {
-    "boolean": "^(?i)(true|false)$",
-    "int": "^[+-]?[0-9]+$",
-    "bigint": "^[+-]?[0-9]+$",
-    "double": "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$",
-    TIME_OF_DAY: "^[0-9]{2}:[0-9]{2}:[0-9]{2}$",
-    "date": "^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
-    "timestamp_ntz": "^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$",
+    "boolean": r"^(?i)(true|false)\z",
+    "int": r"^[+-]?[0-9]+\z",
+    "bigint": r"^[+-]?[0-9]+\z",
+    "double": r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z",
+    TIME_OF_DAY: r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z",
+    "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+    "timestamp_ntz": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?\z",
 }
 
 
@@ -54,7 +54,8 @@ def conversion_sql(src: str, source_type: str, target: str) -> str:
         converted = f"(try_cast(concat('1970-01-01 ', {src}) AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ'1970-01-01 00:00:00')"
     if target == "string":
         return converted
-    exact = f"{src} RLIKE '{TEXT_FORMS[target]}'" if source_type == "string" else f"{converted} = {src}"
+    form = TEXT_FORMS.get(target, "").replace("\\", "\\\\")
+    exact = f"{src} RLIKE '{form}'" if source_type == "string" else f"{converted} = {src}"
     return f"CASE WHEN {exact} THEN {converted} END"
 
 
@@ -121,7 +122,7 @@ def lap_time_to_ms(c: Column | str) -> Column:
     fraction has exactly three digits.
     """
     text = _col(c)
-    pattern = r"^(\d+):([0-5]\d)\.(\d{3})$"
+    pattern = r"^(\d+):([0-5]\d)\.(\d{3})\z"
     ok = text.rlike(pattern)
     minutes = F.regexp_extract(text, pattern, 1).try_cast("bigint")
     seconds = F.regexp_extract(text, pattern, 2).try_cast("bigint")

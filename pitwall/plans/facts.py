@@ -128,3 +128,20 @@ def f_result(
         "constructor_season_position_text",
         "constructor_season_wins",
     )
+
+
+def f_constructor_result(
+    stg_constructor_results: DataFrame, stg_constructor_standings: DataFrame, d_race: DataFrame, d_constructor: DataFrame
+) -> DataFrame:
+    """Each team's points and status in a race with its season standing, keyed by hash of (race_ref, constructor_ref)."""
+    j = lookup_join(stg_constructor_results, stg_constructor_standings, ["raceid", "constructorid"], {
+        "constructor_season_points": "points", "constructor_season_position": "constructor_position",
+        "constructor_season_position_text": "positiontext", "constructor_season_wins": "wins",
+    })
+    j = lookup_join(j, d_race, {"raceid": "race_id"}, {"race_ref": "race_ref", "race_date": "race_date", "circuit_ref": "circuit_ref"})
+    j = lookup_join(j, d_constructor, {"constructorid": "constructor_id"}, {"constructor_ref": "constructor_ref"})
+    return j.select(
+        surrogate_key("race_ref", "constructor_ref").alias("constructor_result_ref"),
+        "race_date", "race_ref", "circuit_ref", "constructor_ref", "constructor_points", F.col("status").alias("constructor_status"),
+        "constructor_season_points", "constructor_season_position", "constructor_season_position_text", "constructor_season_wins",
+    )

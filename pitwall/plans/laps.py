@@ -185,6 +185,56 @@ def qualifying_gap_to_pole(qualifying: DataFrame) -> DataFrame:
     )
 
 
+def qualifying_progression(qualifying: DataFrame) -> DataFrame:
+    """Who advanced from the first and second qualifying session of each race, and the gap to the cut-off.
+
+    One row per qualifier and session with a time in it or in a later one.
+    The cut-off is the slowest time of those who advanced.
+    """
+    q = distinct_by_key(qualifying, qualifying.columns, ("raceid",))
+    q = q.select("qualifyid", "raceid", "driverid", *[lap_time_to_ms(c).alias(c) for c in ("q1", "q2", "q3")])
+    sessions = F.explode(F.array(
+        F.struct(F.lit(1).alias("session"), F.col("q1").alias("session_ms"), F.coalesce("q2", "q3").isNotNull().alias("advanced")),
+        F.struct(F.lit(2).alias("session"), F.col("q2").alias("session_ms"), F.col("q3").isNotNull().alias("advanced")),
+    ))
+    rows = q.select("qualifyid", "raceid", "driverid", sessions.alias("s")).select("qualifyid", "s.session", "raceid", "driverid", "s.session_ms", "s.advanced")
+    cutoff = F.max(F.when(F.col("advanced"), F.col("session_ms"))).over(Window.partitionBy("raceid", "session"))
+    rows = rows.where(F.col("advanced") | F.col("session_ms").isNotNull()).withColumn("cutoff_ms", cutoff)
+    return rows.withColumn("gap_ms", F.col("session_ms") - F.col("cutoff_ms"))
+
+
+def driver_race_summary(raw) -> DataFrame:
+    """One row per driver and race weekend: result, sprint, qualifying, laps and pit stops side by side.
+
+    Each table is summed up per (race, driver) before it is joined, so the
+    rows of one never multiply those of another.
+    """
+    key = ["raceid", "driverid"]
+
+    def once(table: str, *columns: str) -> DataFrame:
+        return distinct_by_key(raw[table], raw[table].columns, ("raceid",)).select(*key, *columns)
+
+    races = raw["races"].select("raceid", F.col("year").alias("season"))
+    entries = raw["results"].groupBy(*key).agg(
+        F.count(F.lit(1)).alias("entries"), F.min("position").alias("best_position"), F.sum("points").alias("points")
+    )
+    parts = (
+        raw["sprint_results"].groupBy(*key).agg(F.sum("points").alias("sprint_points")),
+        once("qualifying", "position").groupBy(*key).agg(F.min("position").alias("qualifying_position")),
+        once("lap_times", "milliseconds").groupBy(*key).agg(
+            F.count(F.lit(1)).alias("laps_timed"), F.sum("milliseconds").alias("race_ms"), F.min("milliseconds").alias("best_lap_ms")
+        ),
+        once("pit_stops", "milliseconds").groupBy(*key).agg(F.count(F.lit(1)).alias("stops"), F.sum("milliseconds").alias("pit_ms")),
+    )
+    found = entries.join(races, "raceid")
+    for part in parts:
+        found = found.join(part, key, "left")
+    return found.select(
+        *key, "season", "entries", "best_position", "points", F.coalesce("sprint_points", F.lit(0.0)).alias("sprint_points"), "qualifying_position",
+        F.coalesce("laps_timed", F.lit(0)).alias("laps_timed"), "race_ms", "best_lap_ms", F.coalesce("stops", F.lit(0)).alias("stops"), "pit_ms",
+    )
+
+
 def approx_lap_quantiles(lap_times: DataFrame, races: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per circuit id: distinct lap rows and approximate median and 90th percentile lap time.
 
@@ -303,3 +353,13 @@ def run_circuit_overtaking_index(spark: SparkSession, folder: str) -> DataFrame:
     """Overtaking index per circuit over a folder of raw tables."""
     raw = read_raw(spark, folder)
     return circuit_overtaking_index(raw["lap_times"], raw["races"])
+
+
+def run_qualifying_progression(spark: SparkSession, folder: str) -> DataFrame:
+    """Progression through the qualifying sessions over a folder of raw tables."""
+    return qualifying_progression(read_raw(spark, folder)["qualifying"])
+
+
+def run_driver_race_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Race weekends of every driver over a folder of raw tables."""
+    return driver_race_summary(read_raw(spark, folder))

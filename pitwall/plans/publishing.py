@@ -90,3 +90,9 @@ def merge_by_key(store: TableStore, schema: str, table: str, batch: DataFrame, k
     store.write_table(upsert_by_key(store.read_table(schema, table), batch, key), schema, table,
                       store.partitioning(schema, table))
     return store.read_table(schema, table)
+
+
+def run_f_constructor_result(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the constructor result fact as a core table, and read it back."""
+    store = fresh_store(spark, "f_constructor_result")
+    return create_table(store, StarSchema.from_folder(spark, folder).f_constructor_result, "core", "f_constructor_result")

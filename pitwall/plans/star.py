@@ -93,6 +93,15 @@ class StarSchema:
             "f_pitstop", lambda: facts.f_pitstop(self.staged("stg_pit_stops"), self.d_race, self.d_driver)
         )
 
+    @property
+    def f_constructor_result(self) -> DataFrame:
+        return self._core(
+            "f_constructor_result",
+            lambda: facts.f_constructor_result(
+                self.staged("stg_constructor_results"), self.staged("stg_constructor_standings"), self.d_race, self.d_constructor
+            ),
+        )
+
     @property
     def f_result(self) -> DataFrame:
         return self._core(

@@ -49,7 +49,7 @@ def test_staging_validation_counts_bad_values(spark):
 
 @pytest.mark.parametrize("source, value, target, expected", [
     ("string", "14:05:00", "time", True), ("string", "", "time", False), ("string", "9:00", "time", False), ("string", "7", "time", False),
-    ("string", "24:00:00", "time", False), ("string", "14:05:00+05:00", "time", False), ("string", "1d", "double", False),
+    ("string", "24:00:00", "time", False), ("string", "14:05:00+05:00", "time", False), ("string", "1d", "double", False), ("string", "5\n", "bigint", False),
     ("string", "1.5e3", "double", True), ("double", 3.7, "int", False), ("double", 3.0, "int", True), ("bigint", 1 << 40, "int", False),
 ])
 def test_only_exact_values_convert(spark, source, value, target, expected):

@@ -22,7 +22,7 @@ QUERIES = {
     **{name: getattr(laps, f"run_{name}") for name in [
         "fastest_lap_per_race", "circuit_lap_record", "lap_delta_previous", "lap_gap_to_leader",
         "lap_time_trend", "pit_stints", "pitstop_summary_per_race", "qualifying_gap_to_pole",
-        "pit_stop_time_loss", "circuit_overtaking_index",
+        "pit_stop_time_loss", "circuit_overtaking_index", "qualifying_progression", "driver_race_summary",
     ]},
     **{name: getattr(seasons, f"run_{name}") for name in [
         "driver_season_summary", "season_driver_ranking", "constructor_season_summary",

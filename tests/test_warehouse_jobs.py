@@ -1,5 +1,6 @@
 """Warehouse jobs on the golden snapshot: build, check, skip, keep previous tables, ingest from ZIP."""
 
+import hashlib
 import os
 import zipfile
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.plans import warehouse
+from pitwall.plans.star import StarSchema
 from pitwall.sources.store import TableStore
 from tests.golden import GOLDEN_MEMBERS, add_rows, golden_raw, write_golden
 
@@ -124,3 +126,11 @@ def test_command_line_refresh(spark, scratch, capsys):
     assert code == 0 and len(out) == 21 and all("\tpass\t" in line for line in out)
     assert main(["attach", "--store", store]) == 0
     assert spark.table("core.f_result").count() == 3
+
+
+def test_constructor_result_fact(spark, scratch):
+    raw = golden_raw(spark, os.path.join(scratch, "csv"), add_rows("constructor_results", "2,2,2,40,\\N", "3,9,2,1,D"))
+    rows = sorted(StarSchema(raw).f_constructor_result.collect(), key=lambda r: r.constructor_points)
+    assert [(r.race_ref, r.constructor_ref, r.constructor_status, r.constructor_season_points, r.constructor_season_wins) for r in rows] == [
+        (None, "zephyr", "D", None, None), ("1955-1", "comet", None, None, None), ("2021-1", "zephyr", None, 40.0, 1)]
+    assert rows[2].constructor_result_ref == hashlib.md5(b"2021-1-zephyr").hexdigest()
