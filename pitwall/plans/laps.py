@@ -29,30 +29,23 @@ def distinct_laps(lap_times: DataFrame, cluster=("raceid", "driverid")) -> DataF
 def fastest_lap_per_race(lap_times: DataFrame) -> DataFrame:
     """Every (race, driver, lap) whose time equals the race's fastest lap.
 
-    The per-race minimum is a partial aggregate (one row per race), joined
-    back on (race, time); only the matching rows are deduplicated, so the
-    full lap table is never shuffled.
+    Laps are ranked by time within their race. As only the first rank is
+    kept, Spark drops slower laps in each task before the shuffle.
     """
-    laps = lap_times.select("raceid", "driverid", "lap", "milliseconds")
-    best = laps.groupBy("raceid").agg(F.min("milliseconds").alias("_best"))
-    best = best.withColumnRenamed("raceid", "_raceid")
-    hits = laps.join(
-        best, (laps.raceid == best._raceid) & (laps.milliseconds == best._best), "inner"
-    )
-    return hits.select("raceid", "driverid", "lap", "milliseconds").dropDuplicates(list(LAP_KEY))
+    laps = lap_times.select("raceid", "driverid", "lap", "milliseconds").where(F.col("milliseconds").isNotNull())
+    place = F.rank().over(Window.partitionBy("raceid").orderBy("milliseconds"))
+    return laps.withColumn("_place", place).where(F.col("_place") == 1).drop("_place").dropDuplicates(list(LAP_KEY))
 
 
 def circuit_lap_record(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     """Per circuit id: best lap time and the first lap row that set it.
 
     Ties on time go to the earliest race date, then smallest race id,
-    driver id and lap. The minimum of a struct ordered that way is an
-    associative aggregate, so each task pre-aggregates before the shuffle
-    even though a circuit's group grows with the data. Repeated rows cannot
-    change a minimum, so no deduplication is needed.
+    driver id and lap. A record is the fastest lap of its race, so only
+    those are compared.
     """
     r = races.select(F.col("raceid").alias("_raceid"), "circuitid", F.col("date").alias("race_date"))
-    laps = lap_times.where(F.col("milliseconds").isNotNull()).select("raceid", "driverid", "lap", "milliseconds")
+    laps = fastest_lap_per_race(lap_times)
     j = laps.join(r, laps.raceid == r._raceid, "inner")
     best = j.groupBy("circuitid").agg(
         F.min(F.struct("milliseconds", "race_date", "raceid", "driverid", "lap")).alias("b")

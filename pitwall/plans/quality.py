@@ -145,28 +145,17 @@ def raw_duplicate_report(raw, tables=RAW_TABLES) -> DataFrame:
     for name in tables:
         df = raw[name]
         key = list(RAW_NATURAL_KEYS.get(name, (df.columns[0],)))
-        counts = (
-            df.groupBy(*df.columns)
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .agg(F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
-            .select(F.lit(name).alias("table_name"), "row_count", "distinct_rows",
-                    F.lit(None).cast("bigint").alias("repeated_keys"))
-        )
-        keyed = (
-            df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key]))
-            .groupBy(*key)
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .agg(F.count_if(F.col("_n") > 1).alias("repeated_keys"))
-            .select(F.lit(name).alias("table_name"), F.lit(None).cast("bigint").alias("row_count"),
-                    F.lit(None).cast("bigint").alias("distinct_rows"), "repeated_keys")
+        keyed = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
+        parts.append(
+            df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows"))
+            .groupBy(*key).agg(F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+            .agg(
+                F.coalesce(F.sum("_rows"), F.lit(0)).alias("row_count"), F.coalesce(F.sum("_distinct"), F.lit(0)).alias("distinct_rows"),
+                F.count_if(keyed & (F.col("_rows") > 1)).alias("repeated_keys"),
+            )
+            .select(F.lit(name).alias("table_name"), "row_count", "distinct_rows", "repeated_keys")
         )
-        parts.extend([counts, keyed])
-    # Each table contributes two one-row partial reports; fold them per table.
-    return reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(
-        F.coalesce(F.max("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
-        F.coalesce(F.max("distinct_rows"), F.lit(0)).cast("bigint").alias("distinct_rows"),
-        F.coalesce(F.max("repeated_keys"), F.lit(0)).cast("bigint").alias("repeated_keys"),
-    )
+    return reduce(DataFrame.unionByName, parts)
 
 
 STAGED_RAW_MODELS = tuple(m for m in staging.STAGING_MODELS if staging.STAGING[m][0] in RAW_TABLES)
