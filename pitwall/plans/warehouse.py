@@ -134,8 +134,8 @@ def _staging_inputs(model: str) -> list[str]:
 
 def build_core_tables(store: TableStore, run_checks: bool, stage_schema: str = STAGE_SCHEMA,
                       core_schema: str = CORE_SCHEMA, upstream: dict[str, str] | None = None,
-                      threads: int = 4) -> list[ModelRun]:
-    """Write the core tables wave by wave; check each after writing unless ``run_checks`` is False."""
+                      threads: int = 4, models=CORE_TABLES) -> list[ModelRun]:
+    """Write the core tables in ``models`` wave by wave; check each after writing unless ``run_checks`` is False."""
     status = dict(upstream or {})
     runs: dict[str, ModelRun] = {}
     for wave in CORE_WAVES:
@@ -152,10 +152,10 @@ def build_core_tables(store: TableStore, run_checks: bool, stage_schema: str = S
             failed = check_table(store, name, core_schema).where(~F.col("passed")).count()
             return ModelRun(name, "table", "fail" if failed else "pass", rows)
 
-        for run in _parallel(one, wave, threads):
+        for run in _parallel(one, [name for name in wave if name in models], threads):
             runs[run.model] = run
             status[run.model] = run.status
-    return [runs[n] for n in CORE_TABLES]
+    return [runs[n] for n in CORE_TABLES if n in runs]
 
 
 def build_warehouse(store: TableStore, run_checks: bool = True, raw_schema: str = RAW_SCHEMA,
@@ -212,6 +212,36 @@ def ingest_snapshot(store: TableStore, archives, landing: str, tables=None, raw_
     return counts
 
 
+def dependents(tables) -> list[str]:
+    """The staging views and core tables that read one of the raw ``tables``, directly or through others."""
+    found = [model for model in staging.STAGING_MODELS if staging.STAGING[model][0] in tables]
+    for name in (name for wave in CORE_WAVES for name in wave):
+        if any(model in found for model in (*_staging_inputs(name), *CORE_DEPENDENCIES[name])):
+            found.append(name)
+    return found
+
+
+def refresh_selected(store: TableStore, archives, landing: str, tables, run_checks: bool = True, threads: int = 4,
+                     multiline: bool = True) -> list[ModelRun]:
+    """Load the chosen raw tables, then rebuild and check only the views and core tables that depend on them."""
+    ingest_snapshot(store, archives, landing, tables, threads=threads, multiline=multiline)
+    models = dependents(tables)
+    views = publish_staging_views(store, models=[m for m in models if m in staging.STAGING], threads=threads)
+    upstream = {v.model: v.status for v in views}
+    return views + build_core_tables(store, run_checks, upstream=upstream, threads=threads, models=models)
+
+
+def report_selected(store: TableStore, runs: list[ModelRun]) -> DataFrame:
+    """Every view and core table with whether it was selected, how its rebuild went, and the rows it holds now."""
+    done = {run.model: run for run in runs}
+    rows = []
+    for model in (*staging.STAGING_MODELS, *CORE_TABLES):
+        view = model in staging.STAGING
+        held = store.spark.table(store.catalog_name(STAGE_SCHEMA if view else CORE_SCHEMA, model)).count()
+        rows.append((model, "view" if view else "table", model in done, done[model].status if model in done else None, held))
+    return store.spark.createDataFrame(rows, "model string, kind string, selected boolean, status string, row_count bigint")
+
+
 def refresh_warehouse(store: TableStore, archives, landing: str, tables=None, run_checks: bool = True,
                       threads: int = 4, multiline: bool = True) -> list[ModelRun]:
     """Daily full refresh: load the snapshot's raw tables, then rebuild and check everything downstream."""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.plans import warehouse
-from pitwall.plans.star import StarSchema
+from pitwall.plans.star import CORE_TABLES, StarSchema
 from pitwall.sources.store import TableStore
 from tests.golden import GOLDEN_MEMBERS, add_rows, golden_raw, write_golden
 
@@ -134,3 +134,15 @@ def test_constructor_result_fact(spark, scratch):
     assert [(r.race_ref, r.constructor_ref, r.constructor_status, r.constructor_season_points, r.constructor_season_wins) for r in rows] == [
         (None, "zephyr", "D", None, None), ("1955-1", "comet", None, None, None), ("2021-1", "zephyr", None, 40.0, 1)]
     assert rows[2].constructor_result_ref == hashlib.md5(b"2021-1-zephyr").hexdigest()
+
+
+def test_only_dependents_of_loaded_tables_are_rebuilt(spark, scratch):
+    store = loaded_store(spark, scratch)
+    warehouse.build_warehouse(store)
+    versions = {t: store.current_version("core", t) for t in CORE_TABLES}
+    runs = warehouse.refresh_selected(store, _archive(scratch, "snap"), os.path.join(scratch, "landing"), ["pit_stops"])
+    assert statuses(runs) == {"stg_pit_stops": "pass", "f_pitstop": "pass"}
+    assert {t for t in CORE_TABLES if store.current_version("core", t) != versions[t]} == {"f_pitstop"}
+    assert warehouse.dependents(["drivers"]) == ["stg_drivers", "d_driver", "f_lap", "f_pitstop", "f_result"]
+    rows = {r.model: r for r in warehouse.report_selected(store, runs).collect()}
+    assert len(rows) == 21 and rows["f_lap"].status is None and rows["f_lap"].row_count == 2 and rows["f_pitstop"].selected
