@@ -35,8 +35,8 @@ WORDS = regex.compile(r" ?\p{L}++|'(?:[stmd]|re|ve|ll)| ?\p{N}++| ?[^\s\p{L}\p{N
 #: A white space after another character always starts a new word, so a long text can be cut there.
 CUT = regex.compile(r"(?<=\S)\s")
 SEGMENT_CHARS = 1 << 18
-#: Encodings of words that are kept within a batch of texts; beyond these it starts afresh.
-KEPT_WORDS = 350_000
+#: Encodings of words that a process keeps; beyond these it starts afresh.
+KEPT_WORDS = 600_000
 #: Longer words (in bytes) are read with bounded lookahead.
 LONG_WORD = 64
 VOCABULARY = "byte_bpe_50k.json"
@@ -178,10 +178,11 @@ class BytePairs(dict):
 class Tokenizer:
     """Column functions for one vocabulary file: ``encode`` (text to array<int>) and ``decode`` (array<int> to text).
 
-    ``path`` is read by the Spark driver only. A null text gives no tokens, no tokens give an empty text.
+    ``path`` is read by the Spark driver only. With ``keep``, workers keep the encodings of words from one batch of texts
+    to the next, which is faster and takes about 120 MB of each. A null text gives no tokens, no tokens give an empty text.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, keep: bool = False) -> None:
         with open(path, encoding="utf-8") as file:
             shared = spark.sparkContext.broadcast(BytePairs(file.read()))
 
@@ -192,7 +193,8 @@ class Tokenizer:
                 ids = [b"".join(pairs.encode(text)) for text in piece.to_pylist()]
                 bounds = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids]))).astype(np.int32)
                 found.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(ids), np.int32))))
-            pairs.clear()
+            if not keep:
+                pairs.clear()
             return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
 
         @F.arrow_udf("string")
@@ -217,7 +219,7 @@ def decode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 def token_digests(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Tokens of every document and the text they decode to, as digests: ``doc_id, n_tokens, ids_sha256, decoded_sha256``."""
-    tokenizer = Tokenizer(spark, path)
+    tokenizer = Tokenizer(spark, path, keep=True)
     found = decode_documents(encode_documents(docs.select("doc_id", "text"), tokenizer), tokenizer)
     return found.select(
         "doc_id", F.size("tokens").cast("bigint").alias("n_tokens"),
