@@ -51,14 +51,37 @@ def passes_mod_97(found: Column) -> Column:
     ) == 1
 
 
+#: Characters of a bank account number, spaces aside, by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban() -> str:
+    """Account numbers that end where their country's do; those of a country without a known length end with the run."""
+    known = [(codes.replace(" ", "|"), length - 4) for length, codes in IBAN_LENGTHS.items()]
+    ends = [rf"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]){{{rest}}}" for codes, rest in known]
+    other = rf"(?!{'|'.join(codes for codes, _ in known)})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{11,30}}+"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=((?:{'|'.join([*ends, other])})(?![A-Za-z0-9])))[A-Z]"
+
+
 class Kind(NamedTuple):
-    """``pattern`` proposes, ``confirms`` decides; ``needs`` is a cheap condition on texts that can match at all."""
+    """``pattern`` proposes, ``confirms`` decides; ``needs`` is a cheap condition on texts that can match at all.
+
+    A pattern with a group proposes the group, which may reach beyond the match: what is refused then hides no span
+    that begins inside it.
+    """
 
     name: str
     pattern: str
     confirms: Callable[[Column], Column]
     context: str
     needs: Callable[[Column], Column]
+    group: int = 0
 
 
 KINDS = (
@@ -70,14 +93,14 @@ KINDS = (
          "card|visa|credit|debit|pay", lambda text: text.rlike(r"[0-9](?:[ -]?[0-9]){12}")),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _digit_count(9, 15),
          "phone|tel|call|mobile|fax", lambda text: text.contains("+")),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", passes_mod_97,
-         "iban|account|bank", lambda text: text.rlike("[A-Z]{2}[0-9]{2}[ A-Z0-9]{11}")),
+    Kind("iban", _iban(), passes_mod_97,
+         "iban|account|bank", lambda text: text.rlike("[A-Z]{2}[0-9]{2}[ A-Z0-9]{11}"), group=1),
 )
 
 
 def _spans_of(kind: Kind, text: Column) -> Column:
     """Confirmed spans of one kind. The pieces between matches tell where each match stands, in characters."""
-    found, between = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), F.split(text, kind.pattern, -1)
+    found, between = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(kind.group)), F.split(text, kind.pattern, -1)
     none = F.array().cast(_SPANS)
 
     def add(so_far: Column, match: Column) -> Column:
@@ -85,10 +108,15 @@ def _spans_of(kind: Kind, text: Column) -> Column:
         end = start + F.length(match["found"])
         named = F.lower(F.right(match["before"], F.lit(CONTEXT_CHARS))).rlike(kind.context)
         span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), F.when(named, CONFIRMED + NAMED).otherwise(CONFIRMED).alias("score"))
-        return F.struct(end.alias("at"), F.when(kind.confirms(match["found"]), F.array_append(so_far["spans"], span)).otherwise(so_far["spans"]).alias("spans"))
+        taken = F.when(start >= so_far["free"], kind.confirms(match["found"])).otherwise(False)
+        return F.struct(
+            (start + 1 if kind.group else end).alias("at"), F.when(taken, end).otherwise(so_far["free"]).alias("free"),
+            F.when(taken, F.array_append(so_far["spans"], span)).otherwise(so_far["spans"]).alias("spans"),
+        )
 
     pairs = F.zip_with(found, F.slice(between, F.lit(1), F.size(found)), lambda f, b: F.struct(f.alias("found"), b.alias("before")))
-    walked = F.aggregate(pairs, F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans")), add, lambda done: done["spans"])
+    zero = F.lit(0).cast("bigint")
+    walked = F.aggregate(pairs, F.struct(zero.alias("at"), zero.alias("free"), none.alias("spans")), add, lambda done: done["spans"])
     return F.when(kind.needs(text), walked).otherwise(none)
 
 
@@ -108,9 +136,12 @@ def redact_personal_data(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS) -> Da
     Kinds are replaced in turn, so where spans overlap the first kind wins. Other text, and null, stays as it is.
     """
     for kind in kinds:
-        found, between = F.regexp_extract_all("text", F.lit(kind.pattern), F.lit(0)), F.split("text", kind.pattern, -1)
-        cleaned = F.transform(found, _replace(kind))
-        joined = F.array_join(F.zip_with(between, cleaned, lambda b, c: F.concat(b, F.coalesce(c, F.lit("")))), "")
+        found, between = F.regexp_extract_all("text", F.lit(kind.pattern), F.lit(kind.group)), F.split("text", kind.pattern, -1)
+        if kind.group:
+            joined = _replace_reaching(kind, found, between)
+        else:
+            cleaned = F.transform(found, _replace(kind))
+            joined = F.array_join(F.zip_with(between, cleaned, lambda b, c: F.concat(b, F.coalesce(c, F.lit("")))), "")
         docs = docs.withColumn("text", F.when(kind.needs(F.col("text")), joined).otherwise(F.col("text")))
     return docs
 
@@ -119,6 +150,26 @@ def _replace(kind: Kind) -> Callable[[Column], Column]:
     return lambda found: F.when(kind.confirms(found), f"[{kind.name.upper()}]").otherwise(found)
 
 
+def _replace_reaching(kind: Kind, found: Column, between: Column) -> Column:
+    """The text with confirmed spans replaced where only a span's first character parts the pieces ``between``.
+
+    ``over`` counts the characters of the last replaced span that are still to be left out.
+    """
+
+    def add(so_far: Column, match: Column) -> Column:
+        over = F.greatest(F.lit(0), so_far["over"] - F.length(match["before"]))
+        taken = F.when(over == 0, kind.confirms(match["found"])).otherwise(False)
+        put = F.when(taken, f"[{kind.name.upper()}]").when(over == 0, F.left(match["found"], F.lit(1))).otherwise("")
+        part = F.concat(F.substr(match["before"], so_far["over"] + 1), put)
+        left = F.when(taken, F.length(match["found"]) - 1).otherwise(F.greatest(F.lit(0), over - 1))
+        return F.struct(F.array_append(so_far["parts"], part).alias("parts"), left.alias("over"))
+
+    # The last piece has no match after it; an empty one stands in, which puts nothing.
+    pairs = F.zip_with(found, between, lambda f, b: F.struct(F.coalesce(f, F.lit("")).alias("found"), b.alias("before")))
+    start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("over"))
+    return F.aggregate(pairs, start, add, lambda done: F.array_join(done["parts"], ""))
+
+
 def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts of four kinds, a digest of their places, and all ``spans``.
 

@@ -3,7 +3,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.llm.personal_data import find_personal_data, passes_luhn, passes_mod_97, redact_personal_data
+from pitwall.llm.personal_data import KINDS, find_personal_data, passes_luhn, passes_mod_97, redact_personal_data
 from tests.llm.corpora import ODD, documents
 
 # Made-up addresses and numbers; the card numbers are public test numbers.
@@ -48,6 +48,27 @@ def test_redaction_replaces_spans_only(spark):
     assert [r.text for r in rows[5:]] == ODD
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Made-up texts; the account numbers are the published examples of their countries.
+    de, gb, no = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"
+    texts = {
+        f"{de} BIC COBADEFFXXX": "[IBAN] BIC COBADEFFXXX", f"to {de.replace(' ', '')} Thanks": "to [IBAN] Thanks", f"{de} OK": "[IBAN] OK",
+        f"{de} {gb} {no} 12": "[IBAN] [IBAN] [IBAN] 12", f"é😀 BE12 3456 {de}, {no}": "é😀 BE12 3456 [IBAN], [IBAN]",
+        f"XY12 3456 {gb} A": "XY12 3456 [IBAN] A", f"{de[:-1]}1 {de}9 x{de}": f"{de[:-1]}1 {de}9 x{de}",
+        # The end of this number would be one of its own.
+        f"MT59 MALT 0110 0123 {no} {de}": "[IBAN] [IBAN]",
+    }
+    docs = documents(spark, list(texts))
+    iban = tuple(kind for kind in KINDS if kind.name == "iban")
+    redacted = [r.text for r in redact_personal_data(docs, iban).orderBy("doc_id").collect()]
+    assert redacted == list(texts.values())
+    for row, clean in zip(find_personal_data(docs, iban).orderBy("doc_id").collect(), redacted):
+        text = row.text
+        for span in reversed(row.personal_data):
+            text = text[: span.start] + "[IBAN]" + text[span.end :]
+        assert text == clean
+
+
 @pytest.mark.parametrize("check, good, bad", [(passes_luhn, "4242 4242 4242 4242", "4242 4242 4242 4241"), (passes_mod_97, "GB82 WEST 1234 5698 7654 32", "GB82 WEST 1234 5698 7654 33")])
 def test_checksums(spark, check, good, bad):
     row = spark.range(1).select(check(F.lit(good)).alias("good"), check(F.lit(bad)).alias("bad")).first()
