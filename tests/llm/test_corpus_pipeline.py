@@ -23,6 +23,12 @@ def test_stages_take_effect_and_keep_clean_documents(spark, scratch):
     assert {r.doc_id for r in tokens.collect()} == set(left) and tokens.where(~F.col("decodes") | (F.col("n_tokens") != F.size("tokens"))).isEmpty()
 
 
+def test_documents_without_any_language_label_are_kept(spark):
+    docs = documents(spark, [prose("en", 60, 1), prose("de", 60, 2), *ODD], source="s", n_chars=0).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_language(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == [0, 1, 6, 7, 8, 9] and {r.lang for r in kept} == {None}
+
+
 def test_empty_corpus(spark, scratch):
     spark.createDataFrame([(1, "some text")], "item_id bigint, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
     stage = documents(spark, [], lang="en", source="s", n_chars=0)
