@@ -30,18 +30,23 @@ _SCHEMA = "lang string, score double"
 def sample_texts(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = PIECE_CHARS) -> dict[str, str]:
     """A bounded sample of text for each language of ``labelled`` (text, lang): at most ``texts`` pieces of ``chars``.
 
-    Texts are chosen by the hash of their content, so copies count once and every run chooses the same. Rows
-    without text or language, and pieces without letters, are left out.
+    A piece starts anywhere in its text, so that openings which many texts share do not stand for the language. Places
+    and pieces are chosen by hashes, so equal pieces count once and every run chooses the same. Rows without letters or
+    language are left out; where a piece has no letter, the one from the text's first letter on takes its place.
     """
     labelled = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.lit(1), F.length("text") - chars + 1)).cast("int") + 1
+    piece = F.substr("text", start, F.lit(chars))
+    lettered = F.regexp_extract("text", rf"(?s)\p{{L}}.{{0,{chars - 1}}}", 0)
+    labelled = labelled.select("lang", F.when(piece.rlike(r"\p{L}"), piece).otherwise(lettered).alias("piece"))
+    place = F.pmod(F.xxhash64("piece"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("piece")).alias("n")).collect()
     if not sizes:
         return {}
     share = F.coalesce(*[F.when(F.col("lang") == r["lang"], F.lit(3.0 * texts / max(r["n"], 1))) for r in sizes])
     chosen = (
         labelled.where(place < share)
-        .select("lang", place.alias("place"), F.substring("text", 1, chars).alias("piece"))
+        .select("lang", place.alias("place"), "piece")
         .distinct()
         .collect()
     )

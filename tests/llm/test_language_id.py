@@ -1,7 +1,7 @@
 import numpy as np
 import pyarrow as pa
 
-from pitwall.llm.language_id import CrossParser, identify_languages, suffix_automaton
+from pitwall.llm.language_id import CrossParser, identify_languages, sample_texts, suffix_automaton
 from tests.llm.corpora import ODD, SYLLABLES, documents, prose
 
 
@@ -43,6 +43,19 @@ def test_languages_of_unseen_texts(spark):
     assert [r.language.lang == "und" for r in rows[30:]] == [True] * 4 + [False] * 4
 
 
+def test_shared_openings_do_not_stand_for_a_language(spark):
+    opening = {"de": prose("en", 80, 1), "es": "0123456789 " * 40, "en": ""}
+    labelled = spark.createDataFrame([(opening[lang] + prose(lang, 600, i), lang) for lang in SYLLABLES for i in range(40)], "text string, lang string")
+    texts = [prose(lang, 30, 100 + i) for lang in SYLLABLES for i in range(10)]
+    rows = identify_languages(documents(spark, texts), labelled).orderBy("doc_id").collect()
+    assert [r.language.lang for r in rows] == [lang for lang in SYLLABLES for _ in range(10)]
+
+
+def test_sampled_pieces_differ_and_have_letters(spark):
+    rows = [("same words", "en")] * 5 + [("1" * 5000 + "word" + "2" * 5000, "de")]
+    assert sample_texts(spark.createDataFrame(rows, "text string, lang string")) == {"en": "same words", "de": "word" + "2" * 296}
+
+
 def test_nothing_learned_or_nothing_to_do(spark):
     none = spark.createDataFrame([], "text string, lang string")
     assert {r.language.lang for r in identify_languages(documents(spark, ["some text"]), none).collect()} == {"und"}
