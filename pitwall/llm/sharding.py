@@ -36,40 +36,44 @@ def _directory(sizes: DataFrame, most: int, done: int, bits: int) -> DataFrame:
     return depths.join(fits, ["depth", "prefix"]).groupBy("leaf").agg(F.min("depth").alias("depth"))
 
 
-def assign_shards(docs: DataFrame, most_bytes: int = SHARD_BYTES) -> DataFrame:
-    """``doc_id, n_bytes, shard, shard_bytes`` for every row of ``docs`` (doc_id, text).
+def assign_shards(docs: DataFrame, most_bytes: int = SHARD_BYTES, key: str = "doc_id") -> DataFrame:
+    """``doc_id, n_bytes, shard, shard_bytes`` for every row of ``docs`` (doc_id, text); ``key`` is given in place of the id.
 
     ``shard`` is the prefix in binary digits (``all`` where one shard holds everything). A text larger than the limit
     has a shard of its own. Rows equal in id and text have equal hashes; if together they exceed the limit, they are
     numbered and divided into shards with that number after the prefix. A null text has no bytes.
     """
     own = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
-    rest = cut_lineage(docs.select("doc_id", own.alias("n_bytes"), F.xxhash64("doc_id", "text").alias("_hash")), "sizes")
+    rest = cut_lineage(docs.select(key, own.alias("n_bytes"), F.xxhash64("doc_id", "text").alias("_hash")), "sizes")
     total = rest.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
     done, bits, placed = 0, min(HASH_BITS - 1, SPARE_BITS + max(0, math.ceil(math.log2(max(1, total / most_bytes))))), []
     while True:
         found = rest.withColumn("leaf", _prefix(bits)).join(_directory(rest, most_bytes, done, bits), "leaf", "left")
         digits = F.lpad(F.conv(F.expr(f"shiftrightunsigned(leaf, {bits} - depth)").cast("string"), 10, 2), F.col("depth"), "0")
         name = F.when(F.col("depth") == 0, "all").otherwise(digits)
-        placed.append(found.where("depth is not null").select("doc_id", "n_bytes", name.alias("shard")))
-        rest = cut_lineage(found.where("depth is null").select("doc_id", "n_bytes", "_hash"), "oversized")
+        placed.append(found.where("depth is not null").select(key, "n_bytes", name.alias("shard")))
+        rest = cut_lineage(found.where("depth is null").select(key, "n_bytes", "_hash"), "oversized")
         if bits == HASH_BITS or rest.isEmpty():
             break
         done, bits = bits + 1, min(HASH_BITS, bits + 8)
-    nth = F.row_number().over(Window.partitionBy("_hash").orderBy("doc_id")) - 1
+    nth = F.row_number().over(Window.partitionBy("_hash").orderBy(key)) - 1
     page = F.floor(nth / F.greatest(F.lit(1), F.floor(most_bytes / F.greatest(F.lit(1), F.col("n_bytes")))))
     full = F.lpad(F.conv(F.hex("_hash"), 16, 2), HASH_BITS, "0")
-    placed.append(rest.select("doc_id", "n_bytes", F.concat_ws("-", full, page.cast("string")).alias("shard")))
+    placed.append(rest.select(key, "n_bytes", F.concat_ws("-", full, page.cast("string")).alias("shard")))
     shards = placed[0]
     for more in placed[1:]:
         shards = shards.union(more)
-    return shards.join(shards.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes")), "shard").select("doc_id", "n_bytes", "shard", "shard_bytes")
+    return shards.join(shards.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes")), "shard").select(key, "n_bytes", "shard", "shard_bytes")
 
 
 def write_shards(docs: DataFrame, path: str, most_bytes: int = SHARD_BYTES) -> None:
-    """Writes ``docs`` as Parquet with one folder ``shard=...`` for each shard; ids must be unique."""
-    shards = assign_shards(docs, most_bytes).select("doc_id", "shard")
-    docs.drop("shard").join(shards, "doc_id").repartition("shard").write.partitionBy("shard").parquet(path)
+    """Writes every row of ``docs`` as Parquet with one folder ``shard=...`` for each shard.
+
+    Ids may be null or repeated: rows are numbered, and written with their numbers, before shards are assigned.
+    """
+    rows = cut_lineage(docs.drop("shard").withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    shards = assign_shards(rows, most_bytes, key="_row").select("_row", "shard")
+    rows.join(shards, "_row").drop("_row").repartition("shard").write.partitionBy("shard").parquet(path)
 
 
 def run_sharding(spark: SparkSession, folder: str) -> DataFrame:

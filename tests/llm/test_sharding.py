@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -33,3 +34,12 @@ def test_written_shards_read_back(spark, scratch):
     write_shards(docs, os.path.join(scratch, "shards"), 4000)
     back = spark.read.parquet(os.path.join(scratch, "shards"))
     assert back.count() == 100 and back.select("shard").distinct().count() > 2 and set(docs.columns) < set(back.columns)
+
+
+def test_written_shards_hold_every_row_once(spark, scratch):
+    rows = [(None, f"text {i}" * 20) for i in range(30)] + [(7, f"text {i % 3}" * 20) for i in range(60)] + [(8, "copy" * 100)] * 20 + [(None, None)] * 2
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    write_shards(docs, os.path.join(scratch, "shards"), 10_000)
+    back = spark.read.parquet(os.path.join(scratch, "shards"))
+    assert Counter(tuple(r) for r in back.select("doc_id", "text").collect()) == Counter(rows)
+    assert max(r.n for r in back.groupBy("shard").agg(F.sum(F.octet_length("text")).alias("n")).collect() if r.n) <= 10_000
