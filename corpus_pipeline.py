@@ -21,12 +21,12 @@ from pitwall.session import cut_lineage
 
 
 def keep_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in no language (no text, or no letter in it) and fills in missing languages.
+    """Drops documents in no language (no text, or no letter in it) and writes the language found to ``lang``.
 
     Where no document has a label, no language can be learned, and ``lang`` stays null.
     """
     found = identify_languages(docs.where(F.col("text").rlike(r"\p{L}")), docs, into="_language")
-    return found.withColumn("lang", F.coalesce("lang", F.nullif("_language.lang", F.lit(UNDETERMINED)))).select(docs.columns)
+    return found.withColumn("lang", F.coalesce(F.nullif("_language.lang", F.lit(UNDETERMINED)), "lang")).select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,6 +29,14 @@ def test_documents_without_any_language_label_are_kept(spark):
     assert sorted(r.doc_id for r in kept) == [0, 1, 6, 7, 8, 9] and {r.lang for r in kept} == {None}
 
 
+def test_language_found_replaces_a_wrong_label(spark):
+    texts = [prose(lang, 200, i) for lang in ("en", "de") for i in range(10)]
+    label = F.when(F.col("doc_id") == 3, "de").when(F.col("doc_id") != 14, F.when(F.col("doc_id") < 10, "en").otherwise("de"))
+    docs = documents(spark, [*texts, prose("en", 900, 50)], source="s", n_chars=0).withColumn("lang", F.when(F.col("doc_id") == 20, "de").otherwise(label))
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.keep_language(spark, docs, "").collect()}
+    assert kept[20] == "en" and kept[14] == "de" and len(kept) == 21
+
+
 def test_empty_corpus(spark, scratch):
     spark.createDataFrame([(1, "some text")], "item_id bigint, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
     stage = documents(spark, [], lang="en", source="s", n_chars=0)
