@@ -40,12 +40,21 @@ class StarSchema:
     def __init__(self, raw, core: dict[str, DataFrame] | None = None):
         self.raw = raw
         self.core = dict(core or {})
+        self.replaced: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "StarSchema":
         return cls(read_raw(spark, folder))
 
+    def restricted(self, staged: dict[str, DataFrame]) -> "StarSchema":
+        """The same star schema with some staged tables replaced, for example by a part of their rows."""
+        part = StarSchema(self.raw, self.core)
+        part.replaced = self.replaced | staged
+        return part
+
     def staged(self, model: str) -> DataFrame:
+        if model in self.replaced:
+            return self.replaced[model]
         table, _ = staging.STAGING[model]
         return staging.stage(model, self.raw[table])
 
@@ -119,6 +128,11 @@ class StarSchema:
             ),
         )
 
+    def build(self, name: str) -> DataFrame:
+        """A core table built anew, whether or not ``core`` supplies it."""
+        self.core.pop(name, None)
+        return getattr(self, name)
+
     def table(self, name: str) -> DataFrame:
         """A core table or staging model by name."""
         if name in staging.STAGING:

@@ -49,7 +49,8 @@ class ModelRun:
     error: str | None = None
 
 
-def _parallel(fn, items, threads: int):
+def parallel(fn, items, threads: int):
+    """``fn`` of each item, in order, on up to ``threads`` threads, so that small Spark jobs run side by side."""
     items = list(items)
     if threads <= 1 or len(items) <= 1:
         return [fn(i) for i in items]
@@ -78,7 +79,7 @@ def publish_staging_views(store: TableStore, raw_schema: str = RAW_SCHEMA, stage
         except Exception as exc:
             return ModelRun(model, "view", "error", None, str(exc)[:500])
 
-    return _parallel(one, models, threads)
+    return parallel(one, models, threads)
 
 
 def _core_frame(name: str, store: TableStore, stage_schema: str, core_schema: str) -> DataFrame:
@@ -152,7 +153,7 @@ def build_core_tables(store: TableStore, run_checks: bool, stage_schema: str = S
             failed = check_table(store, name, core_schema).where(~F.col("passed")).count()
             return ModelRun(name, "table", "fail" if failed else "pass", rows)
 
-        for run in _parallel(one, [name for name in wave if name in models], threads):
+        for run in parallel(one, [name for name in wave if name in models], threads):
             runs[run.model] = run
             status[run.model] = run.status
     return [runs[n] for n in CORE_TABLES if n in runs]
@@ -179,7 +180,7 @@ def load_raw_tables(store: TableStore, tables: dict[str, DataFrame], raw_schema:
                     threads: int = 4) -> dict[str, int]:
     """Write raw tables from DataFrames in place of earlier loads; returns row counts."""
     names = list(tables)
-    counts = _parallel(lambda n: store.write_table(tables[n], raw_schema, n), names, threads)
+    counts = parallel(lambda n: store.write_table(tables[n], raw_schema, n), names, threads)
     return dict(zip(names, counts))
 
 

@@ -45,6 +45,12 @@ def list_files(spark: SparkSession, paths: list[str]) -> list[str]:
     return sorted(set(files))
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders whose path matches a pattern."""
+    fs, p = _fs_and_path(spark, pattern)
+    return sorted(str(s.getPath()) for s in fs.globStatus(p) or [])
+
+
 def first_line(spark: SparkSession, path: str) -> str:
     """The first line of a UTF-8 text file, empty for an empty file."""
     fs, p = _fs_and_path(spark, path)

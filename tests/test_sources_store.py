@@ -127,6 +127,35 @@ def test_store_versions_and_reloads(spark, scratch):
     assert store.read_table("raw", "t").count() == 0 and spark.table("raw.t").columns == ["id", "year", "name"]
 
 
+def test_slice_reload_leaves_other_partitions_as_they_are(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "wh"), namespace="part")
+    rows = [(1, "it's", 1), (2, "a=b/c %41\\", 1), (3, None, 1), (4, "d", 2)]
+    store.write_table(spark.createDataFrame(rows, "id bigint, k string, n int"), "raw", "t", partition_by=["k", "n"])
+    before = store.partitions("raw", "t")
+    earlier = store.read_table("raw", "t")
+    store.reload_table(spark.createDataFrame([(5, None, 7), (6, None, 8)], "id bigint, k string, n int"), "raw", "t", "k", [None, "d"])
+    after = store.partitions("raw", "t")
+    kept = {name: version for name, version in before.items() if version == after.get(name)}
+    assert len(kept) == 2 and len(after) == 4
+    expected = [(1, "it's", 1), (2, "a=b/c %41\\", 1), (5, None, 7), (6, None, 8)]
+    assert sorted(map(tuple, store.read_table("raw", "t").collect())) == expected
+    assert sorted(map(tuple, spark.table("part_raw.t").collect())) == expected
+    assert earlier.count() == 4 and store.row_count("raw", "t") == 4
+    assert store.remove_replaced() == 2 and store.read_table("raw", "t").count() == 4
+
+
+def test_release_makes_tables_current_together(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "wh"), namespace="rel")
+    for table in ("a", "b"):
+        store.write_table(spark.range(1), "core", table, hold=True)
+        assert not store.exists("core", table)
+    store.release("core", {"a": 1, "b": 1})
+    store.write_table(spark.range(2), "core", "a", hold=True)
+    assert store.read_table("core", "a").count() == 1 and store.read_table("core", "a", version=2).count() == 2
+    store.write_table(spark.range(3), "core", "b")
+    assert store.last_release("core")["tables"] == {"a": 1, "b": 2} and spark.table("rel_core.b").count() == 3
+
+
 def test_text_partition_keys_and_partitioning_survive(spark, scratch):
     store = TableStore(spark, os.path.join(scratch, "wh"), namespace="keys")
     store.write_table(spark.createDataFrame([(1, "007"), (2, "7")], "id bigint, k string"), "raw", "t", partition_by=["k"])
