@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -204,6 +204,11 @@ def count_links(aligned: DataFrame, column: str = "alignment") -> DataFrame:
     return links.join(most, "b").select("a", "b", "n", (F.col("n") == F.col("_most")).alias("best"))
 
 
+def _pair(a: str, b: str) -> Column:
+    """Two ids in one number."""
+    return F.shiftleft(F.col(a).cast("bigint"), 32) + F.col(b)
+
+
 def alignment_digests(docs: DataFrame, folder: str) -> DataFrame:
     """How the tokens of each document align: ``doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256``.
 
@@ -216,8 +221,9 @@ def alignment_digests(docs: DataFrame, folder: str) -> DataFrame:
     aligned = align_tokens(docs.select("doc_id", "text"), folder).select(
         F.monotonically_increasing_id().alias("_row"), "doc_id", "alignment", digest.alias("groups_sha256"))
     aligned = cut_lineage(aligned.select("_row", "doc_id", "groups_sha256", F.struct(*[f"alignment.{c}" for c in (*numbers, "links")]).alias("alignment")), "alignments")
-    counts = count_links(aligned).select(F.struct("a", "b").alias("_pair"), F.col("n").alias("_all"), "best")
-    own = aligned.select("_row", F.explode("alignment.links").alias("_link")).select("_row", F.struct("_link.a", "_link.b").alias("_pair"), F.col("_link.n").alias("_n"))
+    # Written, the counts have a known size, by which Spark chooses how to join them.
+    counts = cut_lineage(count_links(aligned).select(_pair("a", "b").alias("_pair"), F.col("n").alias("_all"), "best"), "link-counts")
+    own = aligned.select("_row", F.explode("alignment.links").alias("_link")).select("_row", _pair("_link.a", "_link.b").alias("_pair"), F.col("_link.n").alias("_n"))
     support = own.join(counts, "_pair").groupBy("_row").agg(
         F.sum(F.when(F.col("best"), F.col("_n")).otherwise(0)).alias("n_best"), F.sum(F.col("_n") * F.col("_all")).alias("count_sum"))
     nothing = F.lit(0).cast("bigint")
