@@ -2,11 +2,15 @@
 
 ``build_warehouse`` publishes the 13 staging views, then writes the 8 core
 tables in dependency order, checking each one as soon as it is written.
-A table that fails a check stays in place and everything that reads it,
+A table that fails a check is kept and everything that reads it,
 directly or through others, is skipped; a table whose build fails keeps its
 previous version (see ``TableStore``) and its dependents are skipped too.
 Independent models run as concurrent Spark jobs.
 
+The new tables become current together, at the end, so that readers never see
+a new dimension with an old fact. Where a fact had to stay as it was, the new
+dimensions it reads wait as well, until a later build can replace all of them.
+
 ``ingest_snapshot`` lands the CSV members of snapshot archives and loads
 the selected raw tables; ``refresh_warehouse`` does both in one application.
 """
@@ -82,14 +86,15 @@ def publish_staging_views(store: TableStore, raw_schema: str = RAW_SCHEMA, stage
     return parallel(one, models, threads)
 
 
-def _core_frame(name: str, store: TableStore, stage_schema: str, core_schema: str) -> DataFrame:
+def _core_frame(name: str, store: TableStore, stage_schema: str, core_schema: str, versions: dict[str, int]) -> DataFrame:
+    """A core table's rows, from the staging views and the given versions of other core tables (else the current ones)."""
     spark = store.spark
 
     def stg(model: str) -> DataFrame:
         return spark.table(store.catalog_name(stage_schema, model))
 
     def core(table: str) -> DataFrame:
-        return store.read_table(core_schema, table)
+        return store.read_table(core_schema, table, version=versions.get(table))
 
     if name == "d_circuit":
         return dimensions.d_circuit(stg("stg_circuits"))
@@ -114,11 +119,11 @@ def _core_frame(name: str, store: TableStore, stage_schema: str, core_schema: st
     raise KeyError(name)
 
 
-def check_table(store: TableStore, table: str, core_schema: str = CORE_SCHEMA) -> DataFrame:
-    """The declared checks of one written core table, read back from the store."""
+def check_table(store: TableStore, table: str, core_schema: str = CORE_SCHEMA, versions: dict[str, int] | None = None) -> DataFrame:
+    """The declared checks of one written core table, read back from the store in the given versions (else the current ones)."""
     mine = chk.checks_of(table)
     needed = {table} | {c.parent for c in mine if c.parent}
-    tables = {t: store.read_table(core_schema, t) for t in needed}
+    tables = {t: store.read_table(core_schema, t, version=(versions or {}).get(t)) for t in needed}
     return chk.check_report(tables, mine)
 
 
@@ -133,29 +138,50 @@ def _staging_inputs(model: str) -> list[str]:
     return inputs[model]
 
 
+def releasable(written: set[str], existing: set[str]) -> set[str]:
+    """The new core tables that can become current without an old one beside them that reads them, or that they should not read.
+
+    ``existing`` are the tables to be replaced that readers have now; those that are not replaced after all stay old.
+    """
+    ready = set(written)
+    while waiting := {
+        t for t in ready
+        if any(t in CORE_DEPENDENCIES[old] for old in existing - ready) or any(d in written - ready for d in CORE_DEPENDENCIES[t])
+    }:
+        ready -= waiting
+    return ready
+
+
 def build_core_tables(store: TableStore, run_checks: bool, stage_schema: str = STAGE_SCHEMA,
                       core_schema: str = CORE_SCHEMA, upstream: dict[str, str] | None = None,
                       threads: int = 4, models=CORE_TABLES) -> list[ModelRun]:
-    """Write the core tables in ``models`` wave by wave; check each after writing unless ``run_checks`` is False."""
+    """Write the core tables in ``models`` wave by wave; check each after writing unless ``run_checks`` is False.
+
+    What can stand together becomes current in one release at the end: see :func:`releasable`.
+    """
     status = dict(upstream or {})
     runs: dict[str, ModelRun] = {}
+    versions: dict[str, int] = {}
     for wave in CORE_WAVES:
         def one(name: str) -> ModelRun:
             blockers = [d for d in (*CORE_DEPENDENCIES[name], *_staging_inputs(name)) if status.get(d) in ("fail", "skip", "error")]
             if blockers:
                 return ModelRun(name, "table", "skip", None, f"upstream {blockers}")
             try:
-                rows = store.write_table(_core_frame(name, store, stage_schema, core_schema), core_schema, name)
+                rows = store.write_table(_core_frame(name, store, stage_schema, core_schema, versions), core_schema, name, hold=True)
+                versions[name] = store.last_written(core_schema, name)
             except Exception as exc:
                 return ModelRun(name, "table", "error", None, str(exc)[:500])
             if not run_checks:
                 return ModelRun(name, "table", "pass", rows)
-            failed = check_table(store, name, core_schema).where(~F.col("passed")).count()
+            failed = check_table(store, name, core_schema, versions).where(~F.col("passed")).count()
             return ModelRun(name, "table", "fail" if failed else "pass", rows)
 
         for run in parallel(one, [name for name in wave if name in models], threads):
             runs[run.model] = run
             status[run.model] = run.status
+    if ready := releasable(set(versions), {t for t in models if store.exists(core_schema, t)}):
+        store.release(core_schema, {t: versions[t] for t in ready})
     return [runs[n] for n in CORE_TABLES if n in runs]
 
 

@@ -40,6 +40,36 @@ def test_failed_dimension_check_skips_the_facts(spark, scratch):
     assert runs["d_race"] == "pass" and runs["d_season"] == "pass"
 
 
+def test_core_tables_become_current_together(spark, scratch, monkeypatch):
+    store = loaded_store(spark, scratch)
+    warehouse.build_warehouse(store)
+    before = {t: store.current_version("core", t) for t in CORE_TABLES}
+    releases = store.last_release("core")["number"]
+    drivers = store.read_table("raw", "drivers")
+    # A repeated reference fails a check of the driver dimension, so the facts stay old, and so does what they read.
+    store.write_table(drivers.unionAll(drivers.withColumn("driverid", F.col("driverid") + 10)), "raw", "drivers")
+    runs = statuses(warehouse.build_warehouse(store))
+    assert runs["d_driver"] == "fail" and runs["f_result"] == "skip" and runs["d_race"] == "pass"
+    assert {t for t in CORE_TABLES if store.current_version("core", t) != before[t]} == {"d_season"}
+    store.write_table(drivers, "raw", "drivers")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(store, "release", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            warehouse.build_warehouse(store)
+    assert {t for t in CORE_TABLES if store.current_version("core", t) != before[t]} == {"d_season"}
+    warehouse.build_warehouse(store)
+    assert all(store.current_version("core", t) != before[t] for t in CORE_TABLES) and store.last_release("core")["number"] == releases + 2
+
+
+def test_what_can_be_released():
+    everything = set(CORE_TABLES)
+    assert warehouse.releasable(everything, everything) == everything and warehouse.releasable(everything, set()) == everything
+    assert warehouse.releasable({"f_pitstop"}, {"f_pitstop"}) == {"f_pitstop"}
+    # Without a new lap fact, what it reads waits, and so does everything that reads these or is read with them.
+    assert warehouse.releasable(everything - {"f_lap"}, everything) == {"d_season"}
+    assert warehouse.releasable(everything - {"f_lap"}, everything - {"f_lap"}) == everything - {"f_lap"}
+
+
 def test_unchecked_build_skips_nothing(spark, scratch):
     dup = add_rows("drivers", '4,"ada",\\N,\\N,"Ann","Other","1991-01-01","Lemurian","u/d4"')
     runs = statuses(warehouse.build_warehouse(loaded_store(spark, scratch, dup), run_checks=False))
