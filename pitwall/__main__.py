@@ -29,7 +29,6 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--archives", required=True, nargs="+")
         s.add_argument("--landing", required=True)
         s.add_argument("--tables", nargs="*")
-        s.add_argument("--single-line", action="store_true", help="CSV fields hold no line breaks")
         if name == "refresh":
             s.add_argument("--unchecked", action="store_true")
     b = sub.add_parser("build")
@@ -53,14 +52,12 @@ def main(argv=None) -> int:
     if args.command == "attach":
         return 0
     if args.command == "ingest":
-        counts = warehouse.ingest_snapshot(store, args.archives, args.landing, args.tables or None,
-                                           multiline=not args.single_line)
+        counts = warehouse.ingest_snapshot(store, args.archives, args.landing, args.tables or None)
         for table, rows in counts.items():
             print(f"{table}\t{rows}")
         return 0
     if args.command == "refresh":
-        runs = warehouse.refresh_warehouse(store, args.archives, args.landing, args.tables or None,
-                                           run_checks=not args.unchecked, multiline=not args.single_line)
+        runs = warehouse.refresh_warehouse(store, args.archives, args.landing, args.tables or None, run_checks=not args.unchecked)
     else:
         runs = warehouse.build_warehouse(store, run_checks=not args.unchecked)
     for r in runs:

@@ -211,15 +211,14 @@ def load_raw_tables(store: TableStore, tables: dict[str, DataFrame], raw_schema:
 
 
 def ingest_snapshot(store: TableStore, archives, landing: str, tables=None, raw_schema: str = RAW_SCHEMA,
-                    members: dict[str, str] | None = None, threads: int = 4, multiline: bool = True) -> dict[str, int]:
+                    members: dict[str, str] | None = None, threads: int = 4) -> dict[str, int]:
     """Load the selected raw tables (default all) from the CSV members of snapshot archives.
 
     All selected members of all archives are landed in one distributed job;
     a selected member missing from any archive fails the load before any
     table is replaced. Unselected tables are not touched; a table without a
     declared schema is loaded with detected column types. Landed files are
-    removed once their tables are loaded. ``multiline=False`` lets Spark
-    split landed files further when no field holds a line break.
+    removed once their tables are loaded.
     """
     spark = store.spark
     selected = list(tables) if tables else list(SNAPSHOT_TABLES)
@@ -229,8 +228,8 @@ def ingest_snapshot(store: TableStore, archives, landing: str, tables=None, raw_
     zipped.require_members(landed, wanted)
     files = {m: sorted(r.landed for r in landed if r.member == m) for m in wanted}
     frames = {
-        t: csv_scan(spark, files[members[t]], RAW_SCHEMAS[t], multiline)
-        if t in RAW_SCHEMAS else read_inferred(spark, files[members[t]], multiline)
+        t: csv_scan(spark, files[members[t]], RAW_SCHEMAS[t])
+        if t in RAW_SCHEMAS else read_inferred(spark, files[members[t]])
         for t in selected
     }
     counts = load_raw_tables(store, frames, raw_schema, threads)
@@ -248,10 +247,9 @@ def dependents(tables) -> list[str]:
     return found
 
 
-def refresh_selected(store: TableStore, archives, landing: str, tables, run_checks: bool = True, threads: int = 4,
-                     multiline: bool = True) -> list[ModelRun]:
+def refresh_selected(store: TableStore, archives, landing: str, tables, run_checks: bool = True, threads: int = 4) -> list[ModelRun]:
     """Load the chosen raw tables, then rebuild and check only the views and core tables that depend on them."""
-    ingest_snapshot(store, archives, landing, tables, threads=threads, multiline=multiline)
+    ingest_snapshot(store, archives, landing, tables, threads=threads)
     models = dependents(tables)
     views = publish_staging_views(store, models=[m for m in models if m in staging.STAGING], threads=threads)
     upstream = {v.model: v.status for v in views}
@@ -270,7 +268,7 @@ def report_selected(store: TableStore, runs: list[ModelRun]) -> DataFrame:
 
 
 def refresh_warehouse(store: TableStore, archives, landing: str, tables=None, run_checks: bool = True,
-                      threads: int = 4, multiline: bool = True) -> list[ModelRun]:
+                      threads: int = 4) -> list[ModelRun]:
     """Daily full refresh: load the snapshot's raw tables, then rebuild and check everything downstream."""
-    ingest_snapshot(store, archives, landing, tables, threads=threads, multiline=multiline)
+    ingest_snapshot(store, archives, landing, tables, threads=threads)
     return build_warehouse(store, run_checks, threads=threads)

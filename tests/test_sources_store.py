@@ -2,6 +2,7 @@
 
 import os
 import zipfile
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pitwall.operators.changes import same_rows, snapshot_diff, upsert_by_key
 from pitwall.plans.publishing import merge_by_key
 from pitwall.sources import csv as pcsv
-from pitwall.sources import zipped
+from pitwall.sources import records, zipped
 from pitwall.sources.store import TableStore, schema_name
 
 # Made-up rows covering the dialect's corner cases: a doubled quote, a quoted
@@ -224,3 +225,33 @@ def test_snapshot_diff_and_upsert(spark):
     merged = upsert_by_key(old, batch, "id")
     assert sorted(tuple(r) for r in merged.collect()) == [(1, "a", None), (2, "B", 9.0), (3, "c", 2.0), (5, "e", 1.0)]
     assert same_rows(upsert_by_key(merged, batch, "id"), merged)
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, scratch):
+    # Made-up notes: some with line breaks, quotes and commas, one longer than several splits, and blank lines.
+    notes = {i: ["plain", 'two\nlines, "quoted"', "", "\n\n", 'ends with a quote"', "a\r\nb"][i % 6] for i in range(400)} | {77: "long\n" * 3000}
+    lines = ["id,note"] + [f'{i},"{note.replace(chr(34), chr(34) * 2)}"' if note != "plain" else f"{i},plain" for i, note in notes.items()]
+    path = os.path.join(scratch, "a 100%41 large file.csv")
+    for ending in ("\n", "\r\n"):
+        with open(path, "w", encoding="utf-8", newline="") as out:
+            out.write((ending + ending).join(lines))
+        size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+        try:
+            found = pcsv.csv_scan(spark, path, "id int, note string")
+            assert records.read_splits(spark, [path]).where("inside").count() > 5
+            assert found.rdd.getNumPartitions() > 5
+            rows = [tuple(r) for r in found.collect()]
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        assert len(rows) == 400 and dict(rows) == notes
+        assert dict(map(tuple, pcsv.csv_scan(spark, path, "id int, note string").collect())) == notes
+
+
+def test_landed_files_belong_to_one_attempt(scratch, monkeypatch):
+    path = archive(os.path.join(scratch, "x.zip"), {"t.csv": "id\n1\n"})
+    landed = []
+    for attempt in (3, 4):
+        monkeypatch.setattr("pyspark.TaskContext.get", lambda n=attempt: SimpleNamespace(taskAttemptId=lambda: n))
+        landed += zipped._land_member(f"file://{path}", "t.csv", f"file://{scratch}/landing", 100)
+    assert len(set(landed)) == 2
