@@ -239,7 +239,7 @@ def test_one_large_file_is_read_by_many_tasks(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
         try:
             found = pcsv.csv_scan(spark, path, "id int, note string")
-            assert records.read_splits(spark, [path]).where("inside").count() > 5
+            assert sum(inside for *_, inside in records.read_splits(spark, [path]).rows) > 5
             assert found.rdd.getNumPartitions() > 5
             rows = [tuple(r) for r in found.collect()]
         finally:
