@@ -2,11 +2,12 @@
 
 Encoding reads text from left to right and writes tokens as soon as no later character can change them. Merges never
 cross the border of a word, so a word's tokens are final at its end. A word may be of any length, though (a text
-without spaces is one), so a long one is read with a bounded lookahead: in the encoding of a string, the tokens
+without spaces is one), so it is read with a bounded lookahead: in the encoding of a string, the tokens
 before any boundary are the encoding of the string up to there, and two neighbours are always such that their joined
 bytes encode to just these two. So the last token of every prefix follows from earlier ones, and a later token can
 only start where the bytes read since are the beginning of some token, which the longest token bounds. Tokens that all
-those places agree on are final and are dropped from memory.
+those places agree on are final and are dropped from memory. Words are read in alphabetical order, so that one which
+begins like the word before it goes on from where they part.
 
 Decoding joins the tokens' bytes and turns them into text step by step; bytes that are no valid UTF-8 become U+FFFD.
 """
@@ -18,7 +19,7 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import repeat
 
 import numpy as np
@@ -27,7 +28,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.text_arrays import pieces
+from pitwall.llm.text_arrays import pieces, runs
 
 #: How text is cut before bytes are merged: English contractions, letters, digits, other signs, and white space, where
 #: a space goes with the word that follows it.
@@ -37,8 +38,8 @@ CUT = regex.compile(r"(?<=\S)\s")
 SEGMENT_CHARS = 1 << 18
 #: Encodings of words that a process keeps; beyond these it starts afresh.
 KEPT_WORDS = 600_000
-#: Longer words (in bytes) are read with bounded lookahead.
-LONG_WORD = 64
+#: Pairs of tokens whose order a process remembers.
+KEPT_PAIRS = 500_000
 VOCABULARY = "byte_bpe_50k.json"
 
 _TOKEN_BITS = 24
@@ -71,7 +72,11 @@ class BytePairs(dict):
         self.token_data = np.frombuffer(b"".join(known), np.uint8)
         self.token_sizes = np.array(list(map(len, known)))
         self.token_starts = np.cumsum(self.token_sizes) - self.token_sizes
-        self.stands = lru_cache(maxsize=1 << 16)(self._stands)
+        self.sizes = self.token_sizes.tolist()
+        #: Whether one token can follow another, by both ids in one number.
+        self.neighbours: dict[int, bool] = {}
+        #: Words too long to be kept once they are written.
+        self.long: list[str] = []
         self.splitter = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def __reduce__(self):
@@ -108,60 +113,104 @@ class BytePairs(dict):
                 ranks[at] = merge((merged, ids[at + 1]), none)
         return ids
 
-    def _stands(self, before: int, token: int) -> bool:
-        """Whether ``token`` can follow ``before`` (-1: nothing) in an encoding."""
-        expected = [token] if before < 0 else [before, token]
-        return self._merged(b"".join(self.bytes_of[i] for i in expected)) == expected
-
-    def _streamed(self, data: bytes) -> Iterator[int]:
-        """The encoding of a long word. ``last`` has the last token of each prefix of the bytes after ``before``."""
-        before, pending, last = -1, b"", []
-        for at in range(len(data)):
-            pending += data[at : at + 1]
-            for start in range(max(0, len(pending) - self.lookahead), len(pending)):
-                token = self.tokens.get(pending[start:])
-                if token is not None and self.stands(-1, token) and self.stands(last[start - 1] if start else before, token):
-                    break
+    @cached_property
+    def alone(self) -> dict[bytes, int]:
+        """The tokens that their own bytes encode to."""
+        return {data: i for data, i in self.tokens.items() if self._merged(data) == [i]}
+
+    def _follows(self, before: int, token: int) -> bool:
+        """Whether ``token`` can come after ``before`` in an encoding. Answers are kept, as few pairs of tokens are ever asked for."""
+        if len(self.neighbours) >= KEPT_PAIRS:
+            self.neighbours.clear()
+        found = self.neighbours[before << _TOKEN_BITS | token] = self._merged(self.bytes_of[before] + self.bytes_of[token]) == [before, token]
+        return found
+
+    def _streamed(self, data: bytes, last: list[int]) -> Iterator[int]:
+        """The encoding of a word. ``last`` has the last token of each of its first prefixes, as far as known, and gets the next ones.
+
+        Of the tokens that the bytes so far end with, only one can be the last. Most often it is the one before, grown by a
+        byte, or a new one, so these are tried first.
+        """
+        alone, follows, sizes, lookahead = self.alone.get, self._follows, self.sizes, self.lookahead
+        known = self.neighbours
+        before, done = -1, 0
+        for end in range(len(last) + 1, len(data) + 1):
+            grown = end - 1 - (sizes[last[-1]] if last else 0)
+            for start in (grown, end - 1, *range(max(done, end - lookahead), grown), *range(grown + 1, end - 1)):
+                token = alone(data[start:end])
+                if token is not None:
+                    previous = last[start - done - 1] if start > done else before
+                    if previous < 0 or (known[pair] if (pair := previous << _TOKEN_BITS | token) in known else follows(previous, token)):
+                        break
             last.append(token)
-            if len(pending) >= 4 * self.lookahead:
-                starts = [p for p in range(len(pending) - self.lookahead, len(pending)) if pending[p:] in self.beginnings]
-                final = os.path.commonprefix([self._chain(last, p) for p in [*starts, len(pending)]])
+            if len(last) >= 4 * lookahead:
+                starts = [p for p in range(end - lookahead, end) if data[p:end] in self.beginnings]
+                final = os.path.commonprefix([self._chain(last, p - done) for p in [*starts, end]])
                 if final:
                     yield from final
-                    done = sum(len(self.bytes_of[i]) for i in final)
-                    before, pending, last = final[-1], pending[done:], last[done:]
+                    size = sum(sizes[i] for i in final)
+                    before, done, last = final[-1], done + size, last[size:]
         yield from self._chain(last, len(last))
 
     def _chain(self, last: list[int], end: int) -> list[int]:
-        """The tokens of the pending bytes up to ``end``."""
+        """The tokens up to ``end`` of the bytes that ``last`` covers."""
         chain = []
         while end:
             chain.append(last[end - 1])
-            end -= len(self.bytes_of[last[end - 1]])
+            end -= self.sizes[last[end - 1]]
         return chain[::-1]
 
-    def __missing__(self, word: str) -> bytes:
-        data = word.encode()
-        if len(data) > LONG_WORD:
-            return np.fromiter(self._streamed(data), np.int32).tobytes()
-        if len(self) >= KEPT_WORDS:
+    def _learn(self, texts: list[list[str]]) -> None:
+        """Encode the words of some texts that are not known yet."""
+        new = {word for words in texts for word in words if word not in self}
+        if len(self) + len(new) > KEPT_WORDS:
             self.clear()
-        self[word] = ids = array("i", self._merged(data)).tobytes()
-        return ids
-
-    def encode(self, text: str) -> Iterator[bytes]:
-        """The tokens of a text as int32 bytes, segment by segment. Strings of special tokens become those tokens."""
+            new = {word for words in texts for word in words}
+        before, last = b"", []
+        for data, word in sorted((word.encode(), word) for word in new):
+            del last[len(os.path.commonprefix([before, data])) :]
+            self[word] = array("i", [self.special[word]] if word in self.special else self._streamed(data, last)).tobytes()
+            before = b"" if word in self.special else data
+            if len(data) > self.lookahead:
+                self.long.append(word)
+
+    def _segments(self, text: str) -> Iterator[list[str]]:
+        """The words of a text, segment by segment. A string of a special token is one word."""
         for part in self.splitter.splititer(text) if self.splitter else [text]:
             if part in self.special:
-                yield np.int32(self.special[part]).tobytes()
+                yield [part]
                 continue
             at = 0
             while at < len(part):
                 cut = CUT.search(part, at + SEGMENT_CHARS) if len(part) - at > SEGMENT_CHARS else None
                 stop = cut.start() if cut else len(part)
-                yield b"".join(map(self.__getitem__, WORDS.findall(part[at:stop])))
+                yield WORDS.findall(part[at:stop])
                 at = stop
 
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The tokens of each text as int32 bytes. Strings of special tokens become those tokens."""
+        encoded: list[list[bytes]] = [[] for _ in texts]
+        waiting: list[tuple[int, list[str]]] = []
+
+        def write() -> None:
+            self._learn([words for _, words in waiting])
+            for row, words in waiting:
+                encoded[row].append(b"".join(map(self.__getitem__, words)))
+            waiting.clear()
+            while self.long:
+                del self[self.long.pop()]
+
+        count = 0
+        for row, text in enumerate(texts):
+            for words in self._segments(text):
+                waiting.append((row, words))
+                count += len(words)
+                if count >= SEGMENT_CHARS:
+                    write()
+                    count = 0
+        write()
+        return list(map(b"".join, encoded))
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of a sequence of tokens; ids that the vocabulary lacks are left out."""
         decoder = codecs.getincrementaldecoder("utf-8")("replace")
@@ -190,7 +239,7 @@ class Tokenizer:
         def encode(texts: pa.Array) -> pa.Array:
             pairs, found = shared.value, []
             for piece in pieces(texts):
-                ids = [b"".join(pairs.encode(text)) for text in piece.to_pylist()]
+                ids = pairs.encode(piece.to_pylist())
                 bounds = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids]))).astype(np.int32)
                 found.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(ids), np.int32))))
             if not keep:
@@ -202,7 +251,8 @@ class Tokenizer:
             pairs = shared.value
             values = tokens.values.fill_null(-1).to_numpy(zero_copy_only=False)
             bounds = tokens.offsets.to_numpy()
-            return pa.array([pairs.decode(values[a:b]) for a, b in zip(bounds, bounds[1:])], pa.string())
+            found = [pa.array([pairs.decode(values[a:b]) for a, b in zip(bounds[i:j], bounds[i + 1 : j + 1])], pa.string()) for i, j in runs(4 * np.diff(bounds))]
+            return pa.concat_arrays(found) if found else pa.array([], pa.string())
 
         self.encode, self.decode = encode, decode
 

@@ -28,7 +28,7 @@ def library():
 
 
 def tokens(pairs, text):
-    return np.frombuffer(b"".join(pairs.encode(text)), np.int32).tolist()
+    return np.frombuffer(pairs.encode([text])[0], np.int32).tolist()
 
 
 def test_tokens_equal_the_library(pairs, library):
@@ -40,7 +40,6 @@ def test_tokens_equal_the_library(pairs, library):
 
 def test_lookahead_and_segments_change_nothing(pairs, monkeypatch):
     expected = [tokens(pairs, text) for text in TEXTS]
-    monkeypatch.setattr(byte_pairs, "LONG_WORD", 1)
     monkeypatch.setattr(byte_pairs, "SEGMENT_CHARS", 7)
     monkeypatch.setattr(byte_pairs, "KEPT_WORDS", 3)
     pairs.clear()
@@ -59,3 +58,20 @@ def test_documents_round_trip(spark):
     rows = decode_documents(encode_documents(documents(spark, ODD), tokenizer), tokenizer).orderBy("doc_id").collect()
     assert [r.decoded for r in rows] == [t or "" for t in ODD]
     assert decode_documents(encode_documents(documents(spark, []), tokenizer), tokenizer).count() == 0
+
+
+def test_every_word_is_streamed_and_goes_on_from_a_shared_beginning(pairs, library, monkeypatch):
+    read = {}
+    plain = BytePairs._streamed
+    monkeypatch.setattr(BytePairs, "_streamed", lambda self, data, last: read.update({data: len(last)}) or plain(self, data, last))
+    pairs.clear()
+    texts = ["interesting interest", "x interests", "", "internal x"]
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in pairs.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert read == {b" interest": 0, b" interests": 9, b" x": 1, b"interesting": 0, b"internal": 5, b"x": 0}
+
+
+def test_random_words_of_few_letters_equal_the_library(pairs, library):
+    rng = random.Random(8)
+    for letters in ("ab", "the", "-=", "aeinrst"):
+        texts = ["".join(rng.choices(letters, k=rng.randint(1, 40))) for _ in range(300)] + ["".join(rng.choices(letters, k=3000))]
+        assert [np.frombuffer(ids, np.int32).tolist() for ids in pairs.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
