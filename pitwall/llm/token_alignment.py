@@ -34,6 +34,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LONG_BLANK = re.compile(r"\s{10000}")
 #: Texts worked on together; with the ids of two tokens their number fits 64 bits.
 BATCH_TEXTS = 1 << 14
+#: Counts of up to so many pairs of tokens, about 50 MB, go to every executor. More are joined by a shuffle.
+BROADCAST_PAIRS = 1_000_000
 
 ALIGNMENT = "struct<n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, groups: string, links: array<struct<a: int, b: int, n: int>>>"
 _LINK = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int32())])
@@ -221,8 +223,9 @@ def alignment_digests(docs: DataFrame, folder: str) -> DataFrame:
     aligned = align_tokens(docs.select("doc_id", "text"), folder).select(
         F.monotonically_increasing_id().alias("_row"), "doc_id", "alignment", digest.alias("groups_sha256"))
     aligned = cut_lineage(aligned.select("_row", "doc_id", "groups_sha256", F.struct(*[f"alignment.{c}" for c in (*numbers, "links")]).alias("alignment")), "alignments")
-    # Written, the counts have a known size, by which Spark chooses how to join them.
     counts = cut_lineage(count_links(aligned).select(_pair("a", "b").alias("_pair"), F.col("n").alias("_all"), "best"), "link-counts")
+    if counts.count() <= BROADCAST_PAIRS:
+        counts = F.broadcast(counts)
     own = aligned.select("_row", F.explode("alignment.links").alias("_link")).select("_row", _pair("_link.a", "_link.b").alias("_pair"), F.col("_link.n").alias("_n"))
     support = own.join(counts, "_pair").groupBy("_row").agg(
         F.sum(F.when(F.col("best"), F.col("_n")).otherwise(0)).alias("n_best"), F.sum(F.col("_n") * F.col("_all")).alias("count_sum"))
