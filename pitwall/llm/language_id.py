@@ -118,7 +118,8 @@ class CrossParser:
                 table[state, 0] = (base + state) * width * 2
             tables.append(table)
             self.roots.append(base * width)
-            self.bits.append(np.log2(max(2, len(text))))
+            # A phrase is a place in the sample and the byte after the match, so a tiny sample does not make phrases free.
+            self.bits.append(np.log2(max(2, len(text))) + 8)
         self.table = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32)
 
     def phrases(self, column: pa.Array) -> np.ndarray:

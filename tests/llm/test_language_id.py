@@ -60,3 +60,10 @@ def test_nothing_learned_or_nothing_to_do(spark):
     none = spark.createDataFrame([], "text string, lang string")
     assert {r.language.lang for r in identify_languages(documents(spark, ["some text"]), none).collect()} == {"und"}
     assert identify_languages(documents(spark, []), spark.createDataFrame([("a b", "en")], "text string, lang string")).count() == 0
+
+
+def test_a_tiny_sample_does_not_win_other_languages(spark):
+    labelled = spark.createDataFrame([("the", "xx"), *[(prose("en", 300, i), "en") for i in range(4)], *[(prose("de", 300, i), "de") for i in range(4)]], "text string, lang string")
+    docs = spark.createDataFrame([(i, prose(lang, 40, 50 + i)) for i, lang in enumerate(["en", "de"] * 25)], "doc_id bigint, text string")
+    found = {r.doc_id: r.language.lang for r in identify_languages(docs, labelled).collect()}
+    assert found == {i: lang for i, lang in enumerate(["en", "de"] * 25)}
