@@ -94,7 +94,7 @@ def lap_time_trend(lap_times: DataFrame) -> DataFrame:
 
     The slope is covariance over variance of the lap number, both computed
     by Spark's numerically stable aggregates; it is NULL with fewer than two
-    distinct laps. A driver with lap 1 only has a row as well, with no laps.
+    distinct laps that have a time. A driver with lap 1 only has a row as well, with no laps.
     """
     laps = distinct_laps(lap_times.select(*LAP_KEY, "milliseconds"))
     counted = F.when(F.col("lap") != 1, F.col("lap"))
@@ -102,7 +102,7 @@ def lap_time_trend(lap_times: DataFrame) -> DataFrame:
     y = F.col("milliseconds").cast("double")
     return laps.groupBy("raceid", "driverid").agg(
         F.count(counted).alias("laps"),
-        F.count_distinct(counted).alias("_distinct_laps"),
+        F.count_distinct(F.when(y.isNotNull(), counted)).alias("_distinct_laps"),
         F.covar_pop(x, y).alias("_cov"),
         F.var_pop(F.when(y.isNotNull(), x)).alias("_var"),
     ).select(

@@ -63,3 +63,8 @@ def test_driver_with_lap_one_only_has_a_trend_row(spark):
     found = laps.lap_time_trend(spark.createDataFrame(rows, "raceid bigint, driverid bigint, lap bigint, milliseconds bigint"))
     got = {r.driverid: (r.laps, r.slope_ms_per_lap) for r in found.collect()}
     assert got[1] == (0, None) and got[2] == (3, pytest.approx(10.0))
+
+
+def test_lap_trend_needs_two_laps_with_a_time(spark):
+    rows = spark.createDataFrame([(1, 1, 2, 90_000), (1, 1, 3, None), (1, 2, 2, 90_000), (1, 2, 4, 91_000)], "raceid bigint, driverid bigint, lap bigint, milliseconds bigint")
+    assert {r.driverid: (r.laps, r.slope_ms_per_lap) for r in laps.lap_time_trend(rows).collect()} == {1: (2, None), 2: (2, 500.0)}
