@@ -17,10 +17,11 @@ from __future__ import annotations
 import codecs
 import json
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,10 @@ from pitwall.llm.text_arrays import pieces, runs
 
 #: How text is cut before bytes are merged: English contractions, letters, digits, other signs, and white space, where
 #: a space goes with the word that follows it.
-WORDS = regex.compile(r" ?\p{L}++|'(?:[stmd]|re|ve|ll)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
+_WORDS = r" ?[{letter}]++|'(?:[stmd]|re|ve|ll)| ?[{digit}]++| ?[^\s{letter}{digit}]++|\s+(?!\S)|\s+"
+WORDS = regex.compile(_WORDS.format(letter=r"\p{L}", digit=r"\p{N}"))
+#: The same for text in ASCII, which the standard library reads in half the time.
+ASCII_WORDS = re.compile(_WORDS.format(letter="A-Za-z", digit="0-9"), re.ASCII)
 #: A white space after another character always starts a new word, so a long text can be cut there.
 CUT = regex.compile(r"(?<=\S)\s")
 SEGMENT_CHARS = 1 << 18
@@ -129,48 +133,61 @@ class BytePairs(dict):
         """The encoding of a word. ``last`` has the last token of each of its first prefixes, as far as known, and gets the next ones.
 
         Of the tokens that the bytes so far end with, only one can be the last. Most often it is the one before, grown by a
-        byte, or a new one, so these are tried first.
+        byte, or a short one, so these are tried first.
         """
-        alone, follows, sizes, lookahead = self.alone.get, self._follows, self.sizes, self.lookahead
-        known = self.neighbours
+        alone, known, sizes, lookahead = self.alone.get, self.neighbours.get, self.sizes, self.lookahead
         before, done = -1, 0
+        size = sizes[last[-1]] if last else 0
         for end in range(len(last) + 1, len(data) + 1):
-            grown = end - 1 - (sizes[last[-1]] if last else 0)
-            for start in (grown, end - 1, *range(max(done, end - lookahead), grown), *range(grown + 1, end - 1)):
+            start = grown = end - 1 - size
+            others = None
+            while True:
                 token = alone(data[start:end])
                 if token is not None:
                     previous = last[start - done - 1] if start > done else before
-                    if previous < 0 or (known[pair] if (pair := previous << _TOKEN_BITS | token) in known else follows(previous, token)):
+                    fits = previous < 0 or known(previous << _TOKEN_BITS | token)
+                    if fits or (fits is None and self._follows(previous, token)):
                         break
+                if others is None:
+                    others = chain(range(end - 1, grown, -1), range(grown - 1, max(done, end - lookahead) - 1, -1))
+                start = next(others)
             last.append(token)
+            size = end - start
             if len(last) >= 4 * lookahead:
                 starts = [p for p in range(end - lookahead, end) if data[p:end] in self.beginnings]
                 final = os.path.commonprefix([self._chain(last, p - done) for p in [*starts, end]])
                 if final:
                     yield from final
-                    size = sum(sizes[i] for i in final)
-                    before, done, last = final[-1], done + size, last[size:]
+                    written = sum(sizes[i] for i in final)
+                    before, done, last = final[-1], done + written, last[written:]
         yield from self._chain(last, len(last))
 
     def _chain(self, last: list[int], end: int) -> list[int]:
         """The tokens up to ``end`` of the bytes that ``last`` covers."""
-        chain = []
+        found, sizes = [], self.sizes
         while end:
-            chain.append(last[end - 1])
-            end -= self.sizes[last[end - 1]]
-        return chain[::-1]
+            found.append(token := last[end - 1])
+            end -= sizes[token]
+        return found[::-1]
 
     def _learn(self, texts: list[list[str]]) -> None:
         """Encode the words of some texts that are not known yet."""
-        new = {word for words in texts for word in words if word not in self}
+        new = set().union(*texts).difference(self)
         if len(self) + len(new) > KEPT_WORDS:
             self.clear()
-            new = {word for words in texts for word in words}
+            new = set().union(*texts)
         before, last = b"", []
-        for data, word in sorted((word.encode(), word) for word in new):
-            del last[len(os.path.commonprefix([before, data])) :]
-            self[word] = array("i", [self.special[word]] if word in self.special else self._streamed(data, last)).tobytes()
-            before = b"" if word in self.special else data
+        for word in sorted(new):
+            if word in self.special:
+                self[word] = array("i", [self.special[word]]).tobytes()
+                continue
+            data = word.encode()
+            same = min(len(last), len(data))
+            while data[:same] != before[:same]:
+                same -= 1
+            del last[same:]
+            self[word] = array("i", self._streamed(data, last)).tobytes()
+            before = data
             if len(data) > self.lookahead:
                 self.long.append(word)
 
@@ -184,7 +201,8 @@ class BytePairs(dict):
             while at < len(part):
                 cut = CUT.search(part, at + SEGMENT_CHARS) if len(part) - at > SEGMENT_CHARS else None
                 stop = cut.start() if cut else len(part)
-                yield WORDS.findall(part[at:stop])
+                segment = part[at:stop]
+                yield (ASCII_WORDS if segment.isascii() else WORDS).findall(segment)
                 at = stop
 
     def encode(self, texts: list[str]) -> list[bytes]:
