@@ -13,15 +13,18 @@ registers agree. Steps:
 4. What is left are links between components, among the nodes of buckets that hold several. Of two similar sets, one
    of the few rarest shingles of each must be shared (prefix filtering), if the ones found in a single component count
    as rarest. That rules out texts that share a passage but not the rest, and those of a large group of near copies
-   that are edited too much. Other pairs are estimated and confirmed as before.
+   that are edited too much. A shared shingle also tells how large the other set can be, so pages of one template, which
+   share much but not enough, do not meet at all. Other pairs are estimated and confirmed as before.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, LongType, StructField, StructType
 
@@ -41,6 +44,8 @@ BASE, RATE = 1.1, 20.0
 LEAST_ESTIMATE = 0.6
 #: Pairs of each node that are confirmed first.
 FIRST_PAIRS = 3
+#: Sets whose sizes differ by less than this factor are looked up together.
+SIZE_STEP = 1.05
 #: Up to so many ids of documents are sent to all executors; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 #: A shingle is known by 52 bits of its hash, so that the number of its text fits beside it in 64.
@@ -173,6 +178,27 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(ends, "node", ["a", "b"])
 
 
+def _meeting(prefixes: DataFrame) -> DataFrame:
+    """``prefixes`` (n, place) once for each ``size`` class in which a row can meet a similar set, and whether as the ``smaller``.
+
+    A set that shares nothing before ``place`` shares at most what is left from there on, which bounds the size of the
+    other one. The smaller set of a pair waits in the class of its own size, the larger one looks through those that
+    its partners can have. A row that comes too late for any set of its own size or more does not wait.
+    """
+
+    def size_class(n: Column) -> Column:
+        return F.floor(F.log(n) / math.log(SIZE_STEP)).cast("int")
+
+    n, left = F.col("n"), F.col("n") - F.col("place") + 1
+    largest = ((100 + LEAST_PERCENT) * left - LEAST_PERCENT * n) / LEAST_PERCENT
+    looks = F.transform(
+        F.sequence(size_class(LEAST_PERCENT * n / 100), size_class(F.least(n.cast("double"), largest))),
+        lambda size: F.struct(size.alias("size"), F.lit(False).alias("smaller")),
+    )
+    waits = F.array(F.struct(size_class(n).alias("size"), F.lit(True).alias("smaller")))
+    return prefixes.select("*", F.inline(F.when(largest >= n, F.concat(looks, waits)).otherwise(looks)))
+
+
 def _across(texts: DataFrame, parts: DataFrame) -> DataFrame:
     """Pairs (a, b) of the nodes in ``parts`` (node, part) that are in different parts and may be similar.
 
@@ -187,11 +213,12 @@ def _across(texts: DataFrame, parts: DataFrame) -> DataFrame:
     rarest = Window.partitionBy("node").orderBy("df", "shingle")
     rows = rows.withColumn("place", F.col("n") - F.count("*").over(Window.partitionBy("node")) + F.row_number().over(rarest))
     rows = cut_lineage(rows.where(100 * (F.col("n") - F.col("place") + 1) >= LEAST_PERCENT * F.col("n")).drop("df"), "prefixes")
-    a, b = (rows.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "part", "main", "n", "place"))) for x in "ab")
+    a, b = (_meeting(rows).select("shingle", "size", *(F.col(c).alias(f"{c}_{x}") for c in ("smaller", "node", "part", "main", "n", "place"))) for x in "ab")
+    meet = (a["shingle"] == b["shingle"]) & (a["size"] == b["size"]) & (F.col("smaller_a") == ~F.col("smaller_b"))
     most = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")) + 1
     enough = 100 * most >= LEAST_PERCENT * (F.col("n_a") + F.col("n_b") - most)
     apart = (F.col("part_b") == F.col("main_b")) | (F.col("part_a") < F.col("part_b"))
-    found = a.where("part_a <> main_a").join(b, (a["shingle"] == b["shingle"]) & (F.col("part_a") != F.col("part_b")) & apart & enough)
+    found = a.where("part_a <> main_a").join(b, meet & (F.col("part_a") != F.col("part_b")) & apart & enough)
     return found.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 

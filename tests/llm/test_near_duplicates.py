@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from pitwall.llm import near_duplicates
 from pitwall.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -63,3 +64,23 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_empty_column():
     assert len(near_duplicates.sketch.func(pa.array([], pa.string()))) == 0
+
+
+def test_pages_of_a_template_do_not_all_meet(spark):
+    """Pages share 80 of 100 shingles each, which is too few. A row meets no more others when there are four times as many pages."""
+
+    def meetings(pages):
+        prefixes = spark.range(pages).selectExpr("100 n", "explode(sequence(1, 26)) place", "id").selectExpr("n", "place", "if(place > 20, -place, id * 100 + place) shingle")
+        keys = near_duplicates._meeting(prefixes).groupBy("shingle", "size").agg(F.count_if("smaller").alias("waits"), F.count_if(~F.col("smaller")).alias("looks"))
+        return keys.agg(F.sum(F.col("waits") * F.col("looks"))).first()[0]
+
+    assert 0 < meetings(200) <= 4.1 * meetings(50)
+
+
+def test_similar_sets_of_all_sizes_meet(spark):
+    """The first shingle that two similar sets share brings them together, wherever the others stand."""
+    sizes = [(n, m, both) for n in range(1, 90) for m in range(n, 90) for both in (-(-75 * (n + m) // 175), n) if both <= n and 100 * both >= 75 * (n + m - both)]
+    rows = spark.createDataFrame([(i, side, size, size - both + 1) for i, (*pair, both) in enumerate(sizes) for side, size in enumerate(pair)], "pair int, side int, n int, place int")
+    met = near_duplicates._meeting(rows)
+    small, large = met.where("side = 0 and smaller").select("pair", "size"), met.where("side = 1 and not smaller").select("pair", "size")
+    assert small.join(large, ["pair", "size"]).count() == len(sizes)
