@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 CONTEXT_CHARS = 40
 #: Score of a confirmed span, and what a naming word adds.
 CONFIRMED, NAMED = 0.7, 0.3
+#: Matches of a text that are walked together.
+RUN = 256
 
 _LOCAL = r"[A-Za-z0-9._%+-]"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
@@ -98,6 +100,28 @@ KINDS = (
 )
 
 
+def _walk(matches: Column, start: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """The array ``out`` of the state that ``add`` makes from ``start``, match after match.
+
+    An array is copied whenever it grows, so each run of matches fills one of its own. Time then grows with the matches
+    and not with their square.
+    """
+
+    def walk_run(every: Column) -> Callable[[Column, Column], Column]:
+        return lambda so_far, at: F.struct(
+            F.aggregate(F.slice(every, at + 1, F.lit(RUN)), so_far["last"].withField("out", start["out"]), add).alias("last"),
+            F.array_append(so_far["full"], so_far["last"]["out"]).alias("full"),
+        )
+
+    def walk(every: Column) -> Column:
+        begin = F.struct(start.alias("last"), F.array(start["out"]).alias("full"))
+        runs = F.sequence(F.lit(0), F.size(every), F.lit(RUN))
+        return F.aggregate(runs, begin, walk_run(every), lambda done: F.flatten(F.array_append(done["full"], done["last"]["out"])))
+
+    # As the only element of an array the matches are found once, not once in each run.
+    return F.transform(F.array(matches), walk)[0]
+
+
 def _spans_of(kind: Kind, text: Column) -> Column:
     """Confirmed spans of one kind. The pieces between matches tell where each match stands, in characters."""
     found, between = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(kind.group)), F.split(text, kind.pattern, -1)
@@ -111,12 +135,12 @@ def _spans_of(kind: Kind, text: Column) -> Column:
         taken = F.when(start >= so_far["free"], kind.confirms(match["found"])).otherwise(False)
         return F.struct(
             (start + 1 if kind.group else end).alias("at"), F.when(taken, end).otherwise(so_far["free"]).alias("free"),
-            F.when(taken, F.array_append(so_far["spans"], span)).otherwise(so_far["spans"]).alias("spans"),
+            F.when(taken, F.array_append(so_far["out"], span)).otherwise(so_far["out"]).alias("out"),
         )
 
     pairs = F.zip_with(found, F.slice(between, F.lit(1), F.size(found)), lambda f, b: F.struct(f.alias("found"), b.alias("before")))
     zero = F.lit(0).cast("bigint")
-    walked = F.aggregate(pairs, F.struct(zero.alias("at"), zero.alias("free"), none.alias("spans")), add, lambda done: done["spans"])
+    walked = _walk(pairs, F.struct(zero.alias("at"), zero.alias("free"), none.alias("out")), add)
     return F.when(kind.needs(text), walked).otherwise(none)
 
 
@@ -162,12 +186,11 @@ def _replace_reaching(kind: Kind, found: Column, between: Column) -> Column:
         put = F.when(taken, f"[{kind.name.upper()}]").when(over == 0, F.left(match["found"], F.lit(1))).otherwise("")
         part = F.concat(F.substr(match["before"], so_far["over"] + 1), put)
         left = F.when(taken, F.length(match["found"]) - 1).otherwise(F.greatest(F.lit(0), over - 1))
-        return F.struct(F.array_append(so_far["parts"], part).alias("parts"), left.alias("over"))
+        return F.struct(F.array_append(so_far["out"], part).alias("out"), left.alias("over"))
 
     # The last piece has no match after it; an empty one stands in, which puts nothing.
     pairs = F.zip_with(found, between, lambda f, b: F.struct(F.coalesce(f, F.lit("")).alias("found"), b.alias("before")))
-    start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("over"))
-    return F.aggregate(pairs, start, add, lambda done: F.array_join(done["parts"], ""))
+    return F.array_join(_walk(pairs, F.struct(F.array().cast("array<string>").alias("out"), F.lit(0).alias("over")), add), "")
 
 
 def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:

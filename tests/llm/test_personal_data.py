@@ -37,6 +37,15 @@ def test_spans_equal_a_plain_search(spark):
         assert [(s.kind, s.start, s.end) for s in row.personal_data if s.kind in PATTERNS] == expected
 
 
+def test_texts_with_many_spans(spark):
+    # Made-up addresses, and the published example of a German account number.
+    n, number = 40_000, "DE89370400440532013000 "
+    mails, numbers = find_personal_data(documents(spark, ["me@x.io " * n, number * 1_000])).orderBy("doc_id").collect()
+    assert [(s.start, s.end) for s in mails.personal_data] == [(8 * i, 8 * i + 7) for i in range(n)]
+    assert [s.start for s in numbers.personal_data if s.kind == "iban"] == [len(number) * i for i in range(1_000)]
+    assert redact_personal_data(documents(spark, [number * 1_000])).first().text == "[IBAN] " * 1_000
+
+
 def test_words_before_a_span_raise_its_score(spark):
     found = find_personal_data(documents(spark, ["call +14155550132", "see +14155550132"])).orderBy("doc_id").collect()
     assert found[0].personal_data[0].score > found[1].personal_data[0].score
