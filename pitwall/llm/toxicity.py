@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 from pitwall.llm.labelled import labelled_sample
 from pitwall.llm.text_arrays import pieces
 
-#: Labelled documents of each class that the lexicon is learned from, and its largest number of entries.
+#: Labelled documents of each class that the lexicon is learned from.
 SAMPLE_PER_CLASS = 3000
-LEXICON_SIZE = 5000
 #: Lengths of the stems that are counted beside whole words.
 STEMS = range(4, 9)
 #: An entry must be in this share of the toxic documents, be so many times likelier there, and have this much evidence
@@ -96,14 +95,11 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: Iterable[str]
     )
     toxic = (
         counted.where((F.col("toxic") >= LEAST_SHARE * n[1]) & (F.col("evidence") >= LEAST_EVIDENCE) & (F.col("weight") >= math.log(LEAST_RATIO)))
-        .orderBy(F.desc("toxic"), "stem").limit(LEXICON_SIZE).select("stem", "weight").collect()
+        .select("stem", "weight").collect()
     )
     weights = {r["stem"]: r["weight"] for r in toxic}
     starts = F.exists(F.lit(list(weights)), lambda s: F.col("stem").startswith(s)) if weights else F.lit(False)
-    clean = (
-        counted.where((F.col("clean") >= 2) & (F.col("weight") < 0)).where(starts)
-        .orderBy(F.desc("clean"), "stem").limit(LEXICON_SIZE).select("stem").collect()
-    )
+    clean = counted.where((F.col("clean") >= 2) & (F.col("weight") < 0)).where(starts).select("stem").collect()
     weights |= dict.fromkeys([r["stem"] for r in clean] + [fold(e).strip() for e in exceptions], 0.0)
     return Lexicon(weights, _fit(sample, weights, {label: sizes[label] / n[label] for label in n}))
 
