@@ -29,7 +29,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.text_arrays import pieces, runs
+from pitwall.llm.text_arrays import PIECE_BYTES, pieces, runs
 
 #: How text is cut before bytes are merged: English contractions, letters, digits, other signs, and white space, where
 #: a space goes with the word that follows it.
@@ -40,6 +40,10 @@ ASCII_WORDS = re.compile(_WORDS.format(letter="A-Za-z", digit="0-9"), re.ASCII)
 #: A white space after another character always starts a new word, so a long text can be cut there.
 CUT = regex.compile(r"(?<=\S)\s")
 SEGMENT_CHARS = 1 << 18
+#: Words that are read together, and bytes of text that they come from where workers keep words. The more there are, the
+#: more of them begin alike.
+WAITING_WORDS = 1 << 19
+KEEPING_BYTES = 1 << 21
 #: Encodings of words that a process keeps; beyond these it starts afresh.
 KEPT_WORDS = 600_000
 #: Pairs of tokens whose order a process remembers.
@@ -223,7 +227,7 @@ class BytePairs(dict):
             for words in self._segments(text):
                 waiting.append((row, words))
                 count += len(words)
-                if count >= SEGMENT_CHARS:
+                if count >= WAITING_WORDS:
                     write()
                     count = 0
         write()
@@ -256,7 +260,7 @@ class Tokenizer:
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
             pairs, found = shared.value, []
-            for piece in pieces(texts):
+            for piece in pieces(texts, KEEPING_BYTES if keep else PIECE_BYTES):
                 ids = pairs.encode(piece.to_pylist())
                 bounds = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids]))).astype(np.int32)
                 found.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(ids), np.int32))))
