@@ -5,6 +5,10 @@ Every row links one *subject* and one *setting*; each gets a number such that th
 so only the settings' numbers are searched, by conjugate gradients. Each step is one pass over the links, which lie on
 shared storage with one row per subject. Subjects may be any number and stay distributed. The settings' numbers are a
 vector on the Spark driver, like the coefficients of a linear model: 8 bytes for each setting.
+
+Where settings hang together by long chains of subjects, plain steps carry what one end tells the other by a single link
+each. So every step is first solved exactly on the strongest links that join all settings without a circle, a forest
+with one link for each setting at most.
 """
 
 from __future__ import annotations
@@ -45,18 +49,83 @@ def _pull(links: DataFrame, numbers: np.ndarray) -> np.ndarray:
     return result
 
 
+class _Forest:
+    """The strongest links between settings that join all who are linked at all, without a circle."""
+
+    def __init__(self, links: DataFrame, count: int):
+        spark = links.sparkSession
+        # Each subject links its settings to the one where it has most rows, which takes fewer links than all pairs.
+        entries = F.arrays_zip("rows", "settings")
+        shares = links.select(F.array_max(entries).alias("hub"), F.aggregate("rows", F.lit(0.0), lambda a, b: a + b).alias("all"), F.explode(entries).alias("one"))
+        ends = [F.least("one.settings", "hub.settings").alias("a"), F.greatest("one.settings", "hub.settings").alias("b")]
+        weights = shares.where("one.settings != hub.settings").groupBy(*ends).agg(F.sum(F.col("one.rows") * F.col("hub.rows") / F.col("all")).alias("weight"))
+        edges = cut_lineage(weights, "setting-links")
+
+        # Each round joins every group of settings to another by its strongest link, which at least halves the groups.
+        self.group = np.arange(count)
+        joined: list[list[tuple[int, float]]] = [[] for _ in range(count)]
+        while True:
+            known = spark.createDataFrame(list(enumerate(self.group.tolist())), "setting int, found int")
+            ends = [F.broadcast(known.select(F.col("setting").alias(end), F.col("found").alias(f"group_{end}"))) for end in "ab"]
+            between = edges.join(ends[0], "a").join(ends[1], "b").where("group_a != group_b")
+            best = between.select(F.explode(F.array("group_a", "group_b")).alias("side"), F.struct("weight", "a", "b").alias("edge")).groupBy("side").agg(F.max("edge").alias("edge"))
+            chosen = sorted({tuple(row.edge) for row in best.collect()}, reverse=True)
+            if not chosen:
+                break
+            above = list(range(count))
+
+            def top(group: int) -> int:
+                while above[group] != group:
+                    above[group] = group = above[above[group]]
+                return group
+
+            for weight, a, b in chosen:
+                one, other = top(self.group[a]), top(self.group[b])
+                if one != other:
+                    above[one] = other
+                    joined[a].append((b, weight))
+                    joined[b].append((a, weight))
+            self.group = np.array([top(group) for group in self.group], int)
+        self.sizes = np.bincount(self.group, minlength=count)[self.group]
+        self.levels = self._levels(joined)
+
+    def _levels(self, joined: list[list[tuple[int, float]]]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Settings by their distance from the first of their group, each with the next one on the way there and the link's weight."""
+        level = [(int(first), -1, 0.0) for first in np.unique(self.group, return_index=True)[1]]
+        levels = []
+        while level := [(near, setting, weight) for setting, before, _ in level for near, weight in joined[setting] if near != before]:
+            settings, nearer, weights = zip(*level)
+            levels.append((np.array(settings), np.array(nearer), np.array(weights)))
+        return levels
+
+    def level_out(self, numbers: np.ndarray) -> np.ndarray:
+        """Numbers less their mean in each group."""
+        return numbers - np.bincount(self.group, numbers, len(numbers))[self.group] / self.sizes
+
+    def solve(self, wanted: np.ndarray) -> np.ndarray:
+        """The settings' numbers whose pull would be ``wanted`` if there were no other links."""
+        flow, numbers = self.level_out(wanted), np.zeros(len(wanted))
+        for settings, nearer, _ in reversed(self.levels):
+            np.add.at(flow, nearer, flow[settings])
+        for settings, nearer, weights in self.levels:
+            numbers[settings] = numbers[nearer] + flow[settings] / weights
+        return self.level_out(numbers)
+
+
 def _solve(links: DataFrame, wanted: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The settings' numbers whose pull is ``wanted``; ``rows`` counts each setting's rows."""
-    numbers, left = np.zeros(len(wanted)), wanted.copy()
-    step = left / rows
+    forest = _Forest(links, len(wanted))
+    numbers, left = np.zeros(len(wanted)), forest.level_out(wanted)
+    step = forest.solve(left) + left / rows
     error = first = left @ step
     while error > PRECISION**2 * first:
         pull = _pull(links, step)
         length = error / (step @ pull)
         numbers += length * step
         left -= length * pull
-        before, error = error, left @ (left / rows)
-        step = left / rows + error / before * step
+        towards = forest.solve(left) + left / rows
+        before, error = error, left @ towards
+        step = towards + error / before * step
     return numbers
 
 

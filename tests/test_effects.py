@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from pitwall.operators import effects
 from pitwall.operators.effects import subject_effects
 from pitwall.plans.driver_graphs import car_adjusted_driver_rating
 
@@ -66,3 +67,12 @@ def test_missing_values_and_empty_tables(spark):
     rows = spark.createDataFrame([(1, "a", 4.0), (1, None, 9.0), (None, "a", 9.0), (2, "a", None)], "who bigint, team string, place double")
     assert [tuple(r) for r in subject_effects(rows, "who", ["team"], "place").collect()] == [(1, 1, 1, 4.0)]
     assert subject_effects(rows.where(F.lit(False)), "who", ["team"], "place").count() == 0
+
+
+def test_long_chains_take_few_steps(spark, monkeypatch):
+    steps, pull = [], effects._pull
+    monkeypatch.setattr(effects, "_pull", lambda *given: steps.append(1) or pull(*given))
+    rng = random.Random(8)
+    # Made-up careers: each driver links only two cars, so the first and the last are 150 links apart.
+    check(spark, [(i, (f"t{j}", 1990), rng.randint(1, 20)) for i in range(150) for j in (i, i + 1)])
+    assert len(steps) < 50
