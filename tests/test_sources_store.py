@@ -255,3 +255,14 @@ def test_landed_files_belong_to_one_attempt(scratch, monkeypatch):
         monkeypatch.setattr("pyspark.TaskContext.get", lambda n=attempt: SimpleNamespace(taskAttemptId=lambda: n))
         landed += zipped._land_member(f"file://{path}", "t.csv", f"file://{scratch}/landing", 100)
     assert len(set(landed)) == 2
+
+
+def test_members_are_copied_whole_in_small_pieces(scratch, monkeypatch):
+    monkeypatch.setattr(zipped, "READ_BYTES", 7)
+    # Made-up notes with quotes and line breaks; the last record has no line break after it.
+    records = [f'{i},"note ""{i}""\nof two lines"\n' for i in range(50)] + ["50,end"]
+    path = archive(os.path.join(scratch, "x.zip"), {"t.csv": "id,note\n" + "".join(records)})
+    landed = zipped._land_member(f"file://{path}", "t.csv", f"file://{scratch}/landing", 100)
+    parts = [open(part.removeprefix("file://"), newline="").read() for part in landed]
+    assert len(parts) > 10 and all(part.startswith("id,note\n") and part.count('"') % 2 == 0 for part in parts)
+    assert "".join(part.removeprefix("id,note\n") for part in parts) == "".join(records)
