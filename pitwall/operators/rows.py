@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def distinct_by_key(df: DataFrame, key, cluster=None) -> DataFrame:
@@ -11,17 +10,13 @@ def distinct_by_key(df: DataFrame, key, cluster=None) -> DataFrame:
 
     Without ``cluster`` this is a keyed ``dropDuplicates``, which Spark
     pre-aggregates in each task before the shuffle. With ``cluster`` (a
-    prefix of the key, such as race and driver) the distinct rows of each
-    cluster are gathered as a set: partial sets merge copies inside each
-    task, so even a group of copies holding a large share of all rows costs
-    one row per task in the shuffle, and a cluster's set is bounded by its
-    distinct rows (the laps of one driver's race). The exploded result stays
-    hash-partitioned on ``cluster``, so windows over it need no further
-    shuffle.
+    prefix of the key, such as race and driver) the rows are shuffled on it
+    first, so windows over the result need no further shuffle. As copies are
+    rare, merging them before the shuffle would hold nearly all rows that a
+    task reads, and files of laps hold many. The number of partitions is the
+    session's and is not reduced, as rows this short pack closely.
     """
     if not cluster:
         return df.dropDuplicates(list(key))
-    cluster = list(cluster)
-    rest = [c for c in df.columns if c not in cluster]
-    packed = df.groupBy(*cluster).agg(F.collect_set(F.struct(*rest)).alias("_rows"))
-    return packed.select(*cluster, F.explode("_rows").alias("_r")).select(*cluster, *[F.col(f"_r.{c}").alias(c) for c in rest])
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, *cluster).distinct()

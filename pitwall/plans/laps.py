@@ -4,7 +4,7 @@ Lap rows repeated exactly count once: a lap row is identified by (raceid,
 driverid, lap), and rows equal on that key are copies. Rows of unknown races
 or drivers take part as they are. Each query shuffles the laps once, on the
 widest key its windows share (race, or race and driver); copies are merged
-inside each task before that shuffle, and every window reuses it. A race or a driver's race
+after that shuffle, and every window reuses it. A race or a driver's race
 is a bounded group; the hot driver entered in every race is spread over all
 races and never forms one large group.
 """
@@ -100,14 +100,16 @@ def lap_time_trend(lap_times: DataFrame) -> DataFrame:
     counted = F.when(F.col("lap") != 1, F.col("lap"))
     x = counted.cast("double")
     y = F.col("milliseconds").cast("double")
+    timed = F.when(y.isNotNull(), counted)
     return laps.groupBy("raceid", "driverid").agg(
         F.count(counted).alias("laps"),
-        F.count_distinct(F.when(y.isNotNull(), counted)).alias("_distinct_laps"),
+        F.min(timed).alias("_first"),
+        F.max(timed).alias("_last"),
         F.covar_pop(x, y).alias("_cov"),
-        F.var_pop(F.when(y.isNotNull(), x)).alias("_var"),
+        F.var_pop(timed.cast("double")).alias("_var"),
     ).select(
         "raceid", "driverid", "laps",
-        F.when(F.col("_distinct_laps") >= 2, F.col("_cov") / F.col("_var")).alias("slope_ms_per_lap"),
+        F.when(F.col("_first") < F.col("_last"), F.col("_cov") / F.col("_var")).alias("slope_ms_per_lap"),
     )
 
 
@@ -125,8 +127,7 @@ def pit_stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     stops = pit_stops.where(F.col("lap").isNotNull()).select(
         "raceid", "driverid", "lap", F.lit(None).cast("bigint").alias("milliseconds"), F.lit(1).alias("kind")
     )
-    # One shuffle on (race, driver), with repeated lap rows and repeated stop
-    # laps merged inside each task first.
+    # One shuffle on (race, driver), after which repeated lap rows and repeated stop laps are merged.
     events = distinct_by_key(laps.unionByName(stops), ["raceid", "driverid", "lap", "kind"], cluster)
     per_race = Window.partitionBy(*cluster)
     events = events.withColumn("last", F.max(F.when(F.col("kind") == 0, F.col("lap"))).over(per_race))
