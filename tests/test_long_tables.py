@@ -19,3 +19,10 @@ def test_laps_are_merged_after_the_shuffle(spark):
     trend = laps.lap_time_trend(rows)
     assert plan(trend).rindex("Aggregate") < plan(trend).index("Exchange") and "ObjectHashAggregate" not in plan(trend)
     assert [(r.laps, round(r.slope_ms_per_lap, 6)) for r in trend.collect()] == [(2, 10.0)]
+
+
+def test_stints_merge_laps_after_the_shuffle(spark):
+    rows = spark.createDataFrame([(1, 1, lap, 1, "", 90000) for lap in (1, 2, 3, 3)], LAPS)
+    stints = laps.pit_stints(rows, spark.sql("SELECT 1L AS raceid, 1L AS driverid, 2L AS lap"))
+    assert "ObjectHashAggregate" not in plan(stints)
+    assert sorted((r.stint, r.first_lap, r.last_lap, r.laps) for r in stints.collect()) == [(1, 1, 2, 2), (2, 3, 3, 1)]
