@@ -3,6 +3,7 @@
 import contextlib
 import io
 
+from pitwall.operators import checks
 from pitwall.plans import laps
 
 LAPS = "raceid bigint, driverid bigint, lap bigint, position bigint, time string, milliseconds bigint"
@@ -26,3 +27,9 @@ def test_stints_merge_laps_after_the_shuffle(spark):
     stints = laps.pit_stints(rows, spark.sql("SELECT 1L AS raceid, 1L AS driverid, 2L AS lap"))
     assert "ObjectHashAggregate" not in plan(stints)
     assert sorted((r.stint, r.first_lap, r.last_lap, r.laps) for r in stints.collect()) == [(1, 1, 2, 2), (2, 3, 3, 1)]
+
+
+def test_unique_check_counts_after_the_shuffle(spark):
+    found = checks.check_unique(spark.sql("SELECT id % 9 AS k FROM range(10)"), "k")
+    assert plan(found).rindex("Aggregate") < plan(found).index("Exchange")
+    assert [tuple(r) for r in found.collect()] == [(0, 2)]
