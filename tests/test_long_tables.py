@@ -3,8 +3,10 @@
 import contextlib
 import io
 
+import pytest
+
 from pitwall.operators import checks
-from pitwall.plans import laps
+from pitwall.plans import facts, laps
 
 LAPS = "raceid bigint, driverid bigint, lap bigint, position bigint, time string, milliseconds bigint"
 
@@ -33,3 +35,16 @@ def test_unique_check_counts_after_the_shuffle(spark):
     found = checks.check_unique(spark.sql("SELECT id % 9 AS k FROM range(10)"), "k")
     assert plan(found).rindex("Aggregate") < plan(found).index("Exchange")
     assert [tuple(r) for r in found.collect()] == [(0, 2)]
+
+
+@pytest.fixture()
+def f_lap(spark):
+    races = spark.createDataFrame([(1, "2020-1", None), (9, "2020-9", None)], "race_id bigint, race_ref string, race_date date")
+    drivers = spark.createDataFrame([(5, "five"), (6, "six")], "driver_id bigint, driver_ref string")
+    staged = spark.sql("SELECT id AS raceid, id + 4 AS driverid, 1 AS lap, 1 AS race_position, '1:30' AS lap_time, 90000 AS lap_milliseconds FROM range(1, 3)")
+    return facts.f_lap(staged, races, drivers)
+
+
+def test_laps_are_not_sorted_to_look_up_races_and_drivers(f_lap):
+    assert "SortMergeJoin" not in plan(f_lap) and plan(f_lap).count("ShuffledHashJoin") == 2
+    assert {(r.race_ref, r.driver_ref) for r in f_lap.collect()} == {("2020-1", "five"), (None, "six")}
