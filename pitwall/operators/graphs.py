@@ -56,7 +56,7 @@ def _ordered_sum(events: DataFrame, partition: str, descending: bool) -> DataFra
 
 
 def finishing_order_pagerank(entries: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-                             check_every: int = 10, max_rounds: int = 10000) -> DataFrame:
+                             max_rounds: int = 10000) -> DataFrame:
     """PageRank of the beaten-by graph of classified finishes: ``driverid``, ``score``.
 
     ``entries`` holds (raceid, driverid, position) of classified finishes.
@@ -65,9 +65,11 @@ def finishing_order_pagerank(entries: DataFrame, damping: float = 0.85, toleranc
     of any entry of the other); links sum over races as weights. Nodes with
     no out-link spread their rank evenly; teleport is uniform.
 
-    The ranks solve r = c (I - dM)^-1 1, so the iteration y <- d M y + 1/N
-    converges to r up to scale without tracking the dangling mass; scores
-    are normalised to sum to 1 at the end.
+    Each round passes on the ranks along the links and spreads what is then
+    missing to a sum of 1 (teleport and nodes without links) evenly. As the
+    sum stays 1, an error only lasts as long as the links keep it apart, which
+    in a well linked graph takes a fraction of the rounds that the damping
+    alone would need.
     """
     spark = entries.sparkSession
     per_race = checkpoint_state(
@@ -95,43 +97,42 @@ def finishing_order_pagerank(entries: DataFrame, damping: float = 0.85, toleranc
     # needs no shuffle; the rank vector (one row per driver) is joined to
     # them by broadcast when small and carries each out-weight.
     entries_by_race = bucketed(per_race, "raceid")
-    teleport = 1.0 / n_nodes
 
     def step(y: DataFrame) -> DataFrame:
-        x = y.select("driverid", "w", F.when(F.col("w") > 0, F.col("y") / F.col("w")).otherwise(0.0).alias("x"))
+        x = y.select("driverid", "w", "y", F.when(F.col("w") > 0, F.col("y") / F.col("w")).otherwise(0.0).alias("x"))
         e = entries_by_race.join(x, "driverid")
         # Each entry both gives its share (keyed by its last position) and asks
         # for the shares of entries behind it (keyed by its best position).
         events = e.select(
-            "raceid", "driverid", "minp", "maxp", "x", "w",
+            "raceid", "driverid", "minp", "maxp", "x", "w", "y",
             F.explode(F.array(
                 F.struct(F.col("maxp").alias("key"), F.lit(1).alias("kind"), F.col("x").alias("val")),
                 F.struct(F.col("minp").alias("key"), F.lit(0).alias("kind"), F.lit(0.0).alias("val")),
             )).alias("ev"),
-        ).select("raceid", "driverid", "minp", "maxp", "x", "w", "ev.*")
+        ).select("raceid", "driverid", "minp", "maxp", "x", "w", "y", "ev.*")
         received = _ordered_sum(events, "raceid", descending=True).select(
-            "driverid", "w",
+            "driverid", "w", "y",
             (F.coalesce(F.col("running"), F.lit(0.0)) - F.when(F.col("maxp") > F.col("minp"), F.col("x")).otherwise(0.0)).alias("c"),
         )
         return received.groupBy("driverid").agg(
-            (F.lit(damping) * F.sum("c") + F.lit(teleport)).alias("y"), F.first("w").alias("w")
+            (F.lit(damping) * F.sum("c")).alias("passed"), F.first("w").alias("w"), F.first("y").alias("before")
         )
 
     def normalised(y: DataFrame) -> DataFrame:
         total = y.agg(F.sum("y")).first()[0]
         return y.select("driverid", (F.col("y") / F.lit(total)).alias("score"))
 
-    y = checkpoint_state(out_weight.withColumn("y", F.lit(teleport)))
-    for rounds in range(1, max_rounds + 1):
+    ranks = checkpoint_state(out_weight.withColumn("y", F.lit(1.0 / n_nodes)))
+    even = (1.0 - damping) / n_nodes
+    for _ in range(max_rounds):
         # Every step is checkpointed: chained steps make plans that cost more
         # to optimise than the checkpoint costs to write.
-        prev, y = y, checkpoint_state(step(y))
-        if rounds % check_every:
-            continue
-        # One job bounds the L1 change of the normalised ranks from above:
-        # sum|p/P - y/Y| <= (sum|p - y| + |P - Y|) / Y.
-        pair = prev.select("driverid", F.col("y").alias("p")).join(y.select("driverid", "y"), "driverid")
-        moved, p_total, y_total = pair.agg(F.sum(F.abs(F.col("p") - F.col("y"))), F.sum("p"), F.sum("y")).first()
-        if (moved + abs(p_total - y_total)) / y_total < tolerance:
-            return normalised(y)
+        stepped = checkpoint_state(step(ranks))
+        # One job gives the sum and bounds the L1 change from above, with the even share of the round before.
+        change = F.sum(F.abs(F.col("passed") + F.lit(even) - F.col("before")))
+        total, moved = stepped.agg(F.sum("passed"), change).first()
+        moved, even = moved + abs(1.0 - total - even * n_nodes), (1.0 - total) / n_nodes
+        ranks = stepped.select("driverid", "w", (F.col("passed") + F.lit(even)).alias("y"))
+        if moved < tolerance:
+            return normalised(ranks)
     raise RuntimeError(f"ranks still change after {max_rounds} rounds")

@@ -125,3 +125,11 @@ def test_teammate_components_match_union_find(spark, odd_folder):
     want = {d: min(group) for group in members.values() for d in group}
     got = {r.driverid: r.component for r in driver_graphs.run_teammate_components(spark, odd_folder).collect()}
     assert got == want
+
+
+def test_ranks_settle_in_few_rounds(spark):
+    from pitwall.operators.graphs import finishing_order_pagerank
+
+    entries = spark.sql("SELECT r.id AS raceid, d.id AS driverid, 1 + (d.id * (r.id + 3)) % 11 AS position FROM range(8) r, range(11) d")
+    scores = finishing_order_pagerank(entries, max_rounds=60).collect()
+    assert len(scores) == 11 and abs(sum(r.score for r in scores) - 1) < 1e-9
