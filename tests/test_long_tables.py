@@ -7,6 +7,7 @@ import pytest
 
 from pitwall.operators import checks
 from pitwall.plans import facts, laps
+from pitwall.plans.incremental import by_season
 
 LAPS = "raceid bigint, driverid bigint, lap bigint, position bigint, time string, milliseconds bigint"
 
@@ -48,3 +49,11 @@ def f_lap(spark):
 def test_laps_are_not_sorted_to_look_up_races_and_drivers(f_lap):
     assert "SortMergeJoin" not in plan(f_lap) and plan(f_lap).count("ShuffledHashJoin") == 2
     assert {(r.race_ref, r.driver_ref) for r in f_lap.collect()} == {("2020-1", "five"), (None, "six")}
+
+
+def test_keys_of_facts_are_not_shuffled_by_season(f_lap):
+    moved = by_season("f_lap", f_lap)
+    text = plan(moved)
+    assert "md5" in text and "md5" not in text[text.index("Exchange"):]
+    assert moved.columns == [*f_lap.columns, "_season"]
+    assert sorted(map(tuple, moved.drop("_season").collect()), key=str) == sorted(map(tuple, f_lap.collect()), key=str)
