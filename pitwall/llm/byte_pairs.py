@@ -46,6 +46,8 @@ WAITING_WORDS = 1 << 19
 KEEPING_BYTES = 1 << 21
 #: Encodings of words that a process keeps; beyond these it starts afresh.
 KEPT_WORDS = 600_000
+#: The same for a process that keeps none from one batch to the next.
+SPARE_WORDS = 100_000
 #: Pairs of tokens whose order a process remembers.
 KEPT_PAIRS = 500_000
 VOCABULARY = "byte_bpe_50k.json"
@@ -251,6 +253,9 @@ class Tokenizer:
 
     ``path`` is read by the Spark driver only. With ``keep``, workers keep the encodings of words from one batch of texts
     to the next, which is faster and takes about 120 MB of each. A null text gives no tokens, no tokens give an empty text.
+
+    Both give their results back in pieces, so a worker never holds those of a whole batch, and Spark encodes each text
+    once where its tokens are also decoded.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep: bool = False) -> None:
@@ -258,23 +263,27 @@ class Tokenizer:
             shared = spark.sparkContext.broadcast(BytePairs(file.read()))
 
         @F.arrow_udf("array<int>")
-        def encode(texts: pa.Array) -> pa.Array:
-            pairs, found = shared.value, []
-            for piece in pieces(texts, KEEPING_BYTES if keep else PIECE_BYTES):
-                ids = pairs.encode(piece.to_pylist())
-                bounds = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids]))).astype(np.int32)
-                found.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(ids), np.int32))))
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            pairs = shared.value
+            for texts in batches:
+                for piece in pieces(texts, KEEPING_BYTES if keep else PIECE_BYTES):
+                    ids = pairs.encode(piece.to_pylist())
+                    bounds = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids]))).astype(np.int32)
+                    yield pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+                    if not keep and len(pairs) > SPARE_WORDS:
+                        pairs.clear()
             if not keep:
                 pairs.clear()
-            return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
 
         @F.arrow_udf("string")
-        def decode(tokens: pa.Array) -> pa.Array:
+        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             pairs = shared.value
-            values = tokens.values.fill_null(-1).to_numpy(zero_copy_only=False)
-            bounds = tokens.offsets.to_numpy()
-            found = [pa.array([pairs.decode(values[a:b]) for a, b in zip(bounds[i:j], bounds[i + 1 : j + 1])], pa.string()) for i, j in runs(4 * np.diff(bounds))]
-            return pa.concat_arrays(found) if found else pa.array([], pa.string())
+            for tokens in batches:
+                bounds = tokens.offsets.to_numpy()
+                for i, j in runs(4 * np.diff(bounds)):
+                    values = tokens.values[bounds[i] : bounds[j]].fill_null(-1).to_numpy(zero_copy_only=False)
+                    cuts = bounds[i : j + 1] - bounds[i]
+                    yield pa.array([pairs.decode(values[a:b]) for a, b in zip(cuts, cuts[1:])], pa.string())
 
         self.encode, self.decode = encode, decode
 

@@ -60,6 +60,14 @@ def test_documents_round_trip(spark):
     assert decode_documents(encode_documents(documents(spark, []), tokenizer), tokenizer).count() == 0
 
 
+def test_texts_are_encoded_once_where_tokens_are_also_decoded(spark):
+    tokenizer = Tokenizer(spark, PATH)
+    found = decode_documents(encode_documents(documents(spark, ["a b", None]), tokenizer), tokenizer).select("tokens", "decoded")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython [encode(") == 1 and "decode(encode(" not in plan
+    assert [r.decoded for r in found.collect()] == ["a b", ""]
+
+
 def test_every_word_is_streamed_and_goes_on_from_a_shared_beginning(pairs, library, monkeypatch):
     read = {}
     plain = BytePairs._streamed
