@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from pitwall.functions import strict_sql
 from pitwall.operators.changes import same_rows, snapshot_diff, upsert_by_key
 from pitwall.plans.publishing import merge_by_key
 from pitwall.sources import csv as pcsv
@@ -266,3 +267,7 @@ def test_members_are_copied_whole_in_small_pieces(scratch, monkeypatch):
     parts = [open(part.removeprefix("file://"), newline="").read() for part in landed]
     assert len(parts) > 10 and all(part.startswith("id,note\n") and part.count('"') % 2 == 0 for part in parts)
     assert "".join(part.removeprefix("id,note\n") for part in parts) == "".join(records)
+
+
+def test_a_value_is_converted_once():
+    assert strict_sql("x", "string", "bigint", "t.x").count("try_cast") == 1
