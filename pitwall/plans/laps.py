@@ -127,28 +127,24 @@ def pit_stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     stops = pit_stops.where(F.col("lap").isNotNull()).select(
         "raceid", "driverid", "lap", F.lit(None).cast("bigint").alias("milliseconds"), F.lit(1).alias("kind")
     )
-    # One shuffle on (race, driver), after which repeated lap rows and repeated stop laps are merged.
+    # One shuffle and one sort, after which repeated lap rows and repeated stop laps are merged.
     events = distinct_by_key(laps.unionByName(stops), ["raceid", "driverid", "lap", "kind"], cluster)
     per_race = Window.partitionBy(*cluster)
-    events = events.withColumn("last", F.max(F.when(F.col("kind") == 0, F.col("lap"))).over(per_race))
-    events = events.where(F.col("last").isNotNull() & ((F.col("kind") == 0) | (F.col("lap") < F.col("last"))))
     ordered = per_race.orderBy("lap", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stops_so_far = F.sum("kind").over(ordered)
-    events = events.withColumn(
-        "stint", F.when(F.col("kind") == 1, stops_so_far).otherwise(stops_so_far + 1).cast("int")
-    )
-    stints = events.groupBy("raceid", "driverid", "stint").agg(
+    stint = F.sum("kind").over(ordered) + 1 - F.col("kind")
+    stints = events.withColumn("stint", stint.cast("int")).groupBy("raceid", "driverid", "stint").agg(
         F.count_if(F.col("kind") == 0).alias("laps"),
-        F.avg(F.when(F.col("kind") == 0, F.col("milliseconds"))).alias("avg_ms"),
+        F.avg("milliseconds").alias("avg_ms"),
+        F.max(F.when(F.col("kind") == 0, F.col("lap"))).alias("_lap"),
         F.max(F.when(F.col("kind") == 1, F.col("lap"))).alias("_stop_lap"),
-        F.max("last").alias("_last"),
     )
-    last_lap = F.coalesce(F.col("_stop_lap"), F.col("_last"))
-    by_stint = per_race.orderBy("stint")
+    # Both look-ups go over the stints, which are far fewer than the laps.
+    first_lap = F.coalesce(F.lag("_stop_lap").over(per_race.orderBy("stint")) + 1, F.lit(1).cast("bigint"))
+    stints = stints.withColumn("first_lap", first_lap).withColumn("_last", F.max("_lap").over(per_race))
+    stints = stints.where(F.col("_last").isNotNull() & ((F.col("stint") == 1) | (F.col("first_lap") <= F.col("_last"))))
     return stints.select(
-        "raceid", "driverid", "stint",
-        F.coalesce(F.lag(last_lap).over(by_stint) + 1, F.lit(1).cast("bigint")).alias("first_lap"),
-        last_lap.alias("last_lap"),
+        "raceid", "driverid", "stint", "first_lap",
+        F.least("_stop_lap", "_last").alias("last_lap"),
         F.col("laps").cast("bigint").alias("laps"),
         "avg_ms",
     )

@@ -4,8 +4,11 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from pitwall.operators import checks
+from pitwall.operators.rows import distinct_by_key
 from pitwall.plans import facts, laps
 from pitwall.plans.incremental import by_season
 
@@ -57,3 +60,11 @@ def test_keys_of_facts_are_not_shuffled_by_season(f_lap):
     assert "md5" in text and "md5" not in text[text.index("Exchange"):]
     assert moved.columns == [*f_lap.columns, "_season"]
     assert sorted(map(tuple, moved.drop("_season").collect()), key=str) == sorted(map(tuple, f_lap.collect()), key=str)
+
+
+def test_repeated_rows_are_dropped_in_the_one_sort_that_windows_use(spark):
+    rows = [(1, 1, 1, None), (1, 1, 1, None), (1, 1, 2, 5), (1, None, None, None), (1, None, None, None), (None, None, None, None)]
+    once = distinct_by_key(spark.createDataFrame(rows, "raceid long, driverid long, lap long, ms long"), ["raceid", "driverid", "lap"], ("raceid", "driverid"))
+    text = plan(once.withColumn("n", F.count("*").over(Window.partitionBy("raceid", "driverid").orderBy("lap"))))
+    assert "Aggregate" not in text and text.count("Sort [") == 1
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(set(rows), key=str)
