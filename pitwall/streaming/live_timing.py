@@ -5,7 +5,8 @@ is set, so no row is ever dropped for lateness; state is kept in the
 checkpoint and survives restarts. Repeats are absorbed inside the state:
 each key keeps the set of its distinct rows, which is bounded by the laps
 of one driver's race (or the stops of one ten-lap window), so a single
-streaming aggregation both deduplicates and summarises.
+streaming aggregation both deduplicates and summarises. Where whole rows are
+stored, repeats are looked up in the stored table and no state is kept.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.sources.raw import RAW_SCHEMAS
-from pitwall.streaming.sinks import UpdateLog
+from pitwall.streaming.sinks import FirstRowLog, UpdateLog
 
 LAP_KEY = ["raceid", "driverid", "lap"]
 RACE_STATE_KEY = ["raceid", "driverid"]
@@ -82,20 +83,18 @@ def pit_windows_job(spark: SparkSession, source: str, sink_path: str, checkpoint
 
 
 def dedup_laps_job(spark: SparkSession, source: str, sink_path: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
-    """Append each distinct lap row once to a Parquet table; resumable and exactly once.
+    """Append each distinct lap row once to a stored table; resumable and exactly once.
 
-    The file sink's commit log makes each micro-batch's files visible once,
-    and the deduplication state in the checkpoint remembers every lap key
-    seen, so copies in later batches or after a restart are dropped.
+    Laps stored by earlier batches are looked up in the table, so copies in
+    later batches or after a restart are dropped, however many laps there are.
     """
-    laps = read_stream(spark, source, "lap_times", files_per_batch).dropDuplicates(LAP_KEY)
+    sink = FirstRowLog(spark, sink_path, LAP_KEY)
     query = (
-        laps.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", sink_path)
-        .option("checkpointLocation", checkpoint)
+        read_stream(spark, source, "lap_times", files_per_batch)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(sink.write_batch)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(sink_path)
+    return sink.rows()

@@ -95,6 +95,19 @@ def test_dedup_sink_and_pit_windows(spark, scratch):
     assert got == {(1, 1): (1, 1), (1, 11): (2, 2)}
 
 
+def test_laps_seen_before_are_looked_up_in_the_stored_table(spark, scratch):
+    schema = "raceid bigint, driverid bigint, lap bigint, position bigint, time string, milliseconds bigint"
+    source, sink, ckpt = (os.path.join(scratch, n) for n in ("seen-source", "seen-sink", "seen-ckpt"))
+    # Made-up laps; later deliveries repeat laps of the first, one of them without a race.
+    old, unknown, late = (5, 1, 1, 1, "1:30.000", 90000), (None, 1, 1, 1, "1:31.000", 91000), (2, 1, None, 1, None, None)
+    for rows in ([old, old, unknown], [unknown, late], [old, late, (9, 1, 1, 1, "1:32.000", 92000)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        out = live_timing.dedup_laps_job(spark, source, sink, ckpt)
+    assert sorted(map(tuple, out.collect()), key=str) == sorted([old, unknown, late, (9, 1, 1, 1, "1:32.000", 92000)], key=str)
+    assert out.columns == [c.split()[0] for c in schema.split(", ")]
+    assert not os.path.exists(os.path.join(ckpt, "state"))
+
+
 def test_teammate_components_match_union_find(spark, odd_folder):
     from pitwall.plans import driver_graphs
     from tests.compare import duckdb_rows
